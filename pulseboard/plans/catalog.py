@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pulseboard.plans import audience
+from pulseboard.plans import audience, feed
 
 JOBS = {
     "active_users_by_channel": audience.active_users_by_channel,
@@ -12,4 +12,15 @@ JOBS = {
     "install_cohort_retention": audience.install_cohort_retention,
     "audience_overlap": audience.audience_overlap,
     "metric_period_comparison": audience.metric_period_comparison,
+    "feed_metrics_daily": feed.feed_metrics_daily,
+    "messenger_metrics_daily": feed.messenger_metrics_daily,
+    "top_posts_daily": feed.top_posts_daily,
+    "feed_log_quality": feed.feed_log_quality,
+    "kpi_cube": feed.kpi_cube,
+    "user_day_facts": feed.user_day_facts,
+    "new_user_activity_by_source": feed.new_user_activity_by_source,
+    "installs_by_month": feed.installs_by_month,
+    "dashboard_daily_kpis": feed.dashboard_daily_kpis,
+    "daily_feed_messenger_report": feed.daily_feed_messenger_report,
+    "report_outbox_messages": feed.report_outbox_messages,
 }
