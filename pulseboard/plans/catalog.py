@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pulseboard.plans import audience, feed
+from pulseboard.plans import audience, feed, shop
 
 JOBS = {
     "active_users_by_channel": audience.active_users_by_channel,
@@ -23,4 +23,19 @@ JOBS = {
     "dashboard_daily_kpis": feed.dashboard_daily_kpis,
     "daily_feed_messenger_report": feed.daily_feed_messenger_report,
     "report_outbox_messages": feed.report_outbox_messages,
+    "ingest_shop_orders": shop.ingest_shop_orders,
+    "monthly_purchase_summary": shop.monthly_purchase_summary,
+    "top_products": shop.top_products,
+    "category_monthly_revenue": shop.category_monthly_revenue,
+    "purchase_cohort_retention": shop.purchase_cohort_retention,
+    "cohort_retention_matrix": shop.cohort_retention_matrix,
+    "one_time_buyers": shop.one_time_buyers,
+    "undelivered_orders_by_month": shop.undelivered_orders_by_month,
+    "product_peak_weekday": shop.product_peak_weekday,
+    "weekly_purchases_per_user": shop.weekly_purchases_per_user,
+    "order_value_distribution": shop.order_value_distribution,
+    "purchase_rfm_job": shop.purchase_rfm_job,
+    "rfm_segment_profile": shop.rfm_segment_profile,
+    "approx_rfm_cuts": shop.approx_rfm_cuts,
+    "rfm_kmeans_clusters": shop.rfm_kmeans_clusters,
 }
