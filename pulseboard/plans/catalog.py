@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pulseboard.plans import audience, feed, shop
+from pulseboard.plans import audience, experiments, feed, shop
 
 JOBS = {
     "active_users_by_channel": audience.active_users_by_channel,
@@ -38,4 +38,17 @@ JOBS = {
     "rfm_segment_profile": shop.rfm_segment_profile,
     "approx_rfm_cuts": shop.approx_rfm_cuts,
     "rfm_kmeans_clusters": shop.rfm_kmeans_clusters,
+    "assign_variant": experiments.assign_variant,
+    "aa_user_units": experiments.aa_user_units,
+    "exp_group_sample_ratio": experiments.exp_group_sample_ratio,
+    "aa_replicate_tests": experiments.aa_replicate_tests,
+    "aa_split_check": experiments.aa_split_check,
+    "feed_ctr_ab_test": experiments.feed_ctr_ab_test,
+    "premium_experiment_metrics": experiments.premium_experiment_metrics,
+    "premium_revenue_mann_whitney": experiments.premium_revenue_mann_whitney,
+    "premium_arpu_bootstrap": experiments.premium_arpu_bootstrap,
+    "premium_segment_effects": experiments.premium_segment_effects,
+    "premium_experiment_verdict": experiments.premium_experiment_verdict,
+    "premium_experiment_report": experiments.premium_experiment_report,
+    "premium_revenue_by_page": experiments.premium_revenue_by_page,
 }
