@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pulseboard.plans import audience, experiments, feed, shop
+from pulseboard.plans import alerts, audience, experiments, feed, shop
 
 JOBS = {
     "active_users_by_channel": audience.active_users_by_channel,
@@ -51,4 +51,10 @@ JOBS = {
     "premium_experiment_verdict": experiments.premium_experiment_verdict,
     "premium_experiment_report": experiments.premium_experiment_report,
     "premium_revenue_by_page": experiments.premium_revenue_by_page,
+    "metric_series_15min": alerts.metric_series_15min,
+    "iqr_band_scores": alerts.iqr_band_scores,
+    "sigma_band_scores": alerts.sigma_band_scores,
+    "seasonal_band_scores": alerts.seasonal_band_scores,
+    "alert_episodes": alerts.alert_episodes,
+    "feed_anomaly_alerts": alerts.feed_anomaly_alerts,
 }
