@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pulseboard.plans import alerts, audience, experiments, feed, shop
+from pulseboard.plans import alerts, audience, etl, experiments, feed, product, shop
 
 JOBS = {
     "active_users_by_channel": audience.active_users_by_channel,
@@ -57,4 +57,11 @@ JOBS = {
     "seasonal_band_scores": alerts.seasonal_band_scores,
     "alert_episodes": alerts.alert_episodes,
     "feed_anomaly_alerts": alerts.feed_anomaly_alerts,
+    "install_cohort_conversion": product.install_cohort_conversion,
+    "activation_funnel": product.activation_funnel,
+    "channel_effectiveness": product.channel_effectiveness,
+    "product_monthly_report": product.product_monthly_report,
+    "ingest_feed_actions": etl.ingest_feed_actions,
+    "ingest_message_actions": etl.ingest_message_actions,
+    "sliced_feed_metrics_etl": etl.sliced_feed_metrics_etl,
 }
