@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pulseboard.plans import alerts, audience, etl, experiments, feed, product, shop
+from pulseboard.plans import alerts, audience, cars, etl, experiments, feed, product, shop
 
 JOBS = {
     "active_users_by_channel": audience.active_users_by_channel,
@@ -64,4 +64,11 @@ JOBS = {
     "ingest_feed_actions": etl.ingest_feed_actions,
     "ingest_message_actions": etl.ingest_message_actions,
     "sliced_feed_metrics_etl": etl.sliced_feed_metrics_etl,
+    "encode_car_features": cars.encode_car_features,
+    "car_feature_correlations": cars.car_feature_correlations,
+    "car_price_anova": cars.car_price_anova,
+    "car_price_ols": cars.car_price_ols,
+    "car_price_drivers": cars.car_price_drivers,
+    "car_make_price_summary": cars.car_make_price_summary,
+    "car_price_prediction": cars.car_price_prediction,
 }
