@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pulseboard.plans import alerts, audience, cars, etl, experiments, feed, product, shop
+from pulseboard.plans import alerts, audience, cars, etl, experiments, feed, product, shop, streams
 
 JOBS = {
     "active_users_by_channel": audience.active_users_by_channel,
@@ -71,4 +71,7 @@ JOBS = {
     "car_price_drivers": cars.car_price_drivers,
     "car_make_price_summary": cars.car_make_price_summary,
     "car_price_prediction": cars.car_price_prediction,
+    "stream_feed_metrics": streams.stream_feed_metrics,
+    "stream_messenger_metrics": streams.stream_messenger_metrics,
+    "stream_anomaly_alerts": streams.stream_anomaly_alerts,
 }
