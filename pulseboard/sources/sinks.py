@@ -36,10 +36,11 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, replace: list
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
 
     ``replace`` lists every partition value the run is responsible for (for example
-    each day of a backfill range). Values of ``replace`` without rows in ``df`` are
-    emptied. The check collects only the distinct partition values, a list bounded by
-    the run's range; ``df`` is persisted while it is written so the check does not
-    recompute it.
+    each day of a backfill range). Partitions of ``replace`` that exist from an
+    earlier run but have no rows now are overwritten with an empty file. The check
+    collects only the distinct partition values, a list bounded by the run's range,
+    and lists the table's folders; ``df`` is persisted while it is written so the
+    check does not recompute it.
     """
     if replace:
         df = df.persist()
@@ -49,15 +50,30 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, replace: list
        .parquet(path))
     if not replace:
         return
-    present = {r[0] for r in df.select(partition_col).distinct().collect()}
+    present = {_fmt(r[0]) for r in df.select(partition_col).distinct().collect()}
+    stale = (existing_partitions(df.sparkSession, path, partition_col) & {_fmt(v) for v in replace}) - present
     empty = df.drop(partition_col).limit(0)
-    for value in replace:
-        if value not in present:
-            (empty.coalesce(1).write.mode("overwrite")
-             .parquet(f"{path}/{partition_col}={_fmt(value)}"))
+    for value in sorted(stale):
+        empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
     df.unpersist()
 
 
+def existing_partitions(spark, path: str, partition_col: str) -> set[str]:
+    """Values of ``partition_col`` that have a folder under ``path`` (a listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return set()
+    prefix = f"{partition_col}="
+    out = set()
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            out.add(name[len(prefix):])
+    return out
+
+
 def append_new(df: DataFrame, path: str, key: str) -> None:
     """Append the rows of ``df`` whose ``key`` is not yet in the table at ``path``."""
     spark = df.sparkSession
