@@ -4,85 +4,97 @@ Spark's exact ``percentile`` aggregate merges a map of every distinct value in o
 task, which does not scale to a column with billions of distinct values. Here the
 approximate quantile sketch (rank error at most n / accuracy) brackets each target
 rank between two values; one aggregate counts the rows below each bracket, and only
-the rows inside the brackets, about 10 n / accuracy per quantile, are ordered to pick
-the exact order statistics. The driver receives a few numbers per quantile.
+the rows inside the brackets, about 10 n / accuracy per quantile, are ranked to pick
+the exact order statistics. Ties collapse to (value, count) before ranking, so a
+value shared by a third of the rows is a single row there. Three passes serve every
+column and quantile at once; the driver receives a few numbers per quantile.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_quantile_values(df: DataFrame, col: Column | str, probs: list[float],
-                          accuracy: int = 100_000) -> list[float | None]:
-    """Quantiles of the non-NULL values of ``col`` at ``probs``, interpolated linearly
-    between order statistics (position (n - 1) * p), as Python floats."""
-    v = df.select((F.col(col) if isinstance(col, str) else col).cast("double").alias("x")).where(
-        F.col("x").isNotNull() & ~F.isnan("x"))
+def exact_quantile_table(df: DataFrame, cols: dict[str, Column], probs: list[float],
+                         accuracy: int = 100_000) -> dict[str, list[float | None]]:
+    """Quantiles of the non-NULL values of each column at ``probs``, interpolated linearly
+    between order statistics at position (n - 1) * p."""
+    names = list(cols)
+    vals = df.select(*[c.cast("double").alias(f"x{i}") for i, c in enumerate(cols.values())])
     slack = 5.0 / accuracy
     lo_p = [max(p - slack, 0.0) for p in probs]
     hi_p = [min(p + slack, 1.0) for p in probs]
-    stats = v.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("x", lo_p, accuracy).alias("a"),
-                  F.percentile_approx("x", hi_p, accuracy).alias("b")).first()
-    n = stats["n"]
-    if n == 0:
-        return [None for _ in probs]
+    aggs = []
+    for i in range(len(names)):
+        x = F.col(f"x{i}")
+        aggs += [F.count(x).alias(f"n{i}"), F.percentile_approx(x, lo_p, accuracy).alias(f"a{i}"),
+                 F.percentile_approx(x, hi_p, accuracy).alias(f"b{i}")]
+    stats = vals.agg(*aggs).first()
     targets = []
-    for i, p in enumerate(probs):
-        h = (n - 1) * p
-        targets.append((i, math.floor(h), math.ceil(h), h - math.floor(h), stats["a"][i], stats["b"][i]))
-    below = v.agg(*[F.count_if(F.col("x") < F.lit(a)).alias(f"c{i}") for i, _, _, _, a, _ in targets]).first()
-    picked = _pick(v, targets, below)
-    missing = [t for t in targets if len(picked.get(t[0], {})) < (1 if t[1] == t[2] else 2)]
+    for i in range(len(names)):
+        n = stats[f"n{i}"]
+        if not n:
+            continue
+        for j, p in enumerate(probs):
+            h = (n - 1) * p
+            targets.append((i, j, math.floor(h), math.ceil(h), h - math.floor(h),
+                            stats[f"a{i}"][j], stats[f"b{i}"][j]))
+    picked = _pick(vals, targets, bracketed=True)
+    missing = [t for t in targets if len(picked.get((t[0], t[1]), {})) < (1 if t[2] == t[3] else 2)]
     if missing:
-        wide = [(i, lo, hi, fr, -math.inf, math.inf) for i, lo, hi, fr, _, _ in missing]
-        picked.update(_pick(v, wide, {f"c{i}": 0 for i, *_ in missing}))
-    out = []
-    for i, lo, hi, frac, _, _ in targets:
-        xs = picked[i]
-        x_lo, x_hi = xs[lo], xs[hi]
-        out.append(x_lo + frac * (x_hi - x_lo))
+        picked.update(_pick(vals, missing, bracketed=False))
+    out: dict[str, list[float | None]] = {name: [None] * len(probs) for name in names}
+    for i, j, lo, hi, frac, _, _ in targets:
+        xs = picked[(i, j)]
+        out[names[i]][j] = xs[lo] + frac * (xs[hi] - xs[lo])
     return out
 
 
-def _pick(v: DataFrame, targets, below) -> dict[int, dict[int, float]]:
+def _pick(vals: DataFrame, targets, bracketed: bool) -> dict[tuple[int, int], dict[int, float]]:
+    if not targets:
+        return {}
+    if bracketed:
+        below = vals.agg(*[F.count_if(F.col(f"x{i}") < F.lit(a)).alias(f"c{i}_{j}")
+                           for i, j, _, _, _, a, _ in targets]).first()
     parts = None
-    for i, lo, hi, _, a, b in targets:
-        cond = F.lit(True)
-        if a != -math.inf:
-            cond = cond & (F.col("x") >= F.lit(a))
-        if b != math.inf:
-            cond = cond & (F.col("x") <= F.lit(b))
-        part = v.where(cond).select(F.lit(i).alias("i"), F.lit(below[f"c{i}"]).cast("bigint").alias("base"),
-                                    F.lit(lo).cast("bigint").alias("lo"), F.lit(hi).cast("bigint").alias("hi"), "x")
+    for i, j, lo, hi, _, a, b in targets:
+        x = F.col(f"x{i}")
+        cond = x.isNotNull() & ~F.isnan(x)
+        base = 0
+        if bracketed:
+            cond = cond & (x >= F.lit(a)) & (x <= F.lit(b))
+            base = below[f"c{i}_{j}"]
+        part = vals.where(cond).select(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(base).cast("bigint").alias("base"),
+                                       F.lit(lo).cast("bigint").alias("lo"), F.lit(hi).cast("bigint").alias("hi"),
+                                       x.alias("x"))
         parts = part if parts is None else parts.unionByName(part)
-    # Ties collapse to (value, count) first, so a value shared by a third of the rows is
-    # one row here; the running count then gives each value's rank range.
-    counted = parts.groupBy("i", "base", "lo", "hi", "x").agg(F.count(F.lit(1)).alias("c"))
+    counted = parts.groupBy("i", "j", "base", "lo", "hi", "x").agg(F.count(F.lit(1)).alias("c"))
     upto = F.col("base") + F.sum("c").over(
-        Window.partitionBy("i").orderBy("x").rowsBetween(Window.unboundedPreceding, 0))
+        Window.partitionBy("i", "j").orderBy("x").rowsBetween(Window.unboundedPreceding, 0))
     ranked = counted.withColumn("end", upto).withColumn("start", F.col("end") - F.col("c"))
     hits = ranked.where(((F.col("start") <= F.col("lo")) & (F.col("lo") < F.col("end")))
                         | ((F.col("start") <= F.col("hi")) & (F.col("hi") < F.col("end"))))
-    rows = []
-    for r in hits.select("i", "lo", "hi", "start", "end", "x").collect():
+    picked: dict[tuple[int, int], dict[int, float]] = {}
+    for r in hits.select("i", "j", "lo", "hi", "start", "end", "x").collect():
         for rank in (r["lo"], r["hi"]):
             if r["start"] <= rank < r["end"]:
-                rows.append({"i": r["i"], "rank": rank, "x": r["x"]})
-    picked: dict[int, dict[int, float]] = {}
-    for r in rows:
-        picked.setdefault(r["i"], {})[r["rank"]] = r["x"]
+                picked.setdefault((r["i"], r["j"]), {})[rank] = r["x"]
     return picked
 
 
 def exact_quantiles(df: DataFrame, cols: dict[str, Column], probs: list[float], suffix: str = "",
                     accuracy: int = 100_000) -> DataFrame:
     """A one-row DataFrame with an array column ``<name><suffix>`` of quantiles per column."""
-    values = {name: exact_quantile_values(df, c, probs, accuracy) for name, c in cols.items()}
-    spark = df.sparkSession
-    return spark.range(1).select(*[
+    values = exact_quantile_table(df, cols, probs, accuracy)
+    return df.sparkSession.range(1).select(*[
         F.array(*[F.lit(x).cast("double") for x in qs]).alias(f"{name}{suffix}") for name, qs in values.items()])
+
+
+def exact_quantile_values(df: DataFrame, col: Column | str, probs: list[float],
+                          accuracy: int = 100_000) -> list[float | None]:
+    """Quantiles of one column (see ``exact_quantile_table``)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return exact_quantile_table(df, {"x": c}, probs, accuracy)["x"]

@@ -76,21 +76,23 @@ def encode_long(cars: DataFrame, target: str = "price", numeric=MODEL_NUMERIC, c
 
 
 def pairwise_correlations(df: DataFrame, columns) -> DataFrame:
-    """Pearson r and pairwise-complete row count for each unordered pair, in one aggregate."""
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        for b in columns[i + 1:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa, xb = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
-            k = len(pairs)
-            aggs += [F.count(xa).alias(f"n{k}"), F.covar_samp(xa, xb).alias(f"c{k}"),
-                     F.stddev_samp(xa).alias(f"sa{k}"), F.stddev_samp(xb).alias(f"sb{k}")]
-            pairs.append((a, b))
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"n{k}").alias("n"),
-                              F.when(F.col(f"n{k}") >= 2, F.try_divide(F.col(f"c{k}"), F.col(f"sa{k}") * F.col(f"sb{k}")))
-                              .alias("r")) for k, (a, b) in enumerate(pairs)])
-    return wide.select(F.explode(rows).alias("s")).select("s.*")
+    """Pearson r and pairwise-complete row count for each unordered pair.
+
+    Each row is unpivoted into one (pair, x, y) row per pair with both values
+    present, and one grouped aggregate (combined map-side) gives count, covariance
+    and the two standard deviations per pair.
+    """
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
+    arr = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                             F.col(b).cast("double").alias("y")) for a, b in pairs])
+    long = (df.select(F.explode(arr).alias("p")).select("p.*")
+            .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    per = long.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("c"),
+                                     F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
+    names = df.sparkSession.createDataFrame(pairs, "a string, b string")
+    r = F.when(F.col("n") >= 2, F.try_divide(F.col("c"), F.col("sx") * F.col("sy")))
+    return names.join(per, ["a", "b"], "left").select(
+        "a", "b", F.coalesce("n", F.lit(0)).alias("n"), r.alias("r"))
 
 
 def one_way_anova(df: DataFrame, target: str, factors) -> DataFrame:
@@ -138,14 +140,18 @@ class MomentMatrix:
         shift = np.array([means[f"m{i}"] or 0.0 for i in range(len(exprs))], dtype=float)
         ym = means["ym"] or 0.0
         z = [F.lit(1.0)] + [e - F.lit(float(s)) for e, s in zip(exprs, shift)] + [F.col(target).cast("double") - ym]
-        cols = rows.select(*[c.alias(f"z{i}") for i, c in enumerate(z)])
         k = len(z)
-        sums = cols.agg(*[F.sum(F.col(f"z{i}") * F.col(f"z{j}")).alias(f"s{i}_{j}")
-                          for i in range(k) for j in range(i, k)]).first()
+        cols = rows.select(*[c.alias(f"z{i}") for i, c in enumerate(z)])
+        # One (i, j, z_i * z_j) row per upper-triangle cell, summed by a grouped aggregate
+        # that combines map-side: the plan stays small however many terms there are.
+        cells = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                                   (F.col(f"z{i}") * F.col(f"z{j}")).alias("v"))
+                          for i in range(k) for j in range(i, k)])
+        sums = (cols.select(F.explode(cells).alias("c")).select("c.*")
+                .groupBy("i", "j").agg(F.sum("v").alias("s")).collect())
         m = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                m[i, j] = m[j, i] = sums[f"s{i}_{j}"] or 0.0
+        for r in sums:
+            m[r["i"], r["j"]] = m[r["j"], r["i"]] = r["s"] or 0.0
         return cls(["intercept"] + [t for t, _, _ in terms], ["intercept"] + [g for _, g, _ in terms],
                    m[:-1, :-1], m[:-1, -1], float(m[-1, -1]), n, np.concatenate([[0.0], shift]), float(ym))
 

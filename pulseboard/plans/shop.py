@@ -31,7 +31,7 @@ def ingest_shop_orders(spark: SparkSession, tables: str, out_dir: str | None = N
     orders, lines = _orders(spark, tables), _lines(spark, tables)
     S.orphan_lines(orders, lines).write.mode("append").parquet(f"{base}/quarantine_lines")
     clean = S.orders_with_lines(orders, lines)
-    write_partitions(clean, f"{base}/orders", "purchase_month")
+    write_partitions(clean.repartitionByRange("purchase_month", "order_id"), f"{base}/orders", "purchase_month")
     back = spark.read.parquet(f"{base}/orders")
     return back.select("order_id", "user_id", "status", "purchased_at", "approved_at", "shipped_at", "delivered_at",
                        "estimated_delivery_at", F.col("purchase_month").cast("date"), "lines", "items_value",
