@@ -1,8 +1,9 @@
 """Car price drivers: design tables, correlations, ANOVA, least squares and a price model.
 
-Least squares runs on sufficient statistics. One distributed aggregate computes the
+Least squares runs on sufficient statistics. One distributed pass computes the
 cross-product matrix X'X, X'y and y'y of the design (a p x p matrix, p = number of
-terms); the driver only solves that small system with numpy. Sub-models for the
+terms): each task multiplies its rows with numpy and the per-task blocks are summed
+by a Spark aggregate; the driver only solves that small system with numpy. Sub-models for the
 driver ranking reuse the same matrix, so ranking k characteristics costs no extra
 pass over the data. Numeric columns are shifted by their means before the products
 are summed, which keeps the sums well conditioned.
@@ -43,17 +44,12 @@ def category_levels(df: DataFrame, categorical) -> dict[str, list[str]]:
     """Sorted levels of each categorical column (bounded metadata, checked against MAX_LEVELS)."""
     if not categorical:
         return {}
-    parts = [df.select(F.lit(c).alias("column"), F.col(c).alias("level")) for c in categorical]
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    counted = u.distinct().groupBy("column").agg(F.count(F.lit(1)).alias("k"),
-                                                 F.array_sort(F.collect_list("level")).alias("levels"))
-    sizes = counted.select("column", "k").collect()
-    too_many = [r["column"] for r in sizes if r["k"] > MAX_LEVELS]
+    sizes = df.agg(*[F.approx_count_distinct(c).alias(c) for c in categorical]).first()
+    too_many = [c for c in categorical if sizes[c] > MAX_LEVELS]
     if too_many:
         raise ValueError(f"too many levels to encode in {too_many}")
-    return {r["column"]: list(r["levels"]) for r in counted.select("column", "levels").collect()}
+    levels = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in categorical]).first()
+    return {c: list(levels[c]) for c in categorical}
 
 
 def design_terms(numeric, levels: dict[str, list[str]]) -> list[tuple[str, str, F.Column]]:
@@ -142,13 +138,24 @@ class MomentMatrix:
         z = [F.lit(1.0)] + [e - F.lit(float(s)) for e, s in zip(exprs, shift)] + [F.col(target).cast("double") - ym]
         k = len(z)
         cols = rows.select(*[c.alias(f"z{i}") for i, c in enumerate(z)])
-        # One (i, j, z_i * z_j) row per upper-triangle cell, summed by a grouped aggregate
-        # that combines map-side: the plan stays small however many terms there are.
-        cells = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                                   (F.col(f"z{i}") * F.col(f"z{j}")).alias("v"))
-                          for i in range(k) for j in range(i, k)])
-        sums = (cols.select(F.explode(cells).alias("c")).select("c.*")
-                .groupBy("i", "j").agg(F.sum("v").alias("s")).collect())
+        # Each task multiplies its own rows into a k x k block with numpy (one BLAS call
+        # per Arrow batch) and emits the upper triangle; the blocks are summed by a
+        # grouped aggregate that combines map-side, so only k * k partial sums per task
+        # cross the shuffle.
+        names = [f"z{i}" for i in range(k)]
+        iu, ju = np.triu_indices(k)
+
+        def blocks(batches):
+            import pandas as pd
+
+            acc = np.zeros((k, k))
+            for pdf in batches:
+                a = pdf[names].to_numpy(dtype=float)
+                acc += a.T @ a
+            yield pd.DataFrame({"i": iu.astype("int32"), "j": ju.astype("int32"), "s": acc[iu, ju]})
+
+        sums = (cols.mapInPandas(blocks, "i int, j int, s double")
+                .groupBy("i", "j").agg(F.sum("s").alias("s")).collect())
         m = np.zeros((k, k))
         for r in sums:
             m[r["i"], r["j"]] = m[r["j"], r["i"]] = r["s"] or 0.0

@@ -73,9 +73,11 @@ def dashboard_daily_kpis(spark: SparkSession, tables: str, start: str = ACTIVITY
     kpis = D.daily_kpis(load(spark, tables, "feed_actions"), load(spark, tables, "message_actions"),
                         load(spark, tables, "app_users"), load(spark, tables, "shop_orders"), s, e)
     path = f"{out_dir or job_dir(spark, 'dashboard_daily_kpis')}/daily_kpis"
-    write_partitions(kpis.repartition("day"), path, "day")
-    back = spark.read.parquet(path).where((F.col("day") >= F.lit(s)) & (F.col("day") < F.lit(e)))
-    return back.select(F.col("day").cast("date"), *[c for c in kpis.columns if c != "day"])
+    # One row per day: the result is kept in memory while it is written and returned
+    # as computed, instead of being listed and read back from the day folders.
+    kpis = kpis.repartition("day").persist()
+    write_partitions(kpis, path, "day")
+    return kpis
 
 
 def _report_day(run_date) -> dt.date:

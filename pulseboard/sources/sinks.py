@@ -42,7 +42,8 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, replace: list
     and lists the table's folders; ``df`` is persisted while it is written so the
     check does not recompute it.
     """
-    if replace:
+    owned = bool(replace) and not df.is_cached
+    if owned:
         df = df.persist()
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
@@ -55,7 +56,8 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, replace: list
     empty = df.drop(partition_col).limit(0)
     for value in sorted(stale):
         empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
-    df.unpersist()
+    if owned:
+        df.unpersist()
 
 
 def existing_partitions(spark, path: str, partition_col: str) -> set[str]:
