@@ -6,8 +6,8 @@ The stream is processed with ``foreachBatch``; every micro-batch is idempotent:
    event history (a day-partitioned table, read only for the days the batch
    touches), and the new rows are appended. A replayed batch finds its rows already
    there and appends nothing, so a retry arriving in a later batch counts once.
-2. The bucket metrics of every day the batch touched are recomputed from the
-   history and swapped in with dynamic partition overwrite. A late row therefore
+2. The bucket metrics of every day the batch touched are recomputed from those
+   days of the history and swapped in with dynamic partition overwrite. A late row therefore
    updates its bucket however late it arrives, and the final table equals the batch
    aggregate of the whole log.
 3. Optionally, alerts for the touched days and everything after them are rescored
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import bucket_start, day_of, norm, ratio
 from pulseboard.operators import anomaly as AN
-from pulseboard.sources.sinks import date_range, table_exists, write_partitions
+from pulseboard.sources.sinks import date_range, existing_partitions, table_exists, write_partitions
 from pulseboard.sources.streams import read_stream
 from pulseboard.sources.tables import SCHEMAS
 
@@ -73,15 +73,29 @@ ALERT_METRICS = ("feed_users", "views", "likes", "ctr")
 
 
 class BucketMetricsBatch:
-    """The ``foreachBatch`` function: history append, bucket recompute, optional alert rescoring."""
+    """The ``foreachBatch`` function: history append, bucket recompute, optional alert rescoring.
+
+    Every read names the day folders it needs, so a batch lists and reads only the
+    days it touches (plus, when alerting, the days after them), never the whole
+    history. A one-row bounds table keeps the first and last bucket seen.
+    """
 
     def __init__(self, base: str, kind: LogKind, seconds: int = 900, alerts: bool = False, lookback: int = 24,
                  k: float = 1.5):
         self.base, self.kind, self.seconds, self.alerts, self.lookback, self.k = base, kind, seconds, alerts, lookback, k
         self.history = f"{base}/history"
         self.buckets = f"{base}/buckets"
+        self.bounds = f"{base}/bounds"
         self.alert_table = f"{base}/alerts"
 
+    def _days(self, spark: SparkSession, table: str, days) -> DataFrame | None:
+        """The named day partitions of ``table`` that exist, or None."""
+        have = existing_partitions(spark, table, "day")
+        paths = [f"{table}/day={d.isoformat()}" for d in sorted(days) if d.isoformat() in have]
+        if not paths:
+            return None
+        return spark.read.option("basePath", table).parquet(*paths)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = self.kind.rows(batch).withColumn("day", day_of("ts")).persist()
@@ -90,33 +104,37 @@ class BucketMetricsBatch:
             rows.unpersist()
             return
         fresh = rows.dropDuplicates([self.kind.key])
-        if table_exists(spark, self.history):
-            seen = spark.read.parquet(self.history).where(F.col("day").isin(days)).select(self.kind.key)
-            fresh = fresh.join(seen, self.kind.key, "left_anti")
+        seen = self._days(spark, self.history, days)
+        if seen is not None:
+            fresh = fresh.join(seen.select(self.kind.key), self.kind.key, "left_anti")
         # A micro-batch spans minutes of log, so grouping it by day keeps files few and large.
         fresh.repartition("day").write.mode("append").partitionBy("day").parquet(self.history)
         rows.unpersist()
-        events = spark.read.parquet(self.history).where(F.col("day").isin(days))
-        metrics = self.kind.metrics(events, self.seconds).withColumn("day", day_of("bucket_start"))
-        rescore_from = min(days)
-        if self.alerts and table_exists(spark, self.buckets):
-            # Buckets between the previous last bucket and this batch's days turn from
-            # absent into empty buckets, so rescoring starts no later than that day.
-            prev_last = spark.read.parquet(self.buckets).agg(F.max("bucket_start")).first()[0]
-            if prev_last is not None:
-                rescore_from = min(rescore_from, prev_last.date())
-        write_partitions(metrics.repartition("day"), self.buckets, "day")
+        events = self._days(spark, self.history, days)
+        metrics = (self.kind.metrics(events, self.seconds).withColumn("day", day_of("bucket_start"))
+                   .repartition("day").persist())
+        prev = spark.read.parquet(self.bounds).first() if table_exists(spark, self.bounds) else None
+        write_partitions(metrics, self.buckets, "day")
+        now = metrics.agg(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi")).first()
+        metrics.unpersist()
+        lo = min(x for x in (now["lo"], prev["lo"] if prev else None) if x is not None)
+        hi = max(x for x in (now["hi"], prev["hi"] if prev else None) if x is not None)
+        spark.createDataFrame([(lo, hi)], "lo timestamp, hi timestamp").coalesce(1).write.mode(
+            "overwrite").parquet(self.bounds)
         if self.alerts:
-            self._rescore(spark, rescore_from)
-
-    def _rescore(self, spark: SparkSession, first_touched: dt.date) -> None:
-        b = spark.read.parquet(self.buckets)
-        lo_hi = b.agg(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi")).first()
-        first, last = lo_hi["lo"], lo_hi["hi"]
-        start_day = first_touched
+            rescore_from = min(days)
+            if prev is not None:
+                # Buckets between the previous last bucket and this batch's days turn
+                # from absent into empty buckets, so rescoring starts no later than that.
+                rescore_from = min(rescore_from, prev["hi"].date())
+            self._rescore(spark, rescore_from, lo, hi)
+
+    def _rescore(self, spark: SparkSession, start_day: dt.date, first: dt.datetime, last: dt.datetime) -> None:
         lookback = dt.timedelta(seconds=self.seconds * self.lookback)
         from_ts = max(first, dt.datetime.combine(start_day, dt.time()) - lookback)
         end_ts = last + dt.timedelta(seconds=self.seconds)
+        need = date_range(from_ts.date(), last.date() + dt.timedelta(days=1))
+        b = self._days(spark, self.buckets, need)
         spine = AN.time_spine(spark, from_ts, end_ts, self.seconds)
         cols = [c for c in ("feed_users", "views", "likes") if c in self.kind.columns]
         wide = (spine.join(b.where(F.col("bucket_start") >= F.lit(from_ts)).select("bucket_start", *cols),
@@ -130,7 +148,8 @@ class BucketMetricsBatch:
             dt.datetime.combine(start_day, dt.time()))))
                    .select("bucket_start", "metric", "value", "lower", "upper", "direction")
                    .withColumn("day", day_of("bucket_start")))
-        write_partitions(flagged.repartition("day"), self.alert_table, "day", replace=date_range(start_day, last.date() + dt.timedelta(1)))
+        write_partitions(flagged.repartition("day"), self.alert_table, "day",
+                         replace=date_range(start_day, last.date() + dt.timedelta(days=1)))
 
 
 def run_stream(spark: SparkSession, source_path: str, base: str, kind: LogKind, alerts: bool = False,
@@ -151,12 +170,24 @@ def run_stream(spark: SparkSession, source_path: str, base: str, kind: LogKind,
     return query
 
 
+_BUCKET_TYPES = {"ctr": "double"}
+
+
 def bucket_table(spark: SparkSession, base: str, kind: LogKind) -> DataFrame:
-    out = spark.read.parquet(f"{base}/buckets")
-    return out.select("bucket_start", *[F.col(c).cast("double" if c == "ctr" else "bigint").alias(c)
+    """The maintained bucket metrics (empty before the first batch with rows)."""
+    cols = ["bucket_start timestamp", *[f"{c} {_BUCKET_TYPES.get(c, 'bigint')}" for c in kind.columns]]
+    path = f"{base}/buckets"
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], ", ".join(cols))
+    out = spark.read.parquet(path)
+    return out.select("bucket_start", *[F.col(c).cast(_BUCKET_TYPES.get(c, "bigint")).alias(c)
                                         for c in kind.columns])
 
 
 def alert_table(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.parquet(f"{base}/alerts").select("bucket_start", "metric", "value", "lower", "upper",
-                                                      "direction")
+    """The maintained alerts (empty when nothing was ever flagged)."""
+    path = f"{base}/alerts"
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], "bucket_start timestamp, metric string, value double, lower double, "
+                                         "upper double, direction string")
+    return spark.read.parquet(path).select("bucket_start", "metric", "value", "lower", "upper", "direction")
