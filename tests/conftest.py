@@ -32,16 +32,25 @@ def spark() -> SparkSession:
     return s
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_over(folder: str):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{SF}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck():
+    return duck_over(SF)
+
+
+@pytest.fixture(scope="session")
+def duck_odd():
+    return duck_over(ODD)
+
+
 def _norm(v):
     if v is None:
         return None
