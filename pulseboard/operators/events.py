@@ -2,8 +2,10 @@
 
 The raw feed and messenger logs are delivered at least once: a retry repeats an
 identical row under the same id. Every metric therefore counts one row per id.
-Deduplication is an aggregate on the id, so Spark removes copies map-side before the
-shuffle and the hot user or post of the log never lands in a single task.
+Because copies are identical, deduplication is a ``distinct`` over the few columns a
+metric needs: a hash aggregate keyed by those columns that combines copies map-side
+before the shuffle (no sort, no per-column ``first``), and the hot user or post of
+the log never lands in a single task.
 """
 
 from __future__ import annotations
@@ -23,12 +25,12 @@ def feed_events(feed: DataFrame, actions: tuple[str, ...] = ("view", "like"), co
     return (feed
             .select(*keep, norm("action").alias("action"))
             .where(F.col("action").isin(*actions))
-            .dropDuplicates(["event_id"]))
+            .distinct())
 
 
 def messages(msgs: DataFrame, cols: tuple[str, ...] = ("receiver_id",)) -> DataFrame:
     """One row per msg_id."""
-    return msgs.select("msg_id", "ts", "user_id", *cols).dropDuplicates(["msg_id"])
+    return msgs.select("msg_id", "ts", "user_id", *cols).distinct()
 
 
 def user_days(feed: DataFrame, msgs: DataFrame, period=day_of) -> DataFrame:

@@ -105,7 +105,7 @@ def aa_verdict(replicates: DataFrame, alpha: float = 0.05) -> DataFrame:
 
 def member_units(members: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per member: test_group, country, revenue (0 without payments), payer and premium flags."""
-    pay = payments.dropDuplicates(["txn_id"]).groupBy("user_id").agg(
+    pay = payments.select("txn_id", "user_id", "revenue", "product_type").distinct().groupBy("user_id").agg(
         F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("payments"),
         F.bool_or(F.col("product_type").isin(*PREMIUM_PRODUCTS)).alias("premium"))
     return (members.select("user_id", "test_group", "country").join(pay, "user_id", "left")
@@ -242,7 +242,8 @@ def holm(df: DataFrame, p_col: str = "p_value", order_cols: list[str] | None = N
 
 def payments_by_page(members: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments, payers and revenue per (test_group, product_type, from_page) with the group's share."""
-    p = payments.dropDuplicates(["txn_id"]).join(members.select("user_id", "test_group"), "user_id")
+    p = (payments.select("txn_id", "user_id", "revenue", "product_type", "from_page").distinct()
+         .join(members.select("user_id", "test_group"), "user_id"))
     per = p.groupBy("test_group", "product_type", "from_page").agg(
         F.count(F.lit(1)).alias("payments"), F.count_distinct("user_id").alias("payers"),
         F.sum("revenue").cast("bigint").alias("revenue"))

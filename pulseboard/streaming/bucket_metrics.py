@@ -103,7 +103,7 @@ class BucketMetricsBatch:
         if not days:
             rows.unpersist()
             return
-        fresh = rows.dropDuplicates([self.kind.key])
+        fresh = rows.distinct()
         seen = self._days(spark, self.history, days)
         if seen is not None:
             fresh = fresh.join(seen.select(self.kind.key), self.kind.key, "left_anti")
