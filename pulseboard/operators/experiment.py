@@ -161,11 +161,15 @@ def proportion_pairs(units: DataFrame, arm_col: str, flag: str, pairs: list[tupl
                     z["p_value"].alias("p_value"))
 
 
-def mann_whitney_pairs(units: DataFrame, arm_col: str, value: str, pairs: list[tuple[str, str]]) -> DataFrame:
+def mann_whitney_pairs(units: DataFrame, arm_col: str, value: str, pairs: list[tuple[str, str]],
+                       buckets: int = 256) -> DataFrame:
     """Mann-Whitney U of arm a over arm b (ties count half), tie-corrected normal z and p.
 
-    Units collapse to counts per (pair, distinct value); a running sum over the
-    sorted distinct values gives each value's count of smaller b values.
+    Units collapse to counts per (pair, distinct value). The count of smaller b values
+    for each distinct value is a two-level prefix sum: distinct values fall into
+    ``buckets`` value ranges cut by the approximate-quantile sketch, a tiny window over
+    the per-range totals gives each range's offset, and a running sum inside each range
+    finishes the job, so no task orders all distinct values of a comparison.
     """
     spark = units.sparkSession
     pdf = _pairs_df(spark, pairs)
@@ -177,9 +181,18 @@ def mann_whitney_pairs(units: DataFrame, arm_col: str, value: str, pairs: list[t
                                                                         F.lit(0).cast("bigint").alias("ca"),
                                                                         F.col("c").alias("cb"))
     per_v = ca.unionByName(cb).groupBy("comparison", "v").agg(F.sum("ca").alias("ca"), F.sum("cb").alias("cb"))
-    below_b = F.sum("cb").over(Window.partitionBy("comparison").orderBy("v")
-                               .rowsBetween(Window.unboundedPreceding, -1))
-    per_v = per_v.withColumn("b_below", F.coalesce(below_b, F.lit(0)))
+    edges = per_v.agg(F.percentile_approx("v", [i / buckets for i in range(1, buckets)], 10 * buckets)
+                      .alias("edges"))
+    per_v = per_v.crossJoin(F.broadcast(edges)).select(
+        "comparison", "v", "ca", "cb", F.size(F.filter("edges", lambda e: e < F.col("v"))).alias("bucket"))
+    totals = per_v.groupBy("comparison", "bucket").agg(F.sum("cb").alias("bucket_b"))
+    offsets = totals.select("comparison", "bucket", (F.sum("bucket_b").over(
+        Window.partitionBy("comparison").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0))
+        - F.col("bucket_b")).alias("offset"))
+    inner = F.sum("cb").over(Window.partitionBy("comparison", "bucket").orderBy("v")
+                             .rowsBetween(Window.unboundedPreceding, -1))
+    per_v = (per_v.join(offsets, ["comparison", "bucket"])
+             .withColumn("b_below", F.col("offset") + F.coalesce(inner, F.lit(0))))
     t = F.col("ca") + F.col("cb")
     agg = per_v.groupBy("comparison").agg(
         F.sum("ca").alias("n_a"), F.sum("cb").alias("n_b"),
