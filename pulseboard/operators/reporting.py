@@ -82,3 +82,19 @@ def render_report_messages(report: DataFrame) -> DataFrame:
                     F.lit(": "), F.array_join(F.transform("parts", lambda s: s["p"]), "; "))
     return grouped.select(report_message_id(F.col("product"), F.col("day")).alias("message_id"), "day", "product",
                           text.alias("text"))
+
+
+def compare_periods(series: DataFrame, day: str = "day", value: str = "value", offsets: tuple[int, ...] = (1, 7),
+                    by: tuple[str, ...] = ()) -> DataFrame:
+    """Adds, for each offset k, the value k days earlier (``value_<k>d``) and the relative
+    change (``change_<k>d``, NULL when the earlier value is missing or 0).
+
+    The earlier values come from a join on the shifted day, not from ``lag``, so a
+    missing day gives NULL instead of silently comparing with an older day.
+    """
+    out = series
+    for k in offsets:
+        shifted = series.select(*by, F.date_add(F.col(day), k).alias(day), F.col(value).alias(f"value_{k}d"))
+        out = out.join(shifted, [*by, day], "left").withColumn(
+            f"change_{k}d", F.try_divide(F.col(value).cast("double"), F.col(f"value_{k}d").cast("double")) - 1)
+    return out

@@ -161,3 +161,25 @@ def value_histogram(orders: DataFrame, lines: DataFrame, bins: int = 20) -> Data
             .select("bin", (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
                     (F.col("lo") + F.col("bin") * width).alias("upper"),
                     F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders")))
+
+
+def distribution(df: DataFrame, column: str, bins: int = 20, by: tuple[str, ...] = ()) -> DataFrame:
+    """Equal-width histogram of ``column`` per ``by`` group (maximum in the last bin), with the
+    group's count, mean and approximate quartiles (sketch-based, mergeable across tasks)."""
+    v = df.select(*by, F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    stats = v.groupBy(*by).agg(
+        F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"),
+        F.percentile_approx("v", [0.25, 0.5, 0.75], 10_000).alias("q"))
+    width = (F.col("hi") - F.col("lo")) / bins
+    raw = F.floor((F.col("v") - F.col("lo")) / width) + 1
+    b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(raw, F.lit(bins))).cast("int")
+    joined = v.join(stats.select(*by, "lo", "hi"), list(by)) if by else v.crossJoin(
+        F.broadcast(stats.select("lo", "hi")))
+    counts = joined.select(*by, b.alias("bin")).groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
+    spine = stats.select(*by, "lo", "hi", "n", "mean", "q", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return (spine.join(counts, [*by, "bin"], "left")
+            .select(*by, "bin", (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
+                    (F.col("lo") + F.col("bin") * width).alias("upper"),
+                    F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+                    "n", "mean", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+                    F.col("q")[2].alias("q3")))
