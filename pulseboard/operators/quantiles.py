@@ -98,3 +98,50 @@ def exact_quantile_values(df: DataFrame, col: Column | str, probs: list[float],
     """Quantiles of one column (see ``exact_quantile_table``)."""
     c = F.col(col) if isinstance(col, str) else col
     return exact_quantile_table(df, {"x": c}, probs, accuracy)["x"]
+
+
+def grouped_exact_quantiles(df: DataFrame, keys: list[str], col: str, probs: list[float],
+                            accuracy: int = 10_000) -> DataFrame:
+    """Exact linear-interpolation quantiles of ``col`` per group of ``keys``.
+
+    Returns (keys..., q) with ``q`` an array aligned with ``probs`` (NULL for a group
+    without values). The same bracketing as above, done per group inside Spark: a
+    group's sketch brackets each target rank, one aggregate counts the rows below
+    each bracket, and only bracketed values (ties collapsed) are ranked. A group
+    holding a third of all rows is aggregated across many tasks; no group's values
+    are gathered into one task.
+    """
+    x = F.col(col).cast("double")
+    v = df.select(*keys, x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
+    slack = 5.0 / accuracy
+    lo_p = [max(p - slack, 0.0) for p in probs]
+    hi_p = [min(p + slack, 1.0) for p in probs]
+    stats = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("x", lo_p, accuracy).alias("a"),
+                                 F.percentile_approx("x", hi_p, accuracy).alias("b"))
+    zipped = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("a"), F.col("b"))
+    # The sketch's rank error is continuous; below 2 * accuracy rows a bracket could
+    # miss a neighbouring rank, so small groups are ranked whole (at most that many rows).
+    small = F.col("n") < 2 * accuracy
+    targets = (stats.select(*keys, "n", F.posexplode(zipped).alias("j", "t"))
+               .select(*keys, "j", F.col("t.p").alias("p"),
+                       F.when(small, F.lit(float("-inf"))).otherwise(F.col("t.a")).alias("a"),
+                       F.when(small, F.lit(float("inf"))).otherwise(F.col("t.b")).alias("b"),
+                       ((F.col("n") - 1) * F.col("t.p")).alias("h"))
+               .withColumn("lo", F.floor("h").cast("bigint")).withColumn("hi", F.ceil("h").cast("bigint"))
+               .withColumn("frac", F.col("h") - F.col("lo")))
+    j = v.join(targets.select(*keys, "j", "a", "b"), keys)
+    below = j.groupBy(*keys, "j").agg(F.count_if(F.col("x") < F.col("a")).alias("base"))
+    bracket = (j.where((F.col("x") >= F.col("a")) & (F.col("x") <= F.col("b")))
+               .groupBy(*keys, "j", "x").agg(F.count(F.lit(1)).alias("c")))
+    w = Window.partitionBy(*keys, "j").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (bracket.join(below, [*keys, "j"]).join(targets.select(*keys, "j", "lo", "hi", "frac"), [*keys, "j"])
+              .withColumn("end", F.col("base") + F.sum("c").over(w))
+              .withColumn("start", F.col("end") - F.col("c")))
+    at_lo = F.max(F.when((F.col("start") <= F.col("lo")) & (F.col("lo") < F.col("end")), F.col("x")))
+    at_hi = F.max(F.when((F.col("start") <= F.col("hi")) & (F.col("hi") < F.col("end")), F.col("x")))
+    per = ranked.groupBy(*keys, "j").agg(at_lo.alias("x_lo"), at_hi.alias("x_hi"), F.first("frac").alias("frac"))
+    q = per.select(*keys, "j", (F.col("x_lo") + F.col("frac") * (F.col("x_hi") - F.col("x_lo"))).alias("q"))
+    arr = q.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("j", "q"))).alias("qs"))
+    groups = df.select(*keys).distinct()
+    return groups.join(arr, keys, "left").select(
+        *keys, F.when(F.col("qs").isNotNull(), F.transform("qs", lambda s: s["q"])).alias("q"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import norm, ratio
 from pulseboard.functions.stats import f_upper_p, t_two_sided_p
+from pulseboard.operators.quantiles import grouped_exact_quantiles
 
 TEXT_COLUMNS = ("make", "fuel_type", "aspiration", "door_number", "body_style", "drive_wheel", "engine_location",
                 "cylinders")
@@ -246,9 +247,10 @@ def driver_ranking(spark, cars: DataFrame, target: str = "price", numeric=MODEL_
 def make_price_summary(cars: DataFrame) -> DataFrame:
     """Listings, priced listings, mean and quartiles of price per normalised make, ranked by median."""
     c = cars.select(norm("make").alias("make"), F.col("price"))
+    quartiles = grouped_exact_quantiles(c, ["make"], "price", [0.25, 0.5, 0.75])
     per = c.groupBy("make").agg(
-        F.count(F.lit(1)).alias("listings"), F.count("price").alias("priced"), F.avg("price").alias("mean_price"),
-        F.percentile(F.col("price"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
+        F.count(F.lit(1)).alias("listings"), F.count("price").alias("priced"),
+        F.avg("price").alias("mean_price")).join(quartiles, "make", "left")
     rank = F.row_number().over(Window.orderBy(F.col("q")[1].desc_nulls_last(), "make"))
     return per.select("make", "listings", "priced", "mean_price", F.col("q")[0].alias("q1"),
                       F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), rank.alias("rank"))

@@ -37,3 +37,23 @@ def test_hand_case_frequencies(spark):
 def test_empty_column(spark):
     df = spark.createDataFrame([(None,)], "f double")
     assert exact_quantile_table(df, {"f": F.col("f")}, [0.5])["f"] == [None]
+
+
+def test_grouped_quantiles_match_numpy(spark):
+    from pulseboard.operators.quantiles import grouped_exact_quantiles
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for g, n in (("hot", 3000), ("small", 5), ("one", 1)):
+        vals = np.round(rng.normal(100, 20, n), 1)
+        vals[: n // 3] = 90.0
+        rows += [(g, float(v)) for v in vals]
+    rows += [("empty", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.25, 0.5, 0.75]
+    got = {r["g"]: r["q"] for r in grouped_exact_quantiles(df, ["g"], "x", probs, accuracy=100).collect()}
+    assert len(got) == 4
+    assert got["empty"] is None
+    for g in ("hot", "small", "one"):
+        xs = np.array([v for k, v in rows if k == g])
+        assert got[g] == pytest.approx([np.quantile(xs, p) for p in probs], rel=1e-12)
