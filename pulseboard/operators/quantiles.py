@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 
 def exact_quantile_table(df: DataFrame, cols: dict[str, Column], probs: list[float],
-                         accuracy: int = 100_000) -> dict[str, list[float | None]]:
+                         accuracy: int = 10_000) -> dict[str, list[float | None]]:
     """Quantiles of the non-NULL values of each column at ``probs``, interpolated linearly
     between order statistics at position (n - 1) * p."""
     names = list(cols)
@@ -86,7 +86,7 @@ def _pick(vals: DataFrame, targets, bracketed: bool) -> dict[tuple[int, int], di
 
 
 def exact_quantiles(df: DataFrame, cols: dict[str, Column], probs: list[float], suffix: str = "",
-                    accuracy: int = 100_000) -> DataFrame:
+                    accuracy: int = 10_000) -> DataFrame:
     """A one-row DataFrame with an array column ``<name><suffix>`` of quantiles per column."""
     values = exact_quantile_table(df, cols, probs, accuracy)
     return df.sparkSession.range(1).select(*[
@@ -94,7 +94,7 @@ def exact_quantiles(df: DataFrame, cols: dict[str, Column], probs: list[float],
 
 
 def exact_quantile_values(df: DataFrame, col: Column | str, probs: list[float],
-                          accuracy: int = 100_000) -> list[float | None]:
+                          accuracy: int = 10_000) -> list[float | None]:
     """Quantiles of one column (see ``exact_quantile_table``)."""
     c = F.col(col) if isinstance(col, str) else col
     return exact_quantile_table(df, {"x": c}, probs, accuracy)["x"]

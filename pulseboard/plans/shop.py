@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulseboard.operators import rfm as RFM
 from pulseboard.operators import shop as S
 from pulseboard.plans.defaults import AS_OF
-from pulseboard.session import job_dir
+from pulseboard.session import job_dir, shared_dir
 from pulseboard.sources.sinks import write_partitions
 from pulseboard.sources.tables import load
 
@@ -96,8 +96,16 @@ def order_value_distribution(spark: SparkSession, tables: str, bins: int = 20) -
     return S.value_histogram(_orders(spark, tables), _lines(spark, tables), bins)
 
 
+def _buyer_values(spark, tables, as_of):
+    """Per-buyer recency, frequency and monetary value, checkpointed to the shared folder:
+    the quantile passes and the scoring then read one small table instead of
+    re-joining orders and lines each time, and a lost executor does not recompute it."""
+    shared_dir(spark)
+    return RFM.rfm_values(_orders(spark, tables), _lines(spark, tables), as_of).checkpoint()
+
+
 def _scored(spark, tables, as_of):
-    values = RFM.rfm_values(_orders(spark, tables), _lines(spark, tables), as_of)
+    values = _buyer_values(spark, tables, as_of)
     return RFM.rfm_scores(values, RFM.rfm_cuts(values))
 
 
@@ -130,5 +138,4 @@ def approx_rfm_cuts(spark: SparkSession, tables: str, as_of: str = AS_OF) -> Dat
 
 def rfm_kmeans_clusters(spark: SparkSession, tables: str, as_of: str = AS_OF, k: int = 4) -> DataFrame:
     """k-means clusters of buyers on standardised recency, frequency and monetary value."""
-    values = RFM.rfm_values(_orders(spark, tables), _lines(spark, tables), as_of)
-    return RFM.kmeans_clusters(values, k=k)
+    return RFM.kmeans_clusters(_buyer_values(spark, tables, as_of), k=k)
