@@ -17,8 +17,9 @@ from pulseboard.operators.events import feed_events, messages
 
 def feed_metrics(feed: DataFrame, period=day_of, by_os: bool = True) -> DataFrame:
     """active_users, views, likes and ctr per day, per client OS and for 'all'."""
-    ev = feed_events(feed, cols=("os",)).select(
-        period("ts").alias("day"), "user_id", "action", norm_or_unknown("os").alias("os"))
+    ev = feed_events(feed, cols=("os",) if by_os else ()).select(
+        period("ts").alias("day"), "user_id", "action",
+        norm_or_unknown("os").alias("os") if by_os else F.lit(None).cast("string").alias("os"))
     metrics = [F.count_distinct("user_id").alias("active_users"),
                F.count_if(F.col("action") == "view").alias("views"),
                F.count_if(F.col("action") == "like").alias("likes")]
