@@ -9,6 +9,7 @@ cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -45,15 +46,19 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    It is read from the session. Only when the session names none (a local run or a
-    test) is a private folder created and registered as the checkpoint folder.
+    It is read from the session. Only a local session that names none gets a private
+    folder, registered as its checkpoint folder; on a cluster that is an error, since
+    executors would write to disks the others cannot read.
     """
     configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="pulseboard-")
-    spark.sparkContext.setCheckpointDir(local)
-    return (spark.sparkContext.getCheckpointDir() or local).rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pulseboard-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
