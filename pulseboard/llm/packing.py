@@ -12,6 +12,7 @@ neighbour. An island rests once it needs no more sequences than the sum of lengt
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -82,7 +83,7 @@ def evolve(sizes: np.ndarray, elites: list[np.ndarray], capacity: int, random: n
     least = math.ceil(sizes.sum() / capacity)
     population = list(elites)
     while len(population) < POPULATION and not any(p.max() < least for p in population):
-        noise = random.normal(0, capacity / 50, len(sizes)) if population else 0
+        noise = random.normal(0, capacity / 50, len(sizes)) if len(population) > len(elites) else 0
         population.append(best_fit(sizes, np.argsort(-(sizes + noise), kind="stable"),
                                    np.full(len(sizes), -1, np.int64), capacity))
     scores = [fitness(sizes, p, capacity) for p in population]
@@ -177,7 +178,7 @@ def token_counts(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> Data
             for text in part["text"]:
                 ids = token_ids(text, vocabulary)
                 ids.append(0)
-                data, first = memoryview(np.array(ids, dtype="<u4")).cast("B"), 4 * ((len(ids) - 1) % capacity + 1)
+                data, first = memoryview(array("I", ids)).cast("B"), 4 * ((len(ids) - 1) % capacity + 1)
                 counts.append(len(ids))
                 crcs.append([zlib.crc32(data[:first])] + [zlib.crc32(data[a:a + 4 * capacity])
                                                           for a in range(first, len(data), 4 * capacity)])
