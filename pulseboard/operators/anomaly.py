@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.functions.columns import bucket_start, ratio
+from pulseboard.functions.columns import bucket_start, ratio, ts_lit
 from pulseboard.operators.events import feed_events, messages
 
 FEED_SERIES = ("feed_users", "views", "likes", "ctr")
@@ -39,7 +39,7 @@ def time_spine(spark, start, end, seconds: int) -> DataFrame:
 
 
 def _in_range(start, end) -> Column:
-    return (F.col("ts") >= F.lit(_to_dt(start))) & (F.col("ts") < F.lit(_to_dt(end)))
+    return (F.col("ts") >= ts_lit(_to_dt(start))) & (F.col("ts") < ts_lit(_to_dt(end)))
 
 
 def feed_buckets(feed: DataFrame, start, end, seconds: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import day_of, norm_or_unknown, period_of, ratio, week_of
-from pulseboard.operators.events import feed_events, messages, user_days
+from pulseboard.operators.events import feed_activity, user_days
 
 
 def active_users_by_channel(feed: DataFrame, msgs: DataFrame, users: DataFrame, grain: str = "month",
@@ -51,31 +51,28 @@ def rolling_active_users(feed: DataFrame, msgs: DataFrame, windows: tuple[int, .
     over days gives the distinct count. Only per-day deltas reach the final window,
     which runs over one row per day.
     """
-    ud = user_days(feed, msgs).withColumnRenamed("period", "day")
-    nxt = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
-    ud = ud.withColumn("next_day", nxt)
-    deltas = [ud.select("day", F.lit("dau").alias("w"), F.lit(1).alias("d")),
-              ud.select(F.date_add("day", 1).alias("day"), F.lit("dau").alias("w"), F.lit(-1).alias("d"))]
-    for w in windows:
-        end = F.date_add("day", w)
-        stop = F.when(F.col("next_day").isNull(), end).otherwise(F.least(end, F.col("next_day")))
-        deltas.append(ud.select("day", F.lit(f"w{w}").alias("w"), F.lit(1).alias("d")))
-        deltas.append(ud.select(stop.alias("day"), F.lit(f"w{w}").alias("w"), F.lit(-1).alias("d")))
-    all_deltas = deltas[0]
-    for d in deltas[1:]:
-        all_deltas = all_deltas.unionByName(d)
-    per_day = (all_deltas.groupBy("day")
-               .pivot("w", ["dau", *[f"w{w}" for w in windows]])
-               .agg(F.sum("d")))
-    bounds = ud.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    spine = bounds.select("first_day", F.explode(F.sequence("first_day", "last_day")).alias("day"))
-    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    out = spine.join(per_day, "day", "left")
-    cols = [F.coalesce(F.col(c), F.lit(0)) for c in ["dau", *[f"w{w}" for w in windows]]]
-    out = out.select("day", "first_day", *[F.sum(c).over(running).cast("bigint").alias(n)
-                                           for c, n in zip(cols, ["dau", *[f"w{w}" for w in windows]])])
-    return out.select(
-        "day", "dau", *[F.col(f"w{w}").alias(f"w{w}") for w in windows], "first_day")
+    names = ["dau", *[f"w{w}" for w in windows]]
+    nxt = F.lead("period").over(Window.partitionBy("user_id").orderBy("period"))
+    ud = user_days(feed, msgs).select("period", nxt.alias("next_day"))
+
+    def delta(day, name, by):
+        return F.struct(day.alias("day"), *[F.lit(by if n == name else 0).alias(n) for n in names],
+                        F.lit(int(name == "dau" and by > 0)).alias("active"))
+
+    start = F.col("period")
+    changes = [delta(start, n, 1) for n in names] + [delta(F.date_add(start, 1), "dau", -1)]
+    changes += [delta(F.least(F.date_add(start, w), F.col("next_day")), f"w{w}", -1) for w in windows]
+    per_day = (ud.select(F.explode(F.array(*changes)).alias("c")).select("c.*")
+               .groupBy("day").agg(*[F.sum(n).alias(n) for n in [*names, "active"]]))
+    by_day = Window.orderBy("day")
+    running = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    last_day = F.max(F.when(F.col("active") > 0, F.col("day"))).over(Window.partitionBy())
+    totals = per_day.select("day", F.lead("day").over(by_day).alias("until"), last_day.alias("last_day"),
+                            F.min("day").over(Window.partitionBy()).alias("first_day"),
+                            *[F.sum(n).over(running).cast("bigint").alias(n) for n in names])
+    # Nothing changes on the days up to the next change.
+    same = F.sequence("day", F.least(F.date_sub("until", 1), F.col("last_day")))
+    return totals.where(F.col("day") <= F.col("last_day")).select(F.explode(same).alias("day"), *names, "first_day")
 
 
 def weekly_user_status(feed: DataFrame, msgs: DataFrame) -> DataFrame:
@@ -127,7 +124,7 @@ def install_cohort_retention(users: DataFrame, feed: DataFrame, msgs: DataFrame)
 
 def audience_overlap(feed: DataFrame, msgs: DataFrame) -> DataFrame:
     """Per day: users of the feed only, of the messenger only (as senders), and of both."""
-    f = feed_events(feed).select(day_of("ts").alias("day"), "user_id", F.lit(1).alias("bit"))
+    f = feed_activity(feed).select(day_of("ts").alias("day"), "user_id", F.lit(1).alias("bit"))
     m = msgs.select(day_of("ts").alias("day"), "user_id", F.lit(2).alias("bit"))
     per_user = f.unionByName(m).groupBy("day", "user_id").agg(F.bit_or("bit").alias("bits"))
     out = per_user.groupBy("day").agg(
@@ -139,7 +136,7 @@ def audience_overlap(feed: DataFrame, msgs: DataFrame) -> DataFrame:
 
 def dau_comparison(feed: DataFrame, start, end) -> DataFrame:
     """Daily feed active users in [start, end) next to the values 1 and 7 days earlier."""
-    ev = feed_events(feed).where((F.col("ts") >= F.date_sub(F.lit(start).cast("date"), 7).cast("timestamp"))
+    ev = feed_activity(feed).where((F.col("ts") >= F.date_sub(F.lit(start).cast("date"), 7).cast("timestamp"))
                                  & (F.col("ts") < F.lit(end).cast("date").cast("timestamp")))
     dau = ev.groupBy(day_of("ts").alias("day")).agg(F.count_distinct("user_id").alias("dau"))
     spine = F.explode(F.sequence(F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1)))
@@ -153,7 +150,3 @@ def dau_comparison(feed: DataFrame, start, end) -> DataFrame:
         "day", "dau", "dau_1d", "dau_7d",
         (ratio("dau", "dau_1d") - 1).alias("change_1d"),
         (ratio("dau", "dau_7d") - 1).alias("change_7d"))
-
-
-def messages_clean(msgs: DataFrame) -> DataFrame:
-    return messages(msgs)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.functions.columns import day_of, ratio
+from pulseboard.functions.columns import day_of, ratio, ts_lit
 from pulseboard.operators.events import messages
 from pulseboard.operators.feed import feed_user_days
 
@@ -20,8 +20,8 @@ def daily_kpis(feed: DataFrame, msgs: DataFrame, users: DataFrame, orders: DataF
     distinct counts (feed users, senders, active users) are row counts of one
     aggregate rather than three separate distinct aggregations.
     """
-    lo = F.lit(dt.datetime.combine(start, dt.time()))
-    hi = F.lit(dt.datetime.combine(end, dt.time()))
+    lo = ts_lit(start)
+    hi = ts_lit(end)
 
     def in_range(c):
         return (F.col(c) >= lo) & (F.col(c) < hi)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.functions.columns import day_of, is_buying, is_completed, norm, norm_or_unknown
+from pulseboard.functions.columns import day_of, is_buying, is_completed, norm
 
 
 def feed_events(feed: DataFrame, actions: tuple[str, ...] = ("view", "like"), cols: tuple[str, ...] = ()) -> DataFrame:
@@ -33,9 +33,18 @@ def messages(msgs: DataFrame, cols: tuple[str, ...] = ("receiver_id",)) -> DataF
     return msgs.select("msg_id", "ts", "user_id", *cols).distinct()
 
 
+def feed_activity(feed: DataFrame) -> DataFrame:
+    """(user_id, ts) of every delivered view and like, retries included.
+
+    Enough wherever only distinct users or first and last times count, which a repeated
+    row does not change, and it saves the shuffle of the log by event id.
+    """
+    return feed.where(norm("action").isin("view", "like")).select("user_id", "ts")
+
+
 def user_days(feed: DataFrame, msgs: DataFrame, period=day_of) -> DataFrame:
     """Distinct (user_id, period) pairs with a view, a like or a sent message."""
-    f = feed_events(feed).select("user_id", period("ts").alias("period"))
+    f = feed_activity(feed).select("user_id", period("ts").alias("period"))
     m = msgs.select("user_id", period("ts").alias("period"))
     return f.unionByName(m).distinct()
 
@@ -69,14 +78,3 @@ def with_values(orders: DataFrame, lines: DataFrame) -> DataFrame:
     vals = order_values(lines).select("order_id", "value")
     return (orders.join(vals, "order_id", "left")
             .withColumn("value", F.coalesce("value", F.lit(0).cast("decimal(18,2)"))))
-
-
-def user_attributes(users: DataFrame) -> DataFrame:
-    """Normalised profile columns keyed by user_id."""
-    return users.select(
-        "user_id", "registered_at", "gender", "age",
-        norm("os").alias("os"), norm("channel").alias("channel"), "exp_group")
-
-
-def channel_of(users: DataFrame) -> DataFrame:
-    return users.select("user_id", norm_or_unknown("channel").alias("channel"))

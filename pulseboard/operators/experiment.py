@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.functions.columns import PREMIUM_PRODUCTS, day_of, ratio
+from pulseboard.functions.columns import PREMIUM_PRODUCTS, ratio
 from pulseboard.functions.hashing import poisson1_weight, salted_hash, salted_uniform, weighted_arm
 from pulseboard.functions.stats import chi2_upper_p, normal_two_sided_p, two_proportion_z, welch
 from pulseboard.operators.events import feed_events
@@ -51,7 +51,7 @@ def sample_ratio(units: DataFrame, arm_col: str, arms: list, weights: list[float
     total = F.sum("observed").over(Window.partitionBy())
     j = j.withColumn("n", total).withColumn("expected", F.col("n") * F.col("share_planned"))
     out = j.agg(F.first("n").alias("users"),
-                F.sum((F.col("observed") - F.col("expected")) ** 2 / F.col("expected")).alias("chi_square"),
+                F.sum(F.try_divide((F.col("observed") - F.col("expected")) ** 2, F.col("expected"))).alias("chi_square"),
                 F.min(ratio("observed", "n")).alias("min_share"), F.max(ratio("observed", "n")).alias("max_share"))
     dof = len(arms) - 1
     return out.select(F.col("users").cast("bigint"), "chi_square", F.lit(dof).alias("df"),
@@ -100,7 +100,7 @@ def aa_verdict(replicates: DataFrame, alpha: float = 0.05) -> DataFrame:
     rate = ratio("rejected", "tested")
     band = F.lit(3.0) * F.sqrt(F.lit(alpha * (1 - alpha)) / F.col("tested"))
     return out.select("replicates", "tested", rate.alias("false_positive_rate"),
-                      F.when(F.col("tested") > 0, F.abs(rate - alpha) <= band).otherwise(F.lit(False)).alias("passes"))
+                      F.when(F.col("tested") > 0, F.abs(rate - alpha) <= band).alias("passes"))
 
 
 def member_units(members: DataFrame, payments: DataFrame) -> DataFrame:
@@ -130,6 +130,16 @@ def _pairs_df(spark, pairs: list[tuple[str, str]]) -> DataFrame:
     return spark.createDataFrame([(f"{a} vs {b}", a, b) for a, b in pairs], ["comparison", "arm_a", "arm_b"])
 
 
+def _with_empty_arms(pairs: DataFrame, a: DataFrame, b: DataFrame, by: list[str]) -> DataFrame:
+    """Both arms' statistics for every pair, an arm without units counting 0.
+
+    With ``by``, a pair has a row for each group that has units in both arms.
+    """
+    if by:
+        return pairs.join(a, "arm_a").join(b, [*by, "arm_b"])
+    return pairs.join(a, "arm_a", "left").join(b, "arm_b", "left").fillna(0, subset=["n_a", "n_b"])
+
+
 def welch_pairs(units: DataFrame, arm_col: str, value: str, pairs: list[tuple[str, str]],
                 by: list[str] | None = None, where=None) -> DataFrame:
     """Welch t-test of mean ``value`` for each (arm_a, arm_b) pair, a minus b, per ``by`` group."""
@@ -140,7 +150,7 @@ def welch_pairs(units: DataFrame, arm_col: str, value: str, pairs: list[tuple[st
                  F.col("var").alias("var_a"))
     b = m.select(*by, F.col(arm_col).alias("arm_b"), F.col("n").alias("n_b"), F.col("mean").alias("value_b"),
                  F.col("var").alias("var_b"))
-    j = _pairs_df(units.sparkSession, pairs).join(a, "arm_a").join(b, [*by, "arm_b"])
+    j = _with_empty_arms(_pairs_df(units.sparkSession, pairs), a, b, by)
     w = welch("n_a", "value_a", "var_a", "n_b", "value_b", "var_b")
     return j.select("comparison", *by, "n_a", "n_b", "value_a", "value_b",
                     (F.col("value_a") - F.col("value_b")).alias("diff"), w["t"].alias("t"), w["df"].alias("df"),
@@ -154,7 +164,7 @@ def proportion_pairs(units: DataFrame, arm_col: str, flag: str, pairs: list[tupl
     c = units.groupBy(*by, arm_col).agg(F.count(F.lit(1)).alias("n"), F.count_if(flag).alias("x"))
     a = c.select(*by, F.col(arm_col).alias("arm_a"), F.col("n").alias("n_a"), F.col("x").alias("x_a"))
     b = c.select(*by, F.col(arm_col).alias("arm_b"), F.col("n").alias("n_b"), F.col("x").alias("x_b"))
-    j = _pairs_df(units.sparkSession, pairs).join(a, "arm_a").join(b, [*by, "arm_b"])
+    j = _with_empty_arms(_pairs_df(units.sparkSession, pairs), a, b, by)
     z = two_proportion_z("x_a", "n_a", "x_b", "n_b")
     return j.select("comparison", *by, "n_a", "n_b", ratio("x_a", "n_a").alias("value_a"),
                     ratio("x_b", "n_b").alias("value_b"), z["diff"].alias("diff"), z["z"].alias("z"),
@@ -206,7 +216,7 @@ def mann_whitney_pairs(units: DataFrame, arm_col: str, value: str, pairs: list[t
     var = na * nb / 12.0 * ((n + 1) - F.col("ties") / (n * (n - 1)))
     ok = (na > 0) & (nb > 0) & (var > 0)
     z = F.when(ok, (F.col("u") - na * nb / 2.0) / F.sqrt(var))
-    return out.select("comparison", "n_a", "n_b", F.when(na * nb > 0, F.col("u")).alias("u"), z.alias("z"),
+    return out.select("comparison", "n_a", "n_b", F.coalesce("u", F.lit(0.0)).alias("u"), z.alias("z"),
                       normal_two_sided_p(z).alias("p_value"))
 
 
@@ -262,7 +272,3 @@ def payments_by_page(members: DataFrame, payments: DataFrame) -> DataFrame:
         F.sum("revenue").cast("bigint").alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy("test_group"))
     return per.withColumn("revenue_share", ratio(F.col("revenue"), total))
-
-
-def day_col(ts: str):
-    return day_of(ts)

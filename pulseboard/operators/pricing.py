@@ -4,7 +4,7 @@ A fixed hashed fifth of the listings is held out: the model never sees their
 prices, so their predictions measure quality honestly. The model is a linear
 regression of price on every numeric characteristic and one-hot coded text
 characteristic (text normalised first, missing numbers imputed with training
-medians); its normal equations are aggregated on the executors. Predictions are
+medians); its gradients are summed on the executors, for any number of levels. Predictions are
 floored at the lowest training price so they stay positive. On the held-out fifth it
 beat gradient-boosted trees and random forests of similar cost.
 """
@@ -41,7 +41,7 @@ def price_pipeline():
         StringIndexer(inputCols=list(TEXT_COLUMNS), outputCols=idx, handleInvalid="keep"),
         OneHotEncoder(inputCols=idx, outputCols=hot, handleInvalid="keep"),
         VectorAssembler(inputCols=num_out + hot, outputCol="features", handleInvalid="keep"),
-        LinearRegression(featuresCol="features", labelCol="price", solver="normal"),
+        LinearRegression(featuresCol="features", labelCol="price", solver="l-bfgs"),
     ])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import month_of, norm, norm_or_unknown, ratio
-from pulseboard.operators.events import buying_orders, feed_events, messages, order_values
+from pulseboard.operators.events import buying_orders, feed_activity, order_values
 
 
 def install_cohort_conversion(users: DataFrame, orders: DataFrame, as_of, days: int = 30) -> DataFrame:
@@ -49,7 +49,10 @@ def activation_funnel(users: DataFrame, feed: DataFrame, orders: DataFrame, star
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     u = users.where((F.col("registered_at") >= lo) & (F.col("registered_at") < hi)).select(
         "user_id", "registered_at", (F.col("registered_at") + F.make_interval(hours=F.lit(window_hours))).alias("deadline"))
-    ev = feed_events(feed.where(F.col("ts") >= lo)).select(F.col("user_id").alias("e_user"), "ts", "action")
+    latest = hi + F.make_interval(hours=F.lit(window_hours))
+    # Each step is an earliest time, so retries need no deduplication.
+    ev = feed.where((F.col("ts") >= lo) & (F.col("ts") <= latest)).select(
+        F.col("user_id").alias("e_user"), "ts", norm("action").alias("action")).where(F.col("action").isin("view", "like"))
     cond = (u["user_id"] == ev["e_user"]) & (ev["ts"] > u["registered_at"]) & (ev["ts"] <= u["deadline"])
     cand = u.join(ev, cond).select("user_id", "registered_at", "deadline", "ts", "action")
     first_view = cand.where(F.col("action") == "view").groupBy("user_id").agg(F.min("ts").alias("view_ts"))
@@ -101,8 +104,8 @@ def channel_effectiveness(users: DataFrame, orders: DataFrame, lines: DataFrame,
 
 def product_monthly_report(feed: DataFrame, msgs: DataFrame, users: DataFrame, orders: DataFrame) -> DataFrame:
     """MAU, installs, buyers, first-time buyers and buying orders per month, gaps filled with 0."""
-    act = (feed_events(feed).select("user_id", month_of("ts").alias("month"))
-           .unionByName(messages(msgs, cols=()).select("user_id", month_of("ts").alias("month")))
+    act = (feed_activity(feed).select("user_id", month_of("ts").alias("month"))
+           .unionByName(msgs.select("user_id", month_of("ts").alias("month")))
            .groupBy("month").agg(F.count_distinct("user_id").alias("mau")))
     inst = users.groupBy(month_of("registered_at").alias("month")).agg(F.count(F.lit(1)).alias("installs"))
     bo = buying_orders(orders).select("user_id", month_of("purchased_at").alias("month"))

@@ -25,7 +25,6 @@ NUMERIC_COLUMNS = ("wheelbase", "car_length", "car_width", "car_height", "curb_w
                    "peak_rpm", "city_mpg", "highway_mpg")
 MODEL_NUMERIC = ("engine_size", "curb_weight", "horsepower", "car_width", "highway_mpg")
 MODEL_CATEGORICAL = ("make", "fuel_type", "aspiration", "body_style", "drive_wheel", "engine_location")
-MAX_LEVELS = 10_000
 
 
 def normalise_text(cars: DataFrame, columns=TEXT_COLUMNS) -> DataFrame:
@@ -42,13 +41,9 @@ def complete_rows(cars: DataFrame, target: str, numeric, categorical) -> DataFra
 
 
 def category_levels(df: DataFrame, categorical) -> dict[str, list[str]]:
-    """Sorted levels of each categorical column (bounded metadata, checked against MAX_LEVELS)."""
+    """Sorted levels of each categorical column for a model whose matrix the driver solves."""
     if not categorical:
         return {}
-    sizes = df.agg(*[F.approx_count_distinct(c).alias(c) for c in categorical]).first()
-    too_many = [c for c in categorical if sizes[c] > MAX_LEVELS]
-    if too_many:
-        raise ValueError(f"too many levels to encode in {too_many}")
     levels = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in categorical]).first()
     return {c: list(levels[c]) for c in categorical}
 
@@ -67,9 +62,19 @@ def encode_long(cars: DataFrame, target: str = "price", numeric=MODEL_NUMERIC, c
                 key: str = "listing_id") -> DataFrame:
     """Long design table (key, feature, value): the target, numeric values and 0/1 indicators."""
     rows = complete_rows(cars, target, numeric, categorical)
-    terms = [(target, target, F.col(target).cast("double"))] + design_terms(numeric, category_levels(rows, categorical))
-    arr = F.array(*[F.struct(F.lit(t).alias("feature"), e.alias("value")) for t, _, e in terms])
-    return rows.select(key, F.explode(arr).alias("s")).select(key, "s.feature", "s.value")
+    numbers = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in (target, *numeric)])
+    long = rows.select(key, F.explode(numbers).alias("s")).select(key, "s.*")
+    if not categorical:
+        return long
+    texts = F.array(*[F.struct(F.lit(c).alias("characteristic"), F.col(c).alias("own")) for c in categorical])
+    stated = rows.select(key, F.explode(texts).alias("s")).select(key, "s.*")
+    levels = stated.select("characteristic", F.col("own").alias("level")).distinct()
+    first = levels.groupBy("characteristic").agg(F.min("level").alias("first"))
+    coded = levels.join(first, "characteristic").where(F.col("level") > F.col("first")).select("characteristic", "level")
+    flags = stated.join(coded, "characteristic").select(
+        key, F.concat_ws("=", "characteristic", "level").alias("feature"),
+        (F.col("own") == F.col("level")).cast("double").alias("value"))
+    return long.unionByName(flags)
 
 
 def pairwise_correlations(df: DataFrame, columns) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.functions.columns import ratio
+from pulseboard.functions.columns import ratio, ts_lit
 from pulseboard.operators.feed import feed_metrics, messenger_metrics
 
 FEED_METRICS = ("active_users", "views", "likes", "ctr")
@@ -23,8 +23,8 @@ PRODUCT_METRICS = {"feed": FEED_METRICS, "messenger": MESSENGER_METRICS}
 def day_metrics(feed: DataFrame, msgs: DataFrame, days: list[dt.date]) -> DataFrame:
     """Long table (day, product, metric, value) for the given days; idle days give 0 counts."""
     lo, hi = min(days), max(days) + dt.timedelta(days=1)
-    in_range = (F.col("ts") >= F.lit(dt.datetime.combine(lo, dt.time()))) & \
-               (F.col("ts") < F.lit(dt.datetime.combine(hi, dt.time())))
+    in_range = (F.col("ts") >= ts_lit(lo)) & \
+               (F.col("ts") < ts_lit(hi))
     fm = feed_metrics(feed.where(in_range), by_os=False)
     mm = messenger_metrics(msgs.where(in_range))
     spark = feed.sparkSession

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.functions.columns import month_of, norm, norm_or_unknown, ratio
+from pulseboard.functions.columns import month_of, norm, ratio
 from pulseboard.operators.events import (buying_orders, completed_orders, order_values, unique_lines,
                                          with_values)
 

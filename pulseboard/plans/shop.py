@@ -9,7 +9,7 @@ from pulseboard.operators import rfm as RFM
 from pulseboard.operators import shop as S
 from pulseboard.plans.defaults import AS_OF
 from pulseboard.session import job_dir, shared_dir
-from pulseboard.sources.sinks import write_partitions
+from pulseboard.sources.sinks import append_new, write_partitions
 from pulseboard.sources.tables import load
 
 
@@ -29,7 +29,8 @@ def ingest_shop_orders(spark: SparkSession, tables: str, out_dir: str | None = N
     """
     base = out_dir or job_dir(spark, "ingest_shop_orders")
     orders, lines = _orders(spark, tables), _lines(spark, tables)
-    S.orphan_lines(orders, lines).write.mode("append").parquet(f"{base}/quarantine_lines")
+    append_new(S.orphan_lines(orders, lines).dropDuplicates(["order_id", "line_no"]), f"{base}/quarantine_lines",
+               ["order_id", "line_no"])
     clean = S.orders_with_lines(orders, lines)
     write_partitions(clean.repartitionByRange("purchase_month", "order_id"), f"{base}/orders", "purchase_month")
     back = spark.read.parquet(f"{base}/orders")

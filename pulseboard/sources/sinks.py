@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -60,6 +59,27 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, replace: list
         df.unpersist()
 
 
+def merge_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Add the rows of ``df`` to a partitioned table that holds each distinct row once.
+
+    Only partitions that ``df`` has rows for are read and swapped, so a late row joins its
+    day and a repeated delivery changes nothing. The new files are written aside and
+    moved in when complete.
+    """
+    spark, df = df.sparkSession, df.persist()
+    touched = [r[0] for r in df.select(partition_col).distinct().collect()]
+    names = {"__HIVE_DEFAULT_PARTITION__" if v is None else _fmt(v) for v in touched}
+    old = sorted(names & existing_partitions(spark, path, partition_col))
+    merged = df
+    if old:
+        schema = df.schema
+        before = spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{partition_col}={v}" for v in old])
+        merged = df.unionByName(before)
+    key = next(c for c in df.columns if c != partition_col)
+    write_partitions(merged.distinct().repartitionByRange(partition_col, key), path, partition_col)
+    df.unpersist()
+
+
 def existing_partitions(spark, path: str, partition_col: str) -> set[str]:
     """Values of ``partition_col`` that have a folder under ``path`` (a listing, no data read)."""
     jvm = spark.sparkContext._jvm
@@ -76,7 +96,7 @@ def existing_partitions(spark, path: str, partition_col: str) -> set[str]:
     return out
 
 
-def append_new(df: DataFrame, path: str, key: str) -> None:
+def append_new(df: DataFrame, path: str, key: str | list[str]) -> None:
     """Append the rows of ``df`` whose ``key`` is not yet in the table at ``path``."""
     spark = df.sparkSession
     if table_exists(spark, path):
@@ -96,7 +116,3 @@ def as_date(value) -> dt.date:
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value)[:10])
-
-
-def lit_date(value):
-    return F.lit(as_date(value))

@@ -27,7 +27,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.functions.columns import bucket_start, day_of, norm, ratio
+from pulseboard.functions.columns import bucket_start, day_of, norm, ratio, ts_lit
 from pulseboard.operators import anomaly as AN
 from pulseboard.sources.sinks import date_range, existing_partitions, table_exists, write_partitions
 from pulseboard.sources.streams import read_stream
@@ -77,15 +77,15 @@ class BucketMetricsBatch:
 
     Every read names the day folders it needs, so a batch lists and reads only the
     days it touches (plus, when alerting, the days after them), never the whole
-    history. A one-row bounds table keeps the first and last bucket seen.
+    history. With ``running`` the newest bucket is still open and gets no alert yet.
     """
 
     def __init__(self, base: str, kind: LogKind, seconds: int = 900, alerts: bool = False, lookback: int = 24,
-                 k: float = 1.5):
+                 k: float = 1.5, running: bool = False):
+        self.running = running
         self.base, self.kind, self.seconds, self.alerts, self.lookback, self.k = base, kind, seconds, alerts, lookback, k
         self.history = f"{base}/history"
         self.buckets = f"{base}/buckets"
-        self.bounds = f"{base}/bounds"
         self.alert_table = f"{base}/alerts"
 
     def _days(self, spark: SparkSession, table: str, days) -> DataFrame | None:
@@ -107,45 +107,46 @@ class BucketMetricsBatch:
         seen = self._days(spark, self.history, days)
         if seen is not None:
             fresh = fresh.join(seen.select(self.kind.key), self.kind.key, "left_anti")
-        # A micro-batch spans minutes of log, so grouping it by day keeps files few and large.
-        fresh.repartition("day").write.mode("append").partitionBy("day").parquet(self.history)
+        # Ranges of (day, id) keep files large and spread a busy day over several tasks.
+        fresh.repartitionByRange("day", self.kind.key).write.mode("append").partitionBy("day").parquet(self.history)
         rows.unpersist()
         events = self._days(spark, self.history, days)
         metrics = (self.kind.metrics(events, self.seconds).withColumn("day", day_of("bucket_start"))
                    .repartition("day").persist())
-        prev = spark.read.parquet(self.bounds).first() if table_exists(spark, self.bounds) else None
+        before = self._bounds(spark)
         write_partitions(metrics, self.buckets, "day")
-        now = metrics.agg(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi")).first()
         metrics.unpersist()
-        lo = min(x for x in (now["lo"], prev["lo"] if prev else None) if x is not None)
-        hi = max(x for x in (now["hi"], prev["hi"] if prev else None) if x is not None)
-        spark.createDataFrame([(lo, hi)], "lo timestamp, hi timestamp").coalesce(1).write.mode(
-            "overwrite").parquet(self.bounds)
         if self.alerts:
-            rescore_from = min(days)
-            if prev is not None:
-                # Buckets between the previous last bucket and this batch's days turn
-                # from absent into empty buckets, so rescoring starts no later than that.
-                rescore_from = min(rescore_from, prev["hi"].date())
-            self._rescore(spark, rescore_from, lo, hi)
+            first, last = self._bounds(spark)
+            # Buckets between the previous last bucket and this batch's days turn from absent
+            # into empty ones, so rescoring starts no later than that.
+            self._rescore(spark, min([*days, before[1].date()] if before else days), first, last)
+
+    def _bounds(self, spark: SparkSession) -> tuple[dt.datetime, dt.datetime] | None:
+        """First and last bucket of the bucket table in UTC, read from its first and last day."""
+        days = existing_partitions(spark, self.buckets, "day")
+        if not days:
+            return None
+        ends = self._days(spark, self.buckets, {dt.date.fromisoformat(d) for d in (min(days), max(days))})
+        found = ends.agg(F.min(F.unix_seconds("bucket_start")), F.max(F.unix_seconds("bucket_start"))).first()
+        return tuple(dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s) for s in found)
 
     def _rescore(self, spark: SparkSession, start_day: dt.date, first: dt.datetime, last: dt.datetime) -> None:
         lookback = dt.timedelta(seconds=self.seconds * self.lookback)
         from_ts = max(first, dt.datetime.combine(start_day, dt.time()) - lookback)
-        end_ts = last + dt.timedelta(seconds=self.seconds)
+        end_ts = last if self.running else last + dt.timedelta(seconds=self.seconds)
         need = date_range(from_ts.date(), last.date() + dt.timedelta(days=1))
         b = self._days(spark, self.buckets, need)
         spine = AN.time_spine(spark, from_ts, end_ts, self.seconds)
         cols = [c for c in ("feed_users", "views", "likes") if c in self.kind.columns]
-        wide = (spine.join(b.where(F.col("bucket_start") >= F.lit(from_ts)).select("bucket_start", *cols),
+        wide = (spine.join(b.where(F.col("bucket_start") >= ts_lit(from_ts)).select("bucket_start", *cols),
                            "bucket_start", "left")
                 .select("bucket_start", *[F.coalesce(c, F.lit(0)).cast("double").alias(c) for c in cols])
                 .withColumn("ctr", ratio("likes", "views")))
         parts = [F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ALERT_METRICS]
         series = wide.select("bucket_start", F.explode(F.array(*parts)).alias("s")).select("bucket_start", "s.*")
         scored = AN.direction(AN.iqr_band(series, self.lookback, self.k))
-        flagged = (scored.where(F.col("is_anomaly") & (F.col("bucket_start") >= F.lit(
-            dt.datetime.combine(start_day, dt.time()))))
+        flagged = (scored.where(F.col("is_anomaly") & (F.col("bucket_start") >= ts_lit(start_day)))
                    .select("bucket_start", "metric", "value", "lower", "upper", "direction")
                    .withColumn("day", day_of("bucket_start")))
         write_partitions(flagged.repartition("day"), self.alert_table, "day",
@@ -161,7 +162,7 @@ def run_stream(spark: SparkSession, source_path: str, base: str, kind: LogKind,
     keeps running with a one-minute trigger. Returns the StreamingQuery.
     """
     stream = read_stream(spark, source_path, SCHEMAS[kind.table], files_per_batch)
-    sink = BucketMetricsBatch(base, kind, alerts=alerts)
+    sink = BucketMetricsBatch(base, kind, alerts=alerts, running=not available_now)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{base}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
