@@ -87,5 +87,6 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     plain = texts(docs, id_col, text_col).select("doc_id", normalised(F.col("text")).alias("text"))
     named = identities(plain, block_chars, digest)
     groups = named.groupBy("level", "name").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return (named.join(groups, ["level", "name"])
+    # Kept apart, so that Spark can split a group with very many copies in the join.
+    return (named.join(checkpointed(groups), ["level", "name"])
             .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept")))

@@ -88,4 +88,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rooted = (prints.join(nodes.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .withColumn("component", F.coalesce("component", "fingerprint")))
     smallest = rooted.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return rooted.join(smallest, "component").select("doc_id", "fingerprint", "component_id")
+    # Kept apart, so that Spark can split a component with very many documents in the join.
+    return rooted.join(checkpointed(smallest), "component").select("doc_id", "fingerprint", "component_id")

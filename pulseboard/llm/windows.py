@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.llm.common import SavedTable
+from pulseboard.llm.common import SavedTable, checkpointed
 
 # Windows looked at together, which bounds memory for very long texts; places fit in PLACE.
 PIECE = 1 << 18
@@ -172,7 +172,8 @@ def repeated_spans(docs: DataFrame, kind: Windows, find: Index) -> DataFrame:
     Spans are {begin, end} in units, unordered, and may overlap. Documents without any are left out.
     """
     runs = SavedTable(_runs(docs, kind))
-    shared = runs.df.groupBy("key").count().filter("count > 1").select("key")
+    # Kept apart, so that Spark can split an anchor with very many runs in the join.
+    shared = checkpointed(runs.df.groupBy("key").count().filter("count > 1").select("key"))
     wanted = runs.df.join(shared, "key", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("key", "first", "count")).alias("runs"))
     passages = SavedTable(_cut(docs.join(wanted, "doc_id"), kind))
     runs.drop()
