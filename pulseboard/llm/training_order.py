@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,7 +51,7 @@ def _tokenised(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
     def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, before = TaskContext.get().partitionId(), 0
         for part in parts:
-            ids = [np.array([*token_ids(text, vocabulary), PADDING], "<u2") for text in part["text"]]
+            ids = [array("H", token_ids(text, vocabulary) + [PADDING]) for text in part["text"]]
             sequences = np.array([-(-len(i) // length) for i in ids], dtype=np.int64)
             firsts = before + np.cumsum(sequences) - sequences
             before += int(sequences.sum())
