@@ -9,14 +9,16 @@ from pulseboard.llm.common import texts
 from pulseboard.llm.windows import Windows, repeated_spans, without_spans
 
 
-def suffix_buckets(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def suffix_buckets(symbols: np.ndarray, depth: int, room: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes sorted by their first ``depth`` symbols: their order, and each suffix's bucket.
 
     A bucket's identifier is the place of its first suffix in the order. Buckets start as
     groups of equal q-grams. Each is then refined by sorting its suffixes on the bucket
     identifiers found further on in the text, which earlier refinements have already made
     finer, so the compared length doubles every time. Symbols are small integers from 0, and
-    the text is taken to end in smaller ones.
+    the text is taken to end in smaller ones. With ``room``, the symbols that count from each
+    place on, suffixes are refined no further than that, and only buckets of those with room
+    for ``depth`` are complete.
     """
     n = len(symbols)
     place = max(1, n.bit_length())
@@ -39,6 +41,8 @@ def suffix_buckets(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndar
     length = q
     while length < depth and len(open_):
         step = min(length, depth - length)
+        if room is not None:
+            open_ = open_[room[order[open_]] >= length + step]
         suffixes = order[open_]
         old, later = bucket[suffixes], bucket[np.minimum(suffixes + step, n)]
         if 3 * place < 64:
@@ -49,7 +53,8 @@ def suffix_buckets(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndar
             by = np.lexsort((later, old))
         suffixes, old, later = suffixes[by], old[by], later[by]
         order[open_] = suffixes
-        fresh = np.concatenate([[True], (np.diff(old) != 0) | (np.diff(later) != 0)])
+        fresh = np.ones(len(by), bool)
+        fresh[1:] = (np.diff(old) != 0) | (np.diff(later) != 0)
         heads = np.flatnonzero(fresh)
         sizes = np.diff(heads, append=len(by))
         bucket[suffixes] = np.repeat(open_[heads], sizes) + 1
@@ -82,9 +87,9 @@ def repeated_bytes(window: int):
     """An index that finds repeated strings of ``window`` bytes among passages."""
     def find(passages: list[bytes], copies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         text, owner, starts = joined([np.frombuffer(p, np.uint8).astype(np.int64) + 1 for p in passages])
-        _, bucket = suffix_buckets(text, window)
-        ends = starts + np.array([len(p) for p in passages])
-        whole = np.arange(len(text)) + window <= ends[owner]
+        room = (starts + np.array([len(p) for p in passages]))[owner] - np.arange(len(text))
+        _, bucket = suffix_buckets(text, window, room)
+        whole = room >= window
         occurrences = np.bincount(bucket[whole], weights=copies[owner[whole]], minlength=len(text))
         return covered(np.flatnonzero(whole & (occurrences[bucket] > 1)), window, owner, starts)
 
