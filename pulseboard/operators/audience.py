@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.functions.columns import day_of, norm_or_unknown, period_of, ratio, week_of
+from pulseboard.functions.columns import day_of, norm, norm_or_unknown, period_of, ratio, week_of
 from pulseboard.operators.events import feed_activity, user_days
 
 
@@ -101,27 +101,47 @@ def weekly_user_status(feed: DataFrame, msgs: DataFrame) -> DataFrame:
                               for c in ("new", "retained", "returning", "gone")]))
 
 
-def install_cohort_retention(users: DataFrame, feed: DataFrame, msgs: DataFrame) -> DataFrame:
-    """Weekly retention by install week: one row per cohort and age up to the last active week."""
-    cohorts = users.select("user_id", week_of("registered_at").alias("cohort_week"))
-    uw = user_days(feed, msgs, period=week_of).withColumnRenamed("period", "week")
-    last = uw.agg(F.max("week").alias("last_week"))
-    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = (uw.join(cohorts, "user_id")
+def weekly_retention(cohorts: DataFrame, weeks: DataFrame, by: tuple[str, ...] = (),
+                     logged_only: bool = False) -> DataFrame:
+    """Users of each weekly cohort who are active again, per week of age and group of ``by``.
+
+    ``cohorts`` has user_id, cohort_week and the columns of ``by``; ``weeks`` has one row
+    (user_id, week) per active user and week. Every cohort has a row for each week up to
+    the last active one; ``logged_only`` leaves out weeks before the first active one, of
+    which nothing is known.
+    """
+    keys = ["cohort_week", *by]
+    log = weeks.agg(F.min("week").alias("first_week"), F.max("week").alias("last_week"))
+    sizes = cohorts.groupBy(*keys).agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (weeks.join(cohorts, "user_id")
               .where(F.col("week") >= F.col("cohort_week"))
-              .select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("age"))
-              .groupBy("cohort_week", "age").agg(F.count(F.lit(1)).alias("active_users")))
-    spine = (sizes.crossJoin(F.broadcast(last))
-             .where(F.col("cohort_week") <= F.col("last_week"))
-             .select("cohort_week", "cohort_size",
-                     F.explode(F.sequence(F.lit(0), (F.datediff("last_week", "cohort_week") / 7).cast("int")))
-                     .alias("age")))
-    return (spine.join(active, ["cohort_week", "age"], "left")
-            .select("cohort_week", "age", "cohort_size",
+              .select(*keys, (F.datediff("week", "cohort_week") / 7).cast("int").alias("age"))
+              .groupBy(*keys, "age").agg(F.count(F.lit(1)).alias("active_users")))
+    ages = F.sequence(F.lit(0), (F.datediff("last_week", "cohort_week") / 7).cast("int"))
+    spine = (sizes.crossJoin(F.broadcast(log)).where(F.col("cohort_week") <= F.col("last_week"))
+             .select(*keys, "cohort_size", "first_week", F.explode(ages).alias("age")))
+    if logged_only:
+        spine = spine.where(F.date_add("cohort_week", F.col("age") * 7) >= F.col("first_week"))
+    return (spine.join(active, [*keys, "age"], "left")
+            .select(*keys, "age", "cohort_size",
                     F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"))
             .withColumn("retention", ratio("active_users", "cohort_size")))
 
 
+def install_cohort_retention(users: DataFrame, feed: DataFrame, msgs: DataFrame) -> DataFrame:
+    """Weekly retention by install week, from feed and messenger activity."""
+    cohorts = users.select("user_id", week_of("registered_at").alias("cohort_week"))
+    weeks = user_days(feed, msgs, period=week_of).withColumnRenamed("period", "week")
+    return weekly_retention(cohorts, weeks)
+
+
+def feed_retention_by_os(users: DataFrame, feed: DataFrame) -> DataFrame:
+    """Weekly retention in the feed by install week and the OS in the user's profile."""
+    cohorts = users.select("user_id", week_of("registered_at").alias("cohort_week"), norm("os").alias("os"))
+    weeks = feed_activity(feed).select("user_id", week_of("ts").alias("week")).distinct()
+    return weekly_retention(cohorts, weeks, by=("os",), logged_only=True)
+
+
 def audience_overlap(feed: DataFrame, msgs: DataFrame) -> DataFrame:
     """Per day: users of the feed only, of the messenger only (as senders), and of both."""
     f = feed_activity(feed).select(day_of("ts").alias("day"), "user_id", F.lit(1).alias("bit"))

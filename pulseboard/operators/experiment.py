@@ -9,13 +9,13 @@ per-replicate partial sums cross the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import PREMIUM_PRODUCTS, ratio
 from pulseboard.functions.hashing import poisson1_weight, salted_hash, salted_uniform, weighted_arm
 from pulseboard.functions.stats import chi2_upper_p, normal_two_sided_p, two_proportion_z, welch
-from pulseboard.operators.events import feed_events
+from pulseboard.operators.events import buying_orders, feed_events, messages, with_values
 
 
 def assign_variant(users: DataFrame, salt: str = "exp1", weights: tuple[int, ...] = (1, 1)) -> DataFrame:
@@ -70,11 +70,26 @@ def aa_replicates(units: DataFrame, metric: str, arm_col: str, arm_a, arm_b, rep
 
     Replicate r holds the units with h(salt + r, user_id) mod ``modulus`` = 0.
     """
-    spark = units.sparkSession
     u = units.where(F.col(arm_col).isin(arm_a, arm_b)).select("user_id", F.col(arm_col).alias("arm"), metric)
     rep = u.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
     rep = rep.where(F.pmod(salted_hash(F.concat(F.lit(salt), F.col("replicate").cast("string")), "user_id"),
                            F.lit(modulus)) == 0)
+    return _replicate_tests(rep, metric, arm_a, arm_b, replicates)
+
+
+def aa_resplits(units: DataFrame, metric: str, replicates: int = 200, salt: str = "aa") -> DataFrame:
+    """Welch t-test of ``metric`` between two arms into which each replicate splits all units afresh.
+
+    In replicate r a unit's arm is h(salt + r, user_id) mod 2.
+    """
+    rep = units.select("user_id", metric, F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
+    draw = salted_hash(F.concat(F.lit(salt), F.col("replicate").cast("string")), "user_id")
+    return _replicate_tests(rep.withColumn("arm", F.pmod(draw, F.lit(2))), metric, 0, 1, replicates)
+
+
+def _replicate_tests(rep: DataFrame, metric: str, arm_a, arm_b, replicates: int) -> DataFrame:
+    """One Welch test per replicate from rows (replicate, arm, metric); replicates without units have a row too."""
+    spark = rep.sparkSession
     m = moments(rep, ["replicate", "arm"], metric)
 
     def pick(c, arm):
@@ -93,14 +108,21 @@ def aa_replicates(units: DataFrame, metric: str, arm_col: str, arm_a, arm_b, rep
 
 
 def aa_verdict(replicates: DataFrame, alpha: float = 0.05) -> DataFrame:
-    """False-positive rate of the replicate tests and whether it is within 3 binomial SEs of alpha."""
-    out = replicates.agg(F.count(F.lit(1)).cast("int").alias("replicates"),
-                         F.count(F.col("p_value")).cast("int").alias("tested"),
-                         F.count_if(F.col("p_value") < alpha).alias("rejected"))
+    """False-positive rate of the replicate tests and whether it is within 3 binomial SEs of alpha.
+
+    ``ks_distance`` is the largest distance between the distribution of the p-values and the
+    uniform one they follow when the arms do not differ. Undefined values are NULL.
+    """
+    p, n = F.col("p_value"), F.count("p_value").over(Window.partitionBy())
+    place = F.row_number().over(Window.orderBy(p.asc_nulls_last()))
+    gap = F.greatest(ratio(place, n) - p, p - ratio(place - 1, n))
+    out = replicates.select("p_value", gap.alias("gap")).agg(
+        F.count(F.lit(1)).cast("int").alias("replicates"), F.count("p_value").cast("int").alias("tested"),
+        F.count_if(p < alpha).alias("rejected"), F.max("gap").alias("ks_distance"))
     rate = ratio("rejected", "tested")
-    band = F.lit(3.0) * F.sqrt(F.lit(alpha * (1 - alpha)) / F.col("tested"))
-    return out.select("replicates", "tested", rate.alias("false_positive_rate"),
-                      F.when(F.col("tested") > 0, F.abs(rate - alpha) <= band).alias("passes"))
+    band = F.lit(3.0) * F.sqrt(ratio(F.lit(alpha * (1 - alpha)), F.col("tested")))
+    return out.select("replicates", "tested", rate.alias("false_positive_rate"), "ks_distance",
+                      (F.abs(rate - alpha) <= band).alias("passes"))
 
 
 def member_units(members: DataFrame, payments: DataFrame) -> DataFrame:
@@ -220,29 +242,123 @@ def mann_whitney_pairs(units: DataFrame, arm_col: str, value: str, pairs: list[t
                       normal_two_sided_p(z).alias("p_value"))
 
 
+def bootstrap_ratio_diffs(units: DataFrame, arm_col: str, arm_a, arm_b, metrics: dict[str, tuple[Column, Column]],
+                          replicates: int = 200, salt: str = "boot", level: float = 0.95) -> DataFrame:
+    """Percentile intervals of the difference a - b in sum(numerator) / sum(denominator).
+
+    ``metrics`` maps a name to its numerator and denominator per unit. Replicate r weighs a
+    unit by a Poisson(1) draw from h(salt + r, user_id), the same for every metric. One row
+    per metric, whatever units there are.
+    """
+    names = list(metrics)
+    sides = [c.cast("double").alias(f"{side}{i}") for i, pair in enumerate(metrics.values()) for side, c in zip("nd", pair)]
+    u = units.where(F.col(arm_col).isin(arm_a, arm_b)).select("user_id", F.col(arm_col).alias("arm"), *sides)
+    sums = [c for i in range(len(names)) for c in (f"n{i}", f"d{i}")]
+    # Replicate -1 weighs every unit once: the observed value.
+    rep = u.select("*", F.explode(F.sequence(F.lit(-1), F.lit(replicates - 1))).alias("r"))
+    draw = salted_uniform(F.concat(F.lit(salt), F.col("r").cast("string")), "user_id")
+    rep = rep.select("r", "arm", *sums, F.when(F.col("r") >= 0, draw).alias("draw"))
+    rep = rep.select("r", "arm", *sums, F.when(F.col("r") < 0, F.lit(1)).otherwise(poisson1_weight(F.col("draw"))).alias("k"))
+    per_arm = rep.groupBy("r", "arm").agg(*[F.sum(F.col("k") * F.col(c)).alias(c) for c in sums])
+    values = F.array(*[F.struct(F.lit(name).alias("metric"), ratio(f"n{i}", f"d{i}").alias("v"))
+                       for i, name in enumerate(names)])
+    long = per_arm.select("r", "arm", F.explode(values).alias("m")).select("r", "arm", "m.*")
+    diffs = long.groupBy("metric", "r").agg(F.max(F.when(F.col("arm") == arm_a, F.col("v"))).alias("a"),
+                                            F.max(F.when(F.col("arm") == arm_b, F.col("v"))).alias("b"))
+    observed, d = F.col("r") < 0, F.col("a") - F.col("b")
+    tail = (1 - level) / 2
+    drawn = F.when(~observed, d)
+    out = diffs.groupBy("metric").agg(
+        F.max(F.when(observed, F.col("a"))).alias("value_a"), F.max(F.when(observed, F.col("b"))).alias("value_b"),
+        F.max(F.when(observed, d)).alias("diff"), F.percentile(drawn, F.array(F.lit(tail), F.lit(1 - tail))).alias("q"),
+        F.count(drawn).cast("int").alias("replicates"))
+    every = units.sparkSession.range(1).select(F.explode(F.array(*[F.lit(n) for n in names])).alias("metric"))
+    return every.join(out, "metric", "left").fillna(0, subset=["replicates"]).select(
+        "metric", "value_a", "value_b", "diff", F.col("q")[0].alias("lower"), F.col("q")[1].alias("upper"), "replicates")
+
+
 def bootstrap_mean_diff(units: DataFrame, arm_col: str, value: str, arm_a, arm_b, replicates: int = 200,
                         salt: str = "boot", level: float = 0.95) -> DataFrame:
-    """Percentile interval of mean(a) - mean(b) with Poisson(1) weights from h(salt + b, user_id)."""
-    spark = units.sparkSession
-    u = units.where(F.col(arm_col).isin(arm_a, arm_b)).select("user_id", F.col(arm_col).alias("arm"),
-                                                              F.col(value).cast("double").alias("v"))
-    point = u.groupBy("arm").agg(F.avg("v").alias("mean"))
-    diff = point.agg((F.max(F.when(F.col("arm") == arm_a, F.col("mean")))
-                      - F.max(F.when(F.col("arm") == arm_b, F.col("mean")))).alias("diff"))
-    rep = u.select("arm", "v", "user_id", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b"))
-    u_col = salted_uniform(F.concat(F.lit(salt), F.col("b").cast("string")), "user_id")
-    rep = rep.select("b", "arm", "v", u_col.alias("u")).select("b", "arm", "v", poisson1_weight(F.col("u")).alias("k"))
-    per = rep.groupBy("b", "arm").agg(F.sum(F.col("k") * F.col("v")).alias("s"), F.sum("k").alias("w"))
-    wmean = F.try_divide(F.col("s"), F.col("w").cast("double"))
-    per = per.select("b", "arm", wmean.alias("m"))
-    reps = per.groupBy("b").agg((F.max(F.when(F.col("arm") == arm_a, F.col("m")))
-                                 - F.max(F.when(F.col("arm") == arm_b, F.col("m")))).alias("d"))
-    tail = (1 - level) / 2
-    ci = reps.where(F.col("d").isNotNull()).agg(
-        F.percentile("d", F.array(F.lit(tail), F.lit(1 - tail))).alias("q"), F.count(F.lit(1)).alias("n"))
-    return diff.crossJoin(ci).select(
-        "diff", F.col("q")[0].alias("lower"), F.col("q")[1].alias("upper"), F.col("n").cast("int").alias("replicates"),
-        ((F.col("q")[0] > 0) | (F.col("q")[1] < 0)).alias("excludes_zero"))
+    """Percentile interval of mean(a) - mean(b)."""
+    mean = (F.col(value), F.col(value).isNotNull().cast("int"))
+    out = bootstrap_ratio_diffs(units, arm_col, arm_a, arm_b, {value: mean}, replicates, salt, level)
+    return out.select("diff", "lower", "upper", "replicates",
+                      ((F.col("lower") > 0) | (F.col("upper") < 0)).alias("excludes_zero"))
+
+
+def app_units(users: DataFrame, feed: DataFrame, msgs: DataFrame, orders: DataFrame, lines: DataFrame,
+              start=None, end=None) -> DataFrame:
+    """One row per user: exp_group and their views, likes, messages, buying orders and order value in [start, end)."""
+    def within(df: DataFrame, ts: str) -> DataFrame:
+        df = df if start is None else df.where(F.col(ts) >= F.lit(start).cast("timestamp"))
+        return df if end is None else df.where(F.col(ts) < F.lit(end).cast("timestamp"))
+
+    seen = feed_events(within(feed, "ts")).groupBy("user_id").agg(
+        F.count_if(F.col("action") == "view").alias("views"), F.count_if(F.col("action") == "like").alias("likes"))
+    sent = messages(within(msgs, "ts"), cols=()).groupBy("user_id").agg(F.count(F.lit(1)).alias("messages"))
+    bought = with_values(buying_orders(within(orders, "purchased_at")).select("order_id", "user_id"), lines)
+    bought = bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("value").alias("order_value"))
+    out = users.select("user_id", "exp_group")
+    for part in (seen, sent, bought):
+        out = out.join(part, "user_id", "left")
+    return out.fillna(0, subset=["views", "likes", "messages", "orders", "order_value"])
+
+
+def before_after_units(enrolled: DataFrame, sessions: DataFrame, days: int = 28) -> DataFrame:
+    """Per enrolled user: sessions, seconds and likes in the ``days`` before (x_) and after (y_) enrolment.
+
+    Users enrolled in more than one variant are left out; a repeated session counts once.
+    """
+    users = (enrolled.groupBy("user_id").agg(F.min("variant").alias("variant"), F.max("variant").alias("other"),
+                                             F.min("assigned_at").alias("assigned_at"))
+             .where(F.col("variant") == F.col("other")).drop("other"))
+    span = F.make_interval(days=F.lit(days))
+    since = F.col("assigned_at")
+    logged = sessions.select("session_id", "user_id", "started_at", "seconds", "likes").distinct().join(users, "user_id")
+    near = logged.where((F.col("started_at") >= since - span) & (F.col("started_at") < since + span))
+    measures = {"sessions": F.lit(1), "seconds": F.col("seconds"), "likes": F.col("likes")}
+    sums = [F.sum(F.when(when, v)).alias(f"{side}_{m}") for m, v in measures.items()
+            for side, when in (("x", F.col("started_at") < since), ("y", F.col("started_at") >= since))]
+    per_user = near.groupBy("user_id").agg(*sums)
+    return users.select("user_id", "variant").join(per_user, "user_id", "left").fillna(0)
+
+
+def cuped_effects(units: DataFrame, metrics: tuple[str, ...], control: str = "control",
+                  treatment: str = "treatment") -> DataFrame:
+    """Effect of ``treatment`` on each metric, with and without the pre-period value as covariate.
+
+    The covariate explains part of the differences between users: y - theta * (x - mean x)
+    has the same expected effect as y and a smaller variance. All of it follows from the
+    means, variances and covariances per variant, so the units are read once.
+    """
+    def moments_of(m: str) -> Column:
+        x, y = F.col(f"x_{m}").cast("double"), F.col(f"y_{m}").cast("double")
+        parts = [F.lit(m).alias("metric"), F.avg(x).alias("mx"), F.var_samp(x).alias("vx"), F.covar_samp(x, y).alias("cxy")]
+        for side, arm in (("0", control), ("1", treatment)):
+            xa, ya = (F.when(F.col("variant") == arm, v) for v in (x, y))
+            parts += [F.count(ya).alias(f"n{side}"), F.avg(xa).alias(f"mx{side}"), F.avg(ya).alias(f"my{side}"),
+                      F.var_samp(xa).alias(f"vx{side}"), F.var_samp(ya).alias(f"vy{side}"),
+                      F.covar_samp(xa, ya).alias(f"c{side}")]
+        return F.struct(*parts)
+
+    both = units.where(F.col("variant").isin(control, treatment))
+    m = both.agg(F.array(*[moments_of(name) for name in metrics]).alias("m")).select(F.explode("m").alias("m")).select("m.*")
+    m = m.withColumn("theta", F.coalesce(F.try_divide("cxy", "vx"), F.lit(0.0)))
+    theta = F.col("theta")
+    for side in "01":
+        left = F.col(f"vy{side}") + theta * theta * F.col(f"vx{side}") - 2 * theta * F.col(f"c{side}")
+        m = (m.withColumn(f"mean{side}", F.col(f"my{side}") - theta * (F.col(f"mx{side}") - F.col("mx")))
+             .withColumn(f"var{side}", F.when(F.col(f"vy{side}").isNotNull(), F.greatest(left, F.lit(0.0)))))
+
+    def se(v: str) -> Column:
+        return F.sqrt(F.try_divide(F.col(f"{v}0"), F.col("n0")) + F.try_divide(F.col(f"{v}1"), F.col("n1")))
+
+    test = welch("n1", "mean1", "var1", "n0", "mean0", "var0")
+    return (m.withColumn("se_raw", se("vy")).withColumn("se", se("var")).select(
+        "metric", F.col("n0").alias("n_control"), F.col("n1").alias("n_treatment"), "theta",
+        (F.col("my1") - F.col("my0")).alias("diff_raw"), "se_raw", (F.col("mean1") - F.col("mean0")).alias("diff"), "se",
+        test["p_value"].alias("p_value"),
+        (1 - F.try_divide(F.col("se") * F.col("se"), F.col("se_raw") * F.col("se_raw"))).alias("variance_reduction")))
 
 
 def holm(df: DataFrame, p_col: str = "p_value", order_cols: list[str] | None = None) -> DataFrame:

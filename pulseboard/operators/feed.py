@@ -150,3 +150,60 @@ def installs_by_month(users: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("installs"), F.grouping("channel").alias("g"))
     return out.select("month", F.when(F.col("g") == 1, F.lit("all")).otherwise(F.col("channel")).alias("channel"),
                       "installs")
+
+
+def messenger_reach(msgs: DataFrame, users: DataFrame) -> DataFrame:
+    """Per day: how many distinct receivers a sender reaches, and messages to unknown accounts.
+
+    The log is reduced to (day, sender, receiver) counts first; a receiver written to by
+    everyone is then one row per day in the lookup of known users.
+    """
+    pairs = (messages(msgs).groupBy(day_of("ts").alias("day"), "user_id", "receiver_id")
+             .agg(F.count(F.lit(1)).alias("messages")))
+    senders = pairs.groupBy("day", "user_id").agg(F.count("receiver_id").alias("reach"),
+                                                  F.sum("messages").alias("messages"))
+    per_day = senders.groupBy("day").agg(
+        F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("senders"),
+        F.avg("reach").alias("reach_per_sender"), F.max("reach").alias("max_reach"))
+    received = pairs.where(F.col("receiver_id").isNotNull()).groupBy("day", "receiver_id").agg(
+        F.sum("messages").alias("messages"))
+    unknown = (received.join(users.select(F.col("user_id").alias("receiver_id")), "receiver_id", "left_anti")
+               .groupBy("day").agg(F.sum("messages").alias("unknown_messages")))
+    return (per_day.join(unknown, "day", "left").fillna(0, subset=["unknown_messages"])
+            .withColumn("unknown_share", ratio("unknown_messages", "messages")))
+
+
+DRIVER_DIMENSIONS = ("os", "gender", "country", "channel")
+
+
+def view_change_drivers(feed: DataFrame, users: DataFrame, dimensions: tuple[str, ...] = DRIVER_DIMENSIONS,
+                        days: int = 7) -> DataFrame:
+    """Each day's change in views against ``days`` earlier, split by the users' attributes.
+
+    Within a day the changes of every dimension add up to the same total; rank 1 changed
+    most. Each day's counts are emitted twice, for the day itself and for the day that
+    compares with it, so no self-join is needed.
+    """
+    per_user = (feed_events(feed, ("view",)).groupBy(day_of("ts").alias("day"), "user_id")
+                .agg(F.count(F.lit(1)).alias("views")))
+    profiles = users.select("user_id", *[norm(d).alias(d) for d in dimensions])
+    groups = (per_user.join(profiles, "user_id", "left")
+              .groupBy("day", *[F.coalesce(d, F.lit("unknown")).alias(d) for d in dimensions])
+              .agg(F.sum("views").alias("views")))
+    values = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("dimension_value")) for d in dimensions])
+    per_value = (groups.select("day", "views", F.explode(values).alias("v"))
+                 .groupBy("day", "v.dimension", "v.dimension_value").agg(F.sum("views").alias("views")))
+    log = Window.partitionBy()
+    both = F.array(
+        F.struct(F.col("day"), F.col("views"), F.lit(0).cast("bigint").alias("before")),
+        F.struct(F.date_add("day", days).alias("day"), F.lit(0).cast("bigint").alias("views"), F.col("views").alias("before")))
+    change = (per_value.select("dimension", "dimension_value", F.explode(both).alias("d"),
+                               F.date_add(F.min("day").over(log), days).alias("from_day"),
+                               F.max("day").over(log).alias("last_day"))
+              .where(F.col("d.day").between(F.col("from_day"), F.col("last_day")))
+              .groupBy("d.day", "dimension", "dimension_value")
+              .agg(F.sum("d.views").alias("views"), F.sum("d.before").alias("views_before"))
+              .withColumn("change", F.col("views") - F.col("views_before")))
+    group = Window.partitionBy("day", "dimension")
+    return (change.withColumn("share_of_change", ratio(F.col("change"), F.sum("change").over(group)))
+            .withColumn("rank", F.row_number().over(group.orderBy(F.abs("change").desc(), "dimension_value"))))

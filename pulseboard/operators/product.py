@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import month_of, norm, norm_or_unknown, ratio
-from pulseboard.operators.events import buying_orders, feed_activity, order_values
+from pulseboard.operators.events import buying_orders, feed_activity, order_values, with_values
+from pulseboard.operators.quantiles import grouped_exact_quantiles
 
 
 def install_cohort_conversion(users: DataFrame, orders: DataFrame, as_of, days: int = 30) -> DataFrame:
@@ -34,48 +35,58 @@ def install_cohort_conversion(users: DataFrame, orders: DataFrame, as_of, days:
                       open_.alias("open"))
 
 
-STEP_NAMES = ("install", "view", "like", "purchase")
+def funnel(users: DataFrame, steps: list[tuple[str, DataFrame]], start, end, hours: int, by: str | None = None,
+           spread: int = 8) -> DataFrame:
+    """How many users installing in [start, end) reach each of ``steps``, per value of ``by``.
 
+    ``steps`` names each step in order with its events (user_id, ts). A step is the user's
+    earliest such event strictly after the previous step and at most ``hours`` after
+    install, so users never rise from step to step. ``largest_drop`` marks the step that
+    loses most users. Events may repeat.
 
-def activation_funnel(users: DataFrame, feed: DataFrame, orders: DataFrame, start, end,
-                      window_hours: int = 72) -> DataFrame:
-    """Install -> first view -> first like -> first purchase, each strictly after the previous
-    step and at most ``window_hours`` after install. Users never rise from step to step.
-
-    Events are joined to the installers on user_id with the window bound in the join
-    condition, so each user's candidate events are limited to the window; each step is
-    a per-user minimum.
+    The events of one user are spread over ``spread`` tasks and combined by their earliest
+    time, so an account with a large part of the log does not hold up one task.
     """
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    u = users.where((F.col("registered_at") >= lo) & (F.col("registered_at") < hi)).select(
-        "user_id", "registered_at", (F.col("registered_at") + F.make_interval(hours=F.lit(window_hours))).alias("deadline"))
-    latest = hi + F.make_interval(hours=F.lit(window_hours))
-    # Each step is an earliest time, so retries need no deduplication.
-    ev = feed.where((F.col("ts") >= lo) & (F.col("ts") <= latest)).select(
-        F.col("user_id").alias("e_user"), "ts", norm("action").alias("action")).where(F.col("action").isin("view", "like"))
-    cond = (u["user_id"] == ev["e_user"]) & (ev["ts"] > u["registered_at"]) & (ev["ts"] <= u["deadline"])
-    cand = u.join(ev, cond).select("user_id", "registered_at", "deadline", "ts", "action")
-    first_view = cand.where(F.col("action") == "view").groupBy("user_id").agg(F.min("ts").alias("view_ts"))
-    likes = (cand.where(F.col("action") == "like").join(first_view, "user_id")
-             .where(F.col("ts") > F.col("view_ts"))
-             .groupBy("user_id").agg(F.min("ts").alias("like_ts")))
-    o = buying_orders(orders).where(F.col("purchased_at") > lo).select(
-        F.col("user_id").alias("o_user"), "purchased_at")
-    ul = u.join(likes, "user_id")
-    pcond = (ul["user_id"] == o["o_user"]) & (o["purchased_at"] > ul["like_ts"]) & (o["purchased_at"] <= ul["deadline"])
-    buys = ul.join(o, pcond).groupBy("user_id").agg(F.min("purchased_at").alias("buy_ts"))
-    counts = (u.select("user_id").join(first_view, "user_id", "left").join(likes, "user_id", "left")
-              .join(buys, "user_id", "left")
-              .agg(F.count(F.lit(1)).alias("s1"), F.count("view_ts").alias("s2"),
-                   F.count("like_ts").alias("s3"), F.count("buy_ts").alias("s4")))
-    steps = F.array(*[F.struct(F.lit(i + 1).alias("step"), F.lit(n).alias("name"), F.col(f"s{i + 1}").alias("users"))
-                      for i, n in enumerate(STEP_NAMES)])
-    long = counts.select(F.col("s1").alias("base"), F.explode(steps).alias("s")).select("base", "s.*")
-    prev = F.lag("users").over(Window.orderBy("step"))
-    return long.select("step", "name", "users",
-                       F.when(F.col("step") == 1, F.lit(1.0)).otherwise(ratio(F.col("users"), prev))
-                       .alias("step_conversion"),
-                       ratio("users", "base").alias("overall_conversion"))
+    window = F.make_interval(hours=F.lit(hours))
+    segment = norm_or_unknown(by) if by else F.lit("all")
+    reached = users.where((F.col("registered_at") >= lo) & (F.col("registered_at") < hi)).select(
+        "user_id", segment.alias("segment"), F.col("registered_at").alias("t0"),
+        (F.col("registered_at") + window).alias("deadline"))
+    for i, (_, events) in enumerate(steps):
+        later = events.where((F.col("ts") > lo) & (F.col("ts") <= hi + window)).select(
+            F.col("user_id").alias("e_user"), "ts", F.pmod(F.xxhash64("ts"), F.lit(spread)).alias("e_part"))
+        known = reached.columns
+        parts = reached.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+        cond = ((F.col("user_id") == F.col("e_user")) & (F.col("part") == F.col("e_part"))
+                & (F.col("ts") > F.col(f"t{i}")) & (F.col("ts") <= F.col("deadline")))
+        reached = parts.join(later, cond, "left").groupBy(*known).agg(F.min("ts").alias(f"t{i + 1}"))
+    names = ["install", *[name for name, _ in steps]]
+    counts = reached.groupBy(*(["segment"] if by else [])).agg(
+        *[F.count(f"t{i}").alias(f"n{i}") for i in range(len(names))])
+    rows = [F.struct(F.lit(i + 1).alias("step"), F.lit(name).alias("name"), F.col(f"n{i}").alias("users"),
+                     F.col(f"n{max(i - 1, 0)}").alias("previous"), F.col("n0").alias("installs"))
+            for i, name in enumerate(names)]
+    long = counts.select(F.col("segment") if by else segment.alias("segment"), F.explode(F.array(*rows)).alias("s")).select(
+        "segment", "s.*")
+    lost = F.col("previous") - F.col("users")
+    order = F.row_number().over(Window.partitionBy("segment").orderBy(lost.desc(), "step"))
+    first = F.col("step") == 1
+    return long.select("segment", "step", "name", "users",
+                       F.when(first, F.lit(1.0)).otherwise(ratio("users", "previous")).alias("step_conversion"),
+                       ratio("users", "installs").alias("overall_conversion"),
+                       ((order == 1) & (lost > 0)).alias("largest_drop"))
+
+
+def step_events(name: str, feed: DataFrame, msgs: DataFrame, orders: DataFrame) -> DataFrame:
+    """(user_id, ts) of a funnel step: view, like, message or order. Retries stay in, as only earliest times count."""
+    if name == "message":
+        return msgs.select("user_id", "ts")
+    if name == "order":
+        return buying_orders(orders).select("user_id", F.col("purchased_at").alias("ts"))
+    if name in ("view", "like"):
+        return feed.where(norm("action") == name).select("user_id", "ts")
+    raise ValueError(f"unknown funnel step {name!r}")
 
 
 def channel_effectiveness(users: DataFrame, orders: DataFrame, lines: DataFrame, costs: DataFrame,
@@ -124,3 +135,49 @@ def product_monthly_report(feed: DataFrame, msgs: DataFrame, users: DataFrame, o
     spine = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     return (spine.join(merged, "month", "left")
             .select("month", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in keys]))
+
+
+def channel_ltv(users: DataFrame, orders: DataFrame, lines: DataFrame, costs: DataFrame) -> DataFrame:
+    """Revenue per user up to each month of age, by install month and channel, next to cost per user.
+
+    ``complete`` is false for cohorts older than the order log, whose first purchases are missing.
+    """
+    keys = ["cohort", "channel"]
+    u = users.select("user_id", month_of("registered_at").alias("cohort"), norm_or_unknown("channel").alias("channel"))
+    bought = buying_orders(orders).select("order_id", "user_id", month_of("purchased_at").alias("month"))
+    log = bought.agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"))
+    earned = (with_values(bought, lines).groupBy("user_id", "month").agg(F.sum("value").alias("value"))
+              .join(u, "user_id").where(F.col("month") >= F.col("cohort"))
+              .groupBy(*keys, F.months_between("month", "cohort").cast("int").alias("age")).agg(F.sum("value").alias("value")))
+    spend = costs.groupBy(month_of("month").alias("cohort"), norm("channel").alias("channel")).agg(F.sum("cost").alias("cost"))
+    ages = F.sequence(F.lit(0), F.months_between("last_month", "cohort").cast("int"))
+    spine = (u.groupBy(*keys).agg(F.count(F.lit(1)).alias("users")).join(spend, keys, "left")
+             .crossJoin(F.broadcast(log)).where(F.col("cohort") <= F.col("last_month"))
+             .select(*keys, "users", "cost", (F.col("cohort") >= F.col("first_month")).alias("complete"),
+                     F.explode(ages).alias("age")))
+    so_far = F.sum(F.coalesce("value", F.lit(0))).over(
+        Window.partitionBy(*keys).orderBy("age").rowsBetween(Window.unboundedPreceding, 0))
+    return (spine.join(earned, [*keys, "age"], "left").withColumn("revenue", so_far.cast("decimal(18,2)"))
+            .select(*keys, "age", "users", "revenue", ratio("revenue", "users").alias("revenue_per_user"),
+                    ratio("cost", "users").alias("cost_per_user"), "complete"))
+
+
+def first_purchases(users: DataFrame, orders: DataFrame, lines: DataFrame, start, end) -> DataFrame:
+    """Per channel of users installing in [start, end): buyers, median days to and median value of the first purchase."""
+    lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    u = users.where((F.col("registered_at") >= lo) & (F.col("registered_at") < hi)).select(
+        "user_id", "registered_at", norm_or_unknown("channel").alias("channel"))
+    bought = buying_orders(orders).where(F.col("purchased_at") >= lo).select("user_id", "purchased_at", "order_id")
+    first = (u.join(bought, "user_id").where(F.col("purchased_at") >= F.col("registered_at"))
+             .groupBy("channel", "user_id", "registered_at")
+             .agg(F.min(F.struct("purchased_at", "order_id")).alias("o")).select("channel", "registered_at", "o.*"))
+    days = (F.unix_micros("purchased_at") - F.unix_micros("registered_at")) / F.lit(86_400_000_000.0)
+    measures = F.array(F.struct(F.lit("days").alias("measure"), days.alias("x")),
+                       F.struct(F.lit("value").alias("measure"), F.col("value").cast("double").alias("x")))
+    long = with_values(first, lines).select("channel", F.explode(measures).alias("m")).select("channel", "m.*")
+    medians = grouped_exact_quantiles(long, ["channel", "measure"], "x", [0.5]).groupBy("channel").agg(
+        *[F.max(F.when(F.col("measure") == m, F.col("q")[0])).alias(f"median_{m}") for m in ("days", "value")])
+    buyers = first.groupBy("channel").agg(F.count(F.lit(1)).alias("buyers"))
+    return (u.groupBy("channel").agg(F.count(F.lit(1)).alias("users")).join(buyers, "channel", "left")
+            .join(medians, "channel", "left").fillna(0, subset=["buyers"])
+            .select("channel", "users", "buyers", "median_days", "median_value"))

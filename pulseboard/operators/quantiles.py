@@ -1,147 +1,54 @@
 """Exact quantiles (linear interpolation) without gathering a column into one task.
 
-Spark's exact ``percentile`` aggregate merges a map of every distinct value in one
-task, which does not scale to a column with billions of distinct values. Here the
-approximate quantile sketch (rank error at most n / accuracy) brackets each target
-rank between two values; one aggregate counts the rows below each bracket, and only
-the rows inside the brackets, about 10 n / accuracy per quantile, are ranked to pick
-the exact order statistics. Ties collapse to (value, count) before ranking, so a
-value shared by a third of the rows is a single row there. Three passes serve every
-column and quantile at once; the driver receives a few numbers per quantile.
+Spark's exact ``percentile`` aggregate merges a map of every distinct value in one task,
+which does not scale to a column with billions of distinct values. Here equal values
+collapse to (value, count), an approximate sketch cuts each group into value ranges, and
+exact counts per range tell which ranges hold the wanted ranks; only those are ordered.
+The sketch decides how evenly the ranges are filled, never the result, so groups of any
+size take the same way.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_quantile_table(df: DataFrame, cols: dict[str, Column], probs: list[float],
-                         accuracy: int = 10_000) -> dict[str, list[float | None]]:
-    """Quantiles of the non-NULL values of each column at ``probs``, interpolated linearly
-    between order statistics at position (n - 1) * p."""
-    names = list(cols)
-    vals = df.select(*[c.cast("double").alias(f"x{i}") for i, c in enumerate(cols.values())])
-    slack = 5.0 / accuracy
-    lo_p = [max(p - slack, 0.0) for p in probs]
-    hi_p = [min(p + slack, 1.0) for p in probs]
-    aggs = []
-    for i in range(len(names)):
-        x = F.col(f"x{i}")
-        aggs += [F.count(x).alias(f"n{i}"), F.percentile_approx(x, lo_p, accuracy).alias(f"a{i}"),
-                 F.percentile_approx(x, hi_p, accuracy).alias(f"b{i}")]
-    stats = vals.agg(*aggs).first()
-    targets = []
-    for i in range(len(names)):
-        n = stats[f"n{i}"]
-        if not n:
-            continue
-        for j, p in enumerate(probs):
-            h = (n - 1) * p
-            targets.append((i, j, math.floor(h), math.ceil(h), h - math.floor(h),
-                            stats[f"a{i}"][j], stats[f"b{i}"][j]))
-    picked = _pick(vals, targets, bracketed=True)
-    missing = [t for t in targets if len(picked.get((t[0], t[1]), {})) < (1 if t[2] == t[3] else 2)]
-    if missing:
-        picked.update(_pick(vals, missing, bracketed=False))
-    out: dict[str, list[float | None]] = {name: [None] * len(probs) for name in names}
-    for i, j, lo, hi, frac, _, _ in targets:
-        xs = picked[(i, j)]
-        out[names[i]][j] = xs[lo] + frac * (xs[hi] - xs[lo])
-    return out
-
-
-def _pick(vals: DataFrame, targets, bracketed: bool) -> dict[tuple[int, int], dict[int, float]]:
-    if not targets:
-        return {}
-    if bracketed:
-        below = vals.agg(*[F.count_if(F.col(f"x{i}") < F.lit(a)).alias(f"c{i}_{j}")
-                           for i, j, _, _, _, a, _ in targets]).first()
-    parts = None
-    for i, j, lo, hi, _, a, b in targets:
-        x = F.col(f"x{i}")
-        cond = x.isNotNull() & ~F.isnan(x)
-        base = 0
-        if bracketed:
-            cond = cond & (x >= F.lit(a)) & (x <= F.lit(b))
-            base = below[f"c{i}_{j}"]
-        part = vals.where(cond).select(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(base).cast("bigint").alias("base"),
-                                       F.lit(lo).cast("bigint").alias("lo"), F.lit(hi).cast("bigint").alias("hi"),
-                                       x.alias("x"))
-        parts = part if parts is None else parts.unionByName(part)
-    counted = parts.groupBy("i", "j", "base", "lo", "hi", "x").agg(F.count(F.lit(1)).alias("c"))
-    upto = F.col("base") + F.sum("c").over(
-        Window.partitionBy("i", "j").orderBy("x").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = counted.withColumn("end", upto).withColumn("start", F.col("end") - F.col("c"))
-    hits = ranked.where(((F.col("start") <= F.col("lo")) & (F.col("lo") < F.col("end")))
-                        | ((F.col("start") <= F.col("hi")) & (F.col("hi") < F.col("end"))))
-    picked: dict[tuple[int, int], dict[int, float]] = {}
-    for r in hits.select("i", "j", "lo", "hi", "start", "end", "x").collect():
-        for rank in (r["lo"], r["hi"]):
-            if r["start"] <= rank < r["end"]:
-                picked.setdefault((r["i"], r["j"]), {})[rank] = r["x"]
-    return picked
-
-
-def exact_quantiles(df: DataFrame, cols: dict[str, Column], probs: list[float], suffix: str = "",
-                    accuracy: int = 10_000) -> DataFrame:
-    """A one-row DataFrame with an array column ``<name><suffix>`` of quantiles per column."""
-    values = exact_quantile_table(df, cols, probs, accuracy)
-    return df.sparkSession.range(1).select(*[
-        F.array(*[F.lit(x).cast("double") for x in qs]).alias(f"{name}{suffix}") for name, qs in values.items()])
-
-
-def exact_quantile_values(df: DataFrame, col: Column | str, probs: list[float],
-                          accuracy: int = 10_000) -> list[float | None]:
-    """Quantiles of one column (see ``exact_quantile_table``)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return exact_quantile_table(df, {"x": c}, probs, accuracy)["x"]
-
-
 def grouped_exact_quantiles(df: DataFrame, keys: list[str], col: str, probs: list[float],
-                            accuracy: int = 10_000) -> DataFrame:
-    """Exact linear-interpolation quantiles of ``col`` per group of ``keys``.
+                            ranges: int = 256) -> DataFrame:
+    """Quantiles of the non-NULL values of ``col`` per group of ``keys``.
 
-    Returns (keys..., q) with ``q`` an array aligned with ``probs`` (NULL for a group
-    without values). The same bracketing as above, done per group inside Spark: a
-    group's sketch brackets each target rank, one aggregate counts the rows below
-    each bracket, and only bracketed values (ties collapsed) are ranked. A group
-    holding a third of all rows is aggregated across many tasks; no group's values
-    are gathered into one task.
+    Returns (keys..., q) with ``q`` an array aligned with ``probs``, NULL for a group
+    without values. A quantile interpolates between order statistics at (n - 1) * p.
     """
     x = F.col(col).cast("double")
-    v = df.select(*keys, x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    slack = 5.0 / accuracy
-    lo_p = [max(p - slack, 0.0) for p in probs]
-    hi_p = [min(p + slack, 1.0) for p in probs]
-    stats = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("x", lo_p, accuracy).alias("a"),
-                                 F.percentile_approx("x", hi_p, accuracy).alias("b"))
-    zipped = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("a"), F.col("b"))
-    # The sketch's rank error is continuous; below 2 * accuracy rows a bracket could
-    # miss a neighbouring rank, so small groups are ranked whole (at most that many rows).
-    small = F.col("n") < 2 * accuracy
-    targets = (stats.select(*keys, "n", F.posexplode(zipped).alias("j", "t"))
-               .select(*keys, "j", F.col("t.p").alias("p"),
-                       F.when(small, F.lit(float("-inf"))).otherwise(F.col("t.a")).alias("a"),
-                       F.when(small, F.lit(float("inf"))).otherwise(F.col("t.b")).alias("b"),
-                       ((F.col("n") - 1) * F.col("t.p")).alias("h"))
-               .withColumn("lo", F.floor("h").cast("bigint")).withColumn("hi", F.ceil("h").cast("bigint"))
-               .withColumn("frac", F.col("h") - F.col("lo")))
-    j = v.join(targets.select(*keys, "j", "a", "b"), keys)
-    below = j.groupBy(*keys, "j").agg(F.count_if(F.col("x") < F.col("a")).alias("base"))
-    bracket = (j.where((F.col("x") >= F.col("a")) & (F.col("x") <= F.col("b")))
-               .groupBy(*keys, "j", "x").agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy(*keys, "j").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (bracket.join(below, [*keys, "j"]).join(targets.select(*keys, "j", "lo", "hi", "frac"), [*keys, "j"])
-              .withColumn("end", F.col("base") + F.sum("c").over(w))
-              .withColumn("start", F.col("end") - F.col("c")))
-    at_lo = F.max(F.when((F.col("start") <= F.col("lo")) & (F.col("lo") < F.col("end")), F.col("x")))
-    at_hi = F.max(F.when((F.col("start") <= F.col("hi")) & (F.col("hi") < F.col("end")), F.col("x")))
-    per = ranked.groupBy(*keys, "j").agg(at_lo.alias("x_lo"), at_hi.alias("x_hi"), F.first("frac").alias("frac"))
-    q = per.select(*keys, "j", (F.col("x_lo") + F.col("frac") * (F.col("x_hi") - F.col("x_lo"))).alias("q"))
-    arr = q.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("j", "q"))).alias("qs"))
-    groups = df.select(*keys).distinct()
-    return groups.join(arr, keys, "left").select(
-        *keys, F.when(F.col("qs").isNotNull(), F.transform("qs", lambda s: s["q"])).alias("q"))
+    counts = (df.select(*keys, x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
+              .groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("c")))
+    cuts = [i / ranges for i in range(1, ranges)]
+    edges = counts.groupBy(*keys).agg(F.percentile_approx("x", cuts, 10 * ranges).alias("edges"))
+    placed = counts.join(edges, keys).select(
+        *keys, "x", "c", F.size(F.filter("edges", lambda e: e < F.col("x"))).alias("range"))
+    upto = F.sum("size").over(Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, 0))
+    sizes = (placed.groupBy(*keys, "range").agg(F.sum("c").alias("size"))
+             .select(*keys, "range", (upto - F.col("size")).alias("first"), upto.alias("past"),
+                     F.sum("size").over(Window.partitionBy(*keys)).alias("n")))
+    places = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    ranks = [r.cast("bigint") for place in places for r in (F.floor(place), F.ceil(place))]
+    wanted = F.exists(F.array(*ranks), lambda r: (r >= F.col("first")) & (r < F.col("past")))
+    end = F.col("first") + F.sum("c").over(
+        Window.partitionBy(*keys, "range").orderBy("x").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = placed.join(sizes.where(wanted), [*keys, "range"]).withColumn("end", end)
+    at = [F.max(F.when((r >= F.col("end") - F.col("c")) & (r < F.col("end")), F.col("x"))).alias(f"x{i}")
+          for i, r in enumerate(ranks)]
+    found = ranked.groupBy(*keys, "n").agg(*at)
+    between = [F.col(f"x{2 * i}") + (place - F.floor(place)) * (F.col(f"x{2 * i + 1}") - F.col(f"x{2 * i}"))
+               for i, place in enumerate(places)]
+    return df.select(*keys).distinct().join(found.select(*keys, F.array(*between).alias("q")), keys, "left")
+
+
+def exact_quantiles(df: DataFrame, cols: dict[str, Column], probs: list[float], suffix: str = "") -> DataFrame:
+    """One row with an array column ``<name><suffix>`` of quantiles per column, NULL without values."""
+    values = F.array(*[F.struct(F.lit(name).alias("name"), c.cast("double").alias("value")) for name, c in cols.items()])
+    long = df.select(F.explode(values).alias("v")).select("v.*")
+    q = grouped_exact_quantiles(long, ["name"], "value", probs)
+    return q.agg(*[F.max(F.when(F.col("name") == name, F.col("q"))).alias(f"{name}{suffix}") for name in cols])

@@ -52,6 +52,11 @@ def install_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
     return out.select("cohort_week", "age", F.col("cohort_size").cast("bigint"), "active_users", "retention")
 
 
+def feed_retention_by_os(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly install-cohort retention in the feed per client OS."""
+    return A.feed_retention_by_os(load(spark, tables, "app_users"), load(spark, tables, "feed_actions"))
+
+
 def audience_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """Daily feed-only, messenger-only and both-product users."""
     return A.audience_overlap(load(spark, tables, "feed_actions"), load(spark, tables, "message_actions"))

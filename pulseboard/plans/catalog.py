@@ -61,6 +61,15 @@ JOBS = {
     "activation_funnel": product.activation_funnel,
     "channel_effectiveness": product.channel_effectiveness,
     "product_monthly_report": product.product_monthly_report,
+    "feed_retention_by_os": audience.feed_retention_by_os,
+    "messenger_graph_reach": feed.messenger_graph_reach,
+    "metric_change_drivers": feed.metric_change_drivers,
+    "funnel_by_segment": product.funnel_by_segment,
+    "channel_ltv_by_cohort": product.channel_ltv_by_cohort,
+    "first_purchase_by_channel": product.first_purchase_by_channel,
+    "aa_resplit_check": experiments.aa_resplit_check,
+    "feed_experiment_decision": experiments.feed_experiment_decision,
+    "experiment_cuped_effects": experiments.experiment_cuped_effects,
     "ingest_feed_actions": etl.ingest_feed_actions,
     "ingest_message_actions": etl.ingest_message_actions,
     "sliced_feed_metrics_etl": etl.sliced_feed_metrics_etl,

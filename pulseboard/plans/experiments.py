@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.operators import experiment as X
@@ -49,7 +49,48 @@ def aa_replicate_tests(spark: SparkSession, tables: str, start: str = ACTIVITY_S
 
 def aa_split_check(spark: SparkSession, tables: str, start: str = ACTIVITY_START, end: str = ACTIVITY_END) -> DataFrame:
     """Share of the 200 A/A replicate tests that reject at 5%, and whether it is near 5%."""
-    return X.aa_verdict(_aa(spark, tables, start, end))
+    return X.aa_verdict(_aa(spark, tables, start, end)).drop("ks_distance")
+
+
+def aa_resplit_check(spark: SparkSession, tables: str, start: str = ACTIVITY_START, end: str = ACTIVITY_END,
+                     replicates: int = 200, out_dir: str | None = None) -> DataFrame:
+    """Split all active users afresh ``replicates`` times and judge whether the splitter can be trusted.
+
+    The p-value of every replicate is written to a table. The check passes when about 5% of
+    the tests reject and the p-values are spread evenly (Kolmogorov-Smirnov test at 1%).
+    """
+    units = X.ctr_units(load(spark, tables, "app_users"), load(spark, tables, "feed_actions"), start, end)
+    path = f"{out_dir or job_dir(spark, 'aa_resplit_check')}/replicates"
+    X.aa_resplits(units.where(F.col("views") > 0), "ctr", replicates).write.mode("overwrite").parquet(path)
+    even = F.col("ks_distance") < 1.63 / F.sqrt(F.col("tested"))
+    return X.aa_verdict(spark.read.parquet(path)).withColumn("passes", F.col("passes") & even)
+
+
+def feed_experiment_decision(spark: SparkSession, tables: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Ship the new feed? Click-through must rise while messages and order value do not fall.
+
+    Group 1 has the new feed and group 0 the old one. The verdict is a loss as soon as any
+    metric is surely lower, and a win if click-through is surely higher.
+    """
+    names = ("app_users", "feed_actions", "message_actions", "shop_orders", "order_lines")
+    units = X.app_units(*[load(spark, tables, t) for t in names], start, end)
+    ctr = F.coalesce(F.try_divide(F.col("likes"), F.col("views")), F.lit(0.0))
+    out = X.bootstrap_ratio_diffs(units, "exp_group", 1, 0, {
+        "ctr": (ctr, (F.col("views") > 0).cast("int")),
+        "messages_per_user": (F.col("messages"), F.lit(1)),
+        "order_value": (F.col("order_value"), F.col("orders"))})
+    metrics = Window.partitionBy()
+    verdict = (F.when(F.max(F.col("upper") < 0).over(metrics), F.lit("loss"))
+               .when(F.max((F.col("metric") == "ctr") & (F.col("lower") > 0)).over(metrics), F.lit("win"))
+               .otherwise(F.lit("inconclusive")))
+    return out.select("metric", F.col("value_b").alias("value_control"), F.col("value_a").alias("value_treatment"), "diff",
+                      "lower", "upper", verdict.alias("verdict"))
+
+
+def experiment_cuped_effects(spark: SparkSession, tables: str) -> DataFrame:
+    """Effects of the new feed ranking on sessions, seconds and likes, adjusted for each user's own past."""
+    units = X.before_after_units(load(spark, tables, "ranking_test_users"), load(spark, tables, "ranking_test_sessions"))
+    return X.cuped_effects(units, ("sessions", "seconds", "likes"))
 
 
 def feed_ctr_ab_test(spark: SparkSession, tables: str, start: str = ACTIVITY_START, end: str = ACTIVITY_END) -> DataFrame:

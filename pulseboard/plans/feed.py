@@ -119,3 +119,16 @@ def report_outbox_messages(spark: SparkSession, tables: str, run_date: str = RUN
 
 def days_between(start: str, end: str) -> list[dt.date]:
     return date_range(as_date(start), as_date(end))
+
+
+def messenger_graph_reach(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day, distinct receivers per sender and the share of messages to unknown accounts."""
+    out = FM.messenger_reach(load(spark, tables, "message_actions"), load(spark, tables, "app_users"))
+    return out.select("day", "messages", "senders", "reach_per_sender", "max_reach", "unknown_messages", "unknown_share")
+
+
+def metric_change_drivers(spark: SparkSession, tables: str) -> DataFrame:
+    """Which user groups caused each day's change in feed views against a week earlier."""
+    out = FM.view_change_drivers(load(spark, tables, "feed_actions"), load(spark, tables, "app_users"))
+    return out.select("day", "dimension", "dimension_value", "views", F.col("views_before").alias("views_7d"), "change",
+                      "share_of_change", "rank")

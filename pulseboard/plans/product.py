@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.operators import product as P
-from pulseboard.plans.defaults import ACTIVITY_END, AS_OF, INSTALL_START
+from pulseboard.plans.defaults import ACTIVITY_END, ACTIVITY_START, AS_OF, INSTALL_START
 from pulseboard.sources.tables import load
 
 
@@ -19,10 +19,34 @@ def install_cohort_conversion(spark: SparkSession, tables: str, as_of: str = AS_
 def activation_funnel(spark: SparkSession, tables: str, start: str = INSTALL_START, end: str = ACTIVITY_END,
                       window_hours: int = 72) -> DataFrame:
     """Install -> view -> like -> purchase funnel of users installing in [start, end)."""
-    out = P.activation_funnel(load(spark, tables, "app_users"), load(spark, tables, "feed_actions"),
-                              load(spark, tables, "shop_orders"), start, end, window_hours)
-    return out.select(F.col("step").cast("int"), "name", F.col("users").cast("bigint"), "step_conversion",
-                      "overall_conversion")
+    logs = [load(spark, tables, t) for t in ("feed_actions", "message_actions", "shop_orders")]
+    steps = [(name, P.step_events(event, *logs)) for name, event in (("view", "view"), ("like", "like"), ("purchase", "order"))]
+    out = P.funnel(load(spark, tables, "app_users"), steps, start, end, window_hours)
+    return out.select("step", "name", "users", "step_conversion", "overall_conversion")
+
+
+def funnel_by_segment(spark: SparkSession, tables: str, steps: tuple[str, ...] = ("view", "message", "order"),
+                      by: str = "channel", window_days: int = 30, start: str = ACTIVITY_START,
+                      end: str = "2026-05-01") -> DataFrame:
+    """Where each group of new users is lost on its way through ``steps``.
+
+    ``steps`` is an ordered choice of view, like, message and order; ``by`` is channel, os,
+    gender or country. The default install range leaves every user the full window.
+    """
+    logs = [load(spark, tables, t) for t in ("feed_actions", "message_actions", "shop_orders")]
+    return P.funnel(load(spark, tables, "app_users"), [(s, P.step_events(s, *logs)) for s in steps], start, end,
+                    24 * window_days, by=by)
+
+
+def channel_ltv_by_cohort(spark: SparkSession, tables: str) -> DataFrame:
+    """Cumulative revenue per user by install month, channel and age, next to acquisition cost."""
+    return P.channel_ltv(*[load(spark, tables, t) for t in ("app_users", "shop_orders", "order_lines", "channel_costs")])
+
+
+def first_purchase_by_channel(spark: SparkSession, tables: str, start: str = ACTIVITY_START,
+                              end: str = ACTIVITY_END) -> DataFrame:
+    """How soon, and with how large an order, new users of each channel first buy."""
+    return P.first_purchases(*[load(spark, tables, t) for t in ("app_users", "shop_orders", "order_lines")], start, end)
 
 
 def channel_effectiveness(spark: SparkSession, tables: str, start: str = INSTALL_START,

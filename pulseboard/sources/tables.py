@@ -50,6 +50,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "channel_costs": _schema(
         ("month", T.DateType()), ("channel", T.StringType()), ("cost", T.DecimalType(14, 2)),
     ),
+    "ranking_test_users": _schema(
+        ("user_id", T.LongType()), ("variant", T.StringType()), ("assigned_at", _TS),
+    ),
+    "ranking_test_sessions": _schema(
+        ("session_id", T.LongType()), ("user_id", T.LongType()), ("started_at", _TS), ("seconds", T.IntegerType()),
+        ("posts_viewed", T.IntegerType()), ("likes", T.IntegerType()),
+    ),
     "dating_members": _schema(
         ("user_id", T.LongType()), ("test_group", T.StringType()), ("age", T.IntegerType()),
         ("gender", T.IntegerType()), ("country", T.StringType()), ("coins", T.IntegerType()),

@@ -16,7 +16,7 @@ ODD = os.path.join(os.path.dirname(DATA_ROOT.rstrip("/")), "odd") if not os.path
     os.path.join(DATA_ROOT, "odd")) else os.path.join(DATA_ROOT, "odd")
 
 TABLES = ["app_users", "feed_actions", "message_actions", "shop_orders", "order_lines", "shop_products",
-          "channel_costs", "dating_members", "dating_payments", "car_listings"]
+          "channel_costs", "ranking_test_users", "ranking_test_sessions", "dating_members", "dating_payments", "car_listings"]
 
 
 @pytest.fixture(scope="session")

@@ -73,8 +73,10 @@ def test_funnel_requires_strictly_later_steps(spark):
         (30, T0 + h, 3, 5, "view", None), (31, T0 + h, 3, 5, "like", None),          # same instant
         (32, T0 + 100 * h, 3, 5, "like", None)])                                     # outside the window
     orders = spark.createDataFrame([], SCHEMAS["shop_orders"])
-    out = {r["step"]: r for r in P.activation_funnel(users, feed, orders, T0, T0 + h, 72).collect()}
+    steps = [(name, P.step_events(name, feed, None, orders)) for name in ("view", "like", "order")]
+    out = {r["step"]: r for r in P.funnel(users, steps, T0, T0 + h, 72).collect()}
     assert [out[i]["users"] for i in (1, 2, 3, 4)] == [3, 3, 1, 0]
+    assert [i for i in out if out[i]["largest_drop"]] == [3]
     assert out[4]["step_conversion"] == 0.0 and out[1]["step_conversion"] == 1.0
 
 

@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pulseboard.operators.quantiles import exact_quantile_table
+from pulseboard.operators.quantiles import exact_quantiles, grouped_exact_quantiles
 
 PROBS = [0.0, 0.2, 0.25, 0.4, 0.5, 0.6, 0.75, 0.8, 1.0]
 
 
-@pytest.mark.parametrize("n,accuracy", [(1, 100), (2, 100), (7, 100), (5000, 100), (20000, 1000)])
-def test_matches_numpy_linear(spark, n, accuracy):
+@pytest.mark.parametrize("n", [1, 2, 7, 5000, 20_000, 50_000])
+def test_matches_numpy_linear(spark, n):
     rng = np.random.default_rng(n)
     x = np.round(rng.lognormal(3, 1, n), 2)
     # A third of the rows share one value.
@@ -20,7 +20,7 @@ def test_matches_numpy_linear(spark, n, accuracy):
     y = rng.integers(0, 5, n).astype(float)
     rows = [(float(a), float(b) if i % 11 else None) for i, (a, b) in enumerate(zip(x, y))]
     df = spark.createDataFrame(rows, "x double, y double")
-    got = exact_quantile_table(df, {"x": F.col("x"), "y": F.col("y")}, PROBS, accuracy)
+    got = exact_quantiles(df, {"x": F.col("x"), "y": F.col("y")}, PROBS).first()
     ys = np.array([r[1] for r in rows if r[1] is not None])
     for j, p in enumerate(PROBS):
         assert got["x"][j] == pytest.approx(np.quantile(x, p), rel=1e-12, abs=1e-12)
@@ -30,18 +30,16 @@ def test_matches_numpy_linear(spark, n, accuracy):
 
 def test_hand_case_frequencies(spark):
     df = spark.createDataFrame([(1.0,), (1.0,), (1.0,), (2.0,), (5.0,)], "f double")
-    got = exact_quantile_table(df, {"f": F.col("f")}, [0.2, 0.4, 0.6, 0.8])["f"]
+    got = exact_quantiles(df, {"f": F.col("f")}, [0.2, 0.4, 0.6, 0.8]).first()["f"]
     assert got == pytest.approx([1.0, 1.0, 1.4, 2.6])
 
 
 def test_empty_column(spark):
     df = spark.createDataFrame([(None,)], "f double")
-    assert exact_quantile_table(df, {"f": F.col("f")}, [0.5])["f"] == [None]
+    assert exact_quantiles(df, {"f": F.col("f")}, [0.5]).first()["f"] is None
 
 
 def test_grouped_quantiles_match_numpy(spark):
-    from pulseboard.operators.quantiles import grouped_exact_quantiles
-
     rng = np.random.default_rng(3)
     rows = []
     for g, n in (("hot", 3000), ("small", 5), ("one", 1)):
@@ -51,7 +49,7 @@ def test_grouped_quantiles_match_numpy(spark):
     rows += [("empty", None)]
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.25, 0.5, 0.75]
-    got = {r["g"]: r["q"] for r in grouped_exact_quantiles(df, ["g"], "x", probs, accuracy=100).collect()}
+    got = {r["g"]: r["q"] for r in grouped_exact_quantiles(df, ["g"], "x", probs, ranges=16).collect()}
     assert len(got) == 4
     assert got["empty"] is None
     for g in ("hot", "small", "one"):
