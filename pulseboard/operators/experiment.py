@@ -64,13 +64,18 @@ def moments(units: DataFrame, group_cols: list[str], value: str) -> DataFrame:
         F.count(F.col(value)).alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("var"))
 
 
+def _spread(units: DataFrame) -> DataFrame:
+    """Units over all tasks: their table is small, but each unit becomes hundreds of replicates."""
+    return units.repartition(int(units.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
+
+
 def aa_replicates(units: DataFrame, metric: str, arm_col: str, arm_a, arm_b, replicates: int = 200,
                   salt: str = "aa", modulus: int = 10) -> DataFrame:
     """Welch t-test of ``metric`` (arm_b minus arm_a) on hashed subsamples.
 
     Replicate r holds the units with h(salt + r, user_id) mod ``modulus`` = 0.
     """
-    u = units.where(F.col(arm_col).isin(arm_a, arm_b)).select("user_id", F.col(arm_col).alias("arm"), metric)
+    u = _spread(units.where(F.col(arm_col).isin(arm_a, arm_b)).select("user_id", F.col(arm_col).alias("arm"), metric))
     rep = u.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
     rep = rep.where(F.pmod(salted_hash(F.concat(F.lit(salt), F.col("replicate").cast("string")), "user_id"),
                            F.lit(modulus)) == 0)
@@ -82,7 +87,7 @@ def aa_resplits(units: DataFrame, metric: str, replicates: int = 200, salt: str
 
     In replicate r a unit's arm is h(salt + r, user_id) mod 2.
     """
-    rep = units.select("user_id", metric, F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
+    rep = _spread(units.select("user_id", metric)).select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
     draw = salted_hash(F.concat(F.lit(salt), F.col("replicate").cast("string")), "user_id")
     return _replicate_tests(rep.withColumn("arm", F.pmod(draw, F.lit(2))), metric, 0, 1, replicates)
 
@@ -252,7 +257,7 @@ def bootstrap_ratio_diffs(units: DataFrame, arm_col: str, arm_a, arm_b, metrics:
     """
     names = list(metrics)
     sides = [c.cast("double").alias(f"{side}{i}") for i, pair in enumerate(metrics.values()) for side, c in zip("nd", pair)]
-    u = units.where(F.col(arm_col).isin(arm_a, arm_b)).select("user_id", F.col(arm_col).alias("arm"), *sides)
+    u = _spread(units.where(F.col(arm_col).isin(arm_a, arm_b)).select("user_id", F.col(arm_col).alias("arm"), *sides))
     sums = [c for i in range(len(names)) for c in (f"n{i}", f"d{i}")]
     # Replicate -1 weighs every unit once: the observed value.
     rep = u.select("*", F.explode(F.sequence(F.lit(-1), F.lit(replicates - 1))).alias("r"))

@@ -22,12 +22,14 @@ def grouped_exact_quantiles(df: DataFrame, keys: list[str], col: str, probs: lis
     without values. A quantile interpolates between order statistics at (n - 1) * p.
     """
     x = F.col(col).cast("double")
-    counts = (df.select(*keys, x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-              .groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("c")))
+    rows = df.select(*keys, F.nanvl(x, F.lit(None)).alias("x"))
+    # A missing value counts 0, so a group without values keeps a row.
+    counts = rows.groupBy(*keys, "x").agg(F.count("x").alias("c"))
     cuts = [i / ranges for i in range(1, ranges)]
-    edges = counts.groupBy(*keys).agg(F.percentile_approx("x", cuts, 10 * ranges).alias("edges"))
+    edges = rows.groupBy(*keys).agg(F.percentile_approx("x", cuts, 10 * ranges).alias("edges"))
+    above = F.size(F.filter("edges", lambda e: e < F.col("x")))
     placed = counts.join(edges, keys).select(
-        *keys, "x", "c", F.size(F.filter("edges", lambda e: e < F.col("x"))).alias("range"))
+        *keys, "x", "c", F.when(F.col("edges").isNotNull(), above).otherwise(0).alias("range"))
     upto = F.sum("size").over(Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, 0))
     sizes = (placed.groupBy(*keys, "range").agg(F.sum("c").alias("size"))
              .select(*keys, "range", (upto - F.col("size")).alias("first"), upto.alias("past"),
@@ -37,13 +39,13 @@ def grouped_exact_quantiles(df: DataFrame, keys: list[str], col: str, probs: lis
     wanted = F.exists(F.array(*ranks), lambda r: (r >= F.col("first")) & (r < F.col("past")))
     end = F.col("first") + F.sum("c").over(
         Window.partitionBy(*keys, "range").orderBy("x").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = placed.join(sizes.where(wanted), [*keys, "range"]).withColumn("end", end)
+    ranked = placed.join(sizes.where(wanted | (F.col("n") == 0)), [*keys, "range"]).withColumn("end", end)
     at = [F.max(F.when((r >= F.col("end") - F.col("c")) & (r < F.col("end")), F.col("x"))).alias(f"x{i}")
           for i, r in enumerate(ranks)]
     found = ranked.groupBy(*keys, "n").agg(*at)
     between = [F.col(f"x{2 * i}") + (place - F.floor(place)) * (F.col(f"x{2 * i + 1}") - F.col(f"x{2 * i}"))
                for i, place in enumerate(places)]
-    return df.select(*keys).distinct().join(found.select(*keys, F.array(*between).alias("q")), keys, "left")
+    return found.select(*keys, F.when(F.col("n") > 0, F.array(*between)).alias("q"))
 
 
 def exact_quantiles(df: DataFrame, cols: dict[str, Column], probs: list[float], suffix: str = "") -> DataFrame:
