@@ -83,4 +83,6 @@ JOBS = {
     "stream_feed_metrics": streams.stream_feed_metrics,
     "stream_messenger_metrics": streams.stream_messenger_metrics,
     "stream_anomaly_alerts": streams.stream_anomaly_alerts,
+    "stream_metric_alerts": streams.stream_metric_alerts,
+    "incremental_user_activity": streams.incremental_user_activity,
 }

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseboard.session import job_dir
 from pulseboard.sources.tables import table_path
 from pulseboard.streaming import bucket_metrics as BM
+from pulseboard.streaming.user_activity import update_user_activity
 
 
 def stream_feed_metrics(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
@@ -29,3 +30,16 @@ def stream_anomaly_alerts(spark: SparkSession, tables: str, out_dir: str | None
     base = out_dir or job_dir(spark, "stream_anomaly_alerts")
     BM.run_stream(spark, table_path(tables, "feed_actions"), base, BM.FEED, alerts=True)
     return BM.alert_table(spark, base)
+
+
+def stream_metric_alerts(spark: SparkSession, tables: str, detector: str = "seasonal", out_dir: str | None = None) -> DataFrame:
+    """Alerts on the main metrics of both logs read as streams; ``detector`` is seasonal, sigma or iqr."""
+    base = out_dir or job_dir(spark, "stream_metric_alerts")
+    BM.run_alerts(spark, table_path(tables, "feed_actions"), table_path(tables, "message_actions"), base, detector)
+    return BM.alert_table(spark, base)
+
+
+def incremental_user_activity(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Every user's lifetime activity; with a lasting ``out_dir`` each run loads only new deliveries."""
+    base = out_dir or job_dir(spark, "incremental_user_activity")
+    return update_user_activity(spark, table_path(tables, "feed_actions"), table_path(tables, "message_actions"), base)

@@ -31,6 +31,11 @@ def table_exists(spark, path: str) -> bool:
         return False
 
 
+def path_exists(spark, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def write_partitions(df: DataFrame, path: str, partition_col: str, replace: list | None = None) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
 
@@ -96,6 +101,14 @@ def existing_partitions(spark, path: str, partition_col: str) -> set[str]:
     return out
 
 
+def read_partitions(spark, path: str, partition_col: str, values) -> DataFrame | None:
+    """The named partitions of the table at ``path`` that exist, or None; no other folder is listed or read."""
+    have = sorted(existing_partitions(spark, path, partition_col) & {_fmt(v) for v in values})
+    if not have:
+        return None
+    return spark.read.option("basePath", path).parquet(*[f"{path}/{partition_col}={v}" for v in have])
+
+
 def append_new(df: DataFrame, path: str, key: str | list[str]) -> None:
     """Append the rows of ``df`` whose ``key`` is not yet in the table at ``path``."""
     spark = df.sparkSession

@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 from pulseboard.session import use_utc
 
 
+# A backlog is taken in steps of this many files, so one micro-batch stays bounded.
+FILES_PER_BATCH = 1000
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -23,9 +27,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet table at ``path`` (a file or a folder of files) with a declared schema."""
     use_utc(spark)
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
     if _is_dir(spark, path):
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)

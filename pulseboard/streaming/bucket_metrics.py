@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import bucket_start, day_of, norm, ratio, ts_lit
 from pulseboard.operators import anomaly as AN
-from pulseboard.sources.sinks import date_range, existing_partitions, table_exists, write_partitions
+from pulseboard.sources.sinks import date_range, existing_partitions, read_partitions, table_exists, write_partitions
 from pulseboard.sources.streams import read_stream
 from pulseboard.sources.tables import SCHEMAS
 
@@ -69,7 +69,14 @@ class LogKind:
 
 FEED = LogKind("feed_actions", "event_id", _feed_rows, _feed_metrics, ("feed_users", "views", "likes", "ctr"))
 MESSENGER = LogKind("message_actions", "msg_id", _message_rows, _message_metrics, ("messages", "senders", "receivers"))
-ALERT_METRICS = ("feed_users", "views", "likes", "ctr")
+# Watched metrics; ctr follows from views and likes.
+ALERT_COUNTS = ("feed_users", "views", "likes", "messages", "senders")
+# Each detector with the time before a bucket that its band is built from.
+DETECTORS = {
+    "iqr": (AN.iqr_band, dt.timedelta(hours=6)),
+    "sigma": (AN.sigma_band, dt.timedelta(hours=6)),
+    "seasonal": (AN.seasonal_band, dt.timedelta(days=7)),
+}
 
 
 class BucketMetricsBatch:
@@ -80,77 +87,125 @@ class BucketMetricsBatch:
     history. With ``running`` the newest bucket is still open and gets no alert yet.
     """
 
-    def __init__(self, base: str, kind: LogKind, seconds: int = 900, alerts: bool = False, lookback: int = 24,
-                 k: float = 1.5, running: bool = False):
-        self.running = running
-        self.base, self.kind, self.seconds, self.alerts, self.lookback, self.k = base, kind, seconds, alerts, lookback, k
+    def __init__(self, base: str, kind: LogKind, seconds: int = 900, alerts: bool = False, running: bool = False):
+        self.base, self.kind, self.seconds, self.alerts, self.running = base, kind, seconds, alerts, running
         self.history = f"{base}/history"
         self.buckets = f"{base}/buckets"
-        self.alert_table = f"{base}/alerts"
 
-    def _days(self, spark: SparkSession, table: str, days) -> DataFrame | None:
-        """The named day partitions of ``table`` that exist, or None."""
-        have = existing_partitions(spark, table, "day")
-        paths = [f"{table}/day={d.isoformat()}" for d in sorted(days) if d.isoformat() in have]
-        if not paths:
-            return None
-        return spark.read.option("basePath", table).parquet(*paths)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int) -> list[dt.date]:
+        """Take in one micro-batch; returns the days it has rows for."""
         spark = batch.sparkSession
         rows = self.kind.rows(batch).withColumn("day", day_of("ts")).persist()
         days = sorted(r[0] for r in rows.select("day").distinct().collect())
         if not days:
             rows.unpersist()
-            return
+            return days
         fresh = rows.distinct()
-        seen = self._days(spark, self.history, days)
+        seen = read_partitions(spark, self.history, "day", days)
         if seen is not None:
             fresh = fresh.join(seen.select(self.kind.key), self.kind.key, "left_anti")
         # Ranges of (day, id) keep files large and spread a busy day over several tasks.
         fresh.repartitionByRange("day", self.kind.key).write.mode("append").partitionBy("day").parquet(self.history)
         rows.unpersist()
-        events = self._days(spark, self.history, days)
+        events = read_partitions(spark, self.history, "day", days)
         metrics = (self.kind.metrics(events, self.seconds).withColumn("day", day_of("bucket_start"))
                    .repartition("day").persist())
-        before = self._bounds(spark)
+        before = self.bounds(spark)
         write_partitions(metrics, self.buckets, "day")
         metrics.unpersist()
         if self.alerts:
-            first, last = self._bounds(spark)
-            # Buckets between the previous last bucket and this batch's days turn from absent
-            # into empty ones, so rescoring starts no later than that.
-            self._rescore(spark, min([*days, before[1].date()] if before else days), first, last)
+            rescore(spark, [self], f"{self.base}/alerts", days, before, "iqr", self.running)
+        return days
 
-    def _bounds(self, spark: SparkSession) -> tuple[dt.datetime, dt.datetime] | None:
+    def bounds(self, spark: SparkSession) -> tuple[dt.datetime, dt.datetime] | None:
         """First and last bucket of the bucket table in UTC, read from its first and last day."""
         days = existing_partitions(spark, self.buckets, "day")
         if not days:
             return None
-        ends = self._days(spark, self.buckets, {dt.date.fromisoformat(d) for d in (min(days), max(days))})
+        ends = read_partitions(spark, self.buckets, "day", {min(days), max(days)})
         found = ends.agg(F.min(F.unix_seconds("bucket_start")), F.max(F.unix_seconds("bucket_start"))).first()
         return tuple(dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s) for s in found)
 
-    def _rescore(self, spark: SparkSession, start_day: dt.date, first: dt.datetime, last: dt.datetime) -> None:
-        lookback = dt.timedelta(seconds=self.seconds * self.lookback)
-        from_ts = max(first, dt.datetime.combine(start_day, dt.time()) - lookback)
-        end_ts = last if self.running else last + dt.timedelta(seconds=self.seconds)
-        need = date_range(from_ts.date(), last.date() + dt.timedelta(days=1))
-        b = self._days(spark, self.buckets, need)
-        spine = AN.time_spine(spark, from_ts, end_ts, self.seconds)
-        cols = [c for c in ("feed_users", "views", "likes") if c in self.kind.columns]
-        wide = (spine.join(b.where(F.col("bucket_start") >= ts_lit(from_ts)).select("bucket_start", *cols),
-                           "bucket_start", "left")
-                .select("bucket_start", *[F.coalesce(c, F.lit(0)).cast("double").alias(c) for c in cols])
-                .withColumn("ctr", ratio("likes", "views")))
-        parts = [F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ALERT_METRICS]
-        series = wide.select("bucket_start", F.explode(F.array(*parts)).alias("s")).select("bucket_start", "s.*")
-        scored = AN.direction(AN.iqr_band(series, self.lookback, self.k))
-        flagged = (scored.where(F.col("is_anomaly") & (F.col("bucket_start") >= ts_lit(start_day)))
-                   .select("bucket_start", "metric", "value", "lower", "upper", "direction")
-                   .withColumn("day", day_of("bucket_start")))
-        write_partitions(flagged.repartition("day"), self.alert_table, "day",
-                         replace=date_range(start_day, last.date() + dt.timedelta(days=1)))
+
+def _span(spark: SparkSession, logs: list[BucketMetricsBatch]) -> tuple[dt.datetime, dt.datetime] | None:
+    ends = [b for b in (log.bounds(spark) for log in logs) if b]
+    return (min(e[0] for e in ends), max(e[1] for e in ends)) if ends else None
+
+
+def rescore(spark: SparkSession, logs: list[BucketMetricsBatch], alert_path: str, days: list[dt.date],
+            before: tuple[dt.datetime, dt.datetime] | None, detector: str, running: bool) -> None:
+    """Replace the alerts of ``days`` and all later days, whose baselines these days are part of.
+
+    ``before`` is the span of buckets before this batch: buckets between its end and the
+    batch's days turn from absent into empty ones, so scoring starts no later than that.
+    While the stream is ``running`` the newest bucket is still open and gets no alert.
+    """
+    band, lookback = DETECTORS[detector]
+    seconds = logs[0].seconds
+    first, last = _span(spark, logs)
+    start_day = min([*days, before[1].date()] if before else days)
+    from_ts = max(first, dt.datetime.combine(start_day, dt.time()) - lookback)
+    end_ts = last if running else last + dt.timedelta(seconds=seconds)
+    wide = AN.time_spine(spark, from_ts, end_ts, seconds)
+    counts = []
+    for log in logs:
+        cols = [c for c in ALERT_COUNTS if c in log.kind.columns]
+        counts += cols
+        held = read_partitions(spark, log.buckets, "day", date_range(from_ts.date(), last.date() + dt.timedelta(days=1)))
+        if held is None:
+            wide = wide.select("*", *[F.lit(0).alias(c) for c in cols])
+        else:
+            wide = wide.join(held.select("bucket_start", *cols), "bucket_start", "left")
+    wide = wide.select("bucket_start", *[F.coalesce(c, F.lit(0)).cast("double").alias(c) for c in counts])
+    if "views" in counts:
+        wide = wide.withColumn("ctr", ratio("likes", "views"))
+    parts = [F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in wide.columns[1:]]
+    series = wide.select("bucket_start", F.explode(F.array(*parts)).alias("s")).select("bucket_start", "s.*")
+    flagged = (AN.direction(band(series)).where(F.col("is_anomaly") & (F.col("bucket_start") >= ts_lit(start_day)))
+               .select("bucket_start", "metric", "value", "lower", "upper", "direction")
+               .withColumn("day", day_of("bucket_start")))
+    write_partitions(flagged.repartition("day"), alert_path, "day",
+                     replace=date_range(start_day, last.date() + dt.timedelta(days=1)))
+
+
+class MetricAlertsBatch:
+    """The ``foreachBatch`` function that watches both logs: their bucket tables, then one alert table."""
+
+    def __init__(self, base: str, detector: str = "seasonal", running: bool = False):
+        if detector not in DETECTORS:
+            raise ValueError(f"unknown detector {detector!r}, choose one of {sorted(DETECTORS)}")
+        self.base, self.detector, self.running = base, detector, running
+        self.logs = [BucketMetricsBatch(f"{base}/{kind.table}", kind) for kind in (FEED, MESSENGER)]
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, batch = batch.sparkSession, batch.persist()
+        before = _span(spark, self.logs)
+        days = [day for log in self.logs for day in log(batch, batch_id)]
+        batch.unpersist()
+        if days:
+            rescore(spark, self.logs, f"{self.base}/alerts", days, before, self.detector, self.running)
+
+
+def run_alerts(spark: SparkSession, feed_path: str, message_path: str, base: str, detector: str = "seasonal",
+               files_per_batch: int | None = None, available_now: bool = True):
+    """Start (or resume) the alert stream over both logs; see ``run_stream``.
+
+    A table keeps the detector it was started with; give another detector its own ``base``.
+    """
+    logs = [read_stream(spark, path, SCHEMAS[kind.table], files_per_batch)
+            for path, kind in ((feed_path, FEED), (message_path, MESSENGER))]
+    # Each log's rows lack the other's id, which tells them apart.
+    both = logs[0].unionByName(logs[1], allowMissingColumns=True)
+    return _start(both, MetricAlertsBatch(base, detector, running=not available_now), base, available_now)
+
+
+def _start(stream: DataFrame, sink: Callable[[DataFrame, int], object], base: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{base}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
 
 
 def run_stream(spark: SparkSession, source_path: str, base: str, kind: LogKind, alerts: bool = False,
@@ -163,12 +218,7 @@ def run_stream(spark: SparkSession, source_path: str, base: str, kind: LogKind,
     """
     stream = read_stream(spark, source_path, SCHEMAS[kind.table], files_per_batch)
     sink = BucketMetricsBatch(base, kind, alerts=alerts, running=not available_now)
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{base}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return _start(stream, sink, base, available_now)
 
 
 _BUCKET_TYPES = {"ctr": "double"}

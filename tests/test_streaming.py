@@ -17,7 +17,7 @@ from conftest import SF, assert_same_rows, rows_of_spark
 
 
 def _split_log(name: str, parts: int, folder: str) -> list[str]:
-    pdf = pd.read_parquet(os.path.join(SF, f"{name}.parquet"))
+    pdf = pd.read_parquet(os.path.join(SF, f"{name}.parquet"), dtype_backend="pyarrow")
     # Re-deliver a slice of early rows in the last file, as a retried upload would.
     retry = pdf.iloc[: max(1, len(pdf) // 50)]
     size = -(-len(pdf) // parts)
@@ -88,3 +88,46 @@ def test_alert_stream_matches_batch_after_late_rows(spark):
     once = os.path.join(work, "once")
     BM.run_stream(spark, os.path.join(SF, "feed_actions.parquet"), once, BM.FEED, alerts=True)
     assert_same_rows(rows_of_spark(BM.alert_table(spark, base)), rows_of_spark(BM.alert_table(spark, once)))
+
+
+def test_user_activity_is_the_same_for_any_split_into_deliveries(spark, tmp_path):
+    from pulseboard.plans.streams import incremental_user_activity
+    from pulseboard.streaming.user_activity import UserActivityBatch, activity_events, update_user_activity, user_activity
+
+    inboxes = {name: tmp_path / name for name in ("feed_actions", "message_actions")}
+    staged = {}
+    for name, inbox in inboxes.items():
+        inbox.mkdir()
+        (tmp_path / f"staged_{name}").mkdir()
+        staged[name] = _split_log(name, 3, str(tmp_path / f"staged_{name}"))
+    base = str(tmp_path / "job")
+    # The newest files come first.
+    for turn in (2, 0, 1):
+        for name, inbox in inboxes.items():
+            shutil.copy(staged[name][turn], inbox)
+        got = update_user_activity(spark, str(inboxes["feed_actions"]), str(inboxes["message_actions"]), base)
+    whole = rows_of_spark(incremental_user_activity(spark, SF))
+    assert_same_rows(rows_of_spark(got), whole)
+    # The last delivery is replayed, as after a stop before its commit; then everything comes again.
+    again = activity_events(*[spark.read.schema(SCHEMAS[n]).parquet(staged[n][1]) for n in inboxes])
+    UserActivityBatch(base)(again, 2)
+    assert_same_rows(rows_of_spark(user_activity(spark, base)), whole)
+    UserActivityBatch(base)(activity_events(*[load(spark, SF, n) for n in inboxes]), 3)
+    assert_same_rows(rows_of_spark(user_activity(spark, base)), whole)
+
+
+def test_metric_alerts_do_not_depend_on_arrival(spark, tmp_path):
+    paths = {}
+    for name in ("feed_actions", "message_actions"):
+        (tmp_path / name).mkdir()
+        paths[name] = _split_log(name, 2, str(tmp_path / name))
+    for detector in ("sigma", "iqr"):
+        sink = BM.MetricAlertsBatch(str(tmp_path / detector / "parts"), detector)
+        for i, part in enumerate((1, 0, 0)):
+            feed, msgs = (spark.read.schema(SCHEMAS[n]).parquet(files[part]) for n, files in paths.items())
+            sink(feed.unionByName(msgs, allowMissingColumns=True), i)
+        whole = load(spark, SF, "feed_actions").unionByName(load(spark, SF, "message_actions"), allowMissingColumns=True)
+        BM.MetricAlertsBatch(str(tmp_path / detector / "once"), detector)(whole, 0)
+        got, once = (rows_of_spark(BM.alert_table(spark, str(tmp_path / detector / run))) for run in ("parts", "once"))
+        assert once
+        assert_same_rows(got, once)
