@@ -70,10 +70,6 @@ def ts_lit(value: str | dt.datetime | dt.date) -> Column:
     return F.to_timestamp(F.lit(str(value)))
 
 
-def date_lit(value: str | dt.date) -> Column:
-    return F.to_date(F.lit(str(value)))
-
-
 def is_buying(status: str | Column = "status") -> Column:
     """An order that went through: its status is not canceled or unavailable."""
     return ~norm(status).isin(*FAILED_STATUSES)

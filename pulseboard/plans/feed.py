@@ -12,7 +12,7 @@ from pulseboard.operators import feed as FM
 from pulseboard.operators import reporting as R
 from pulseboard.plans.defaults import ACTIVITY_END, ACTIVITY_START, RUN_DATE
 from pulseboard.session import job_dir
-from pulseboard.sources.sinks import append_new, as_date, date_range, write_partitions
+from pulseboard.sources.sinks import append_new, as_date, write_partitions
 from pulseboard.sources.tables import load
 
 
@@ -73,11 +73,9 @@ def dashboard_daily_kpis(spark: SparkSession, tables: str, start: str = ACTIVITY
     kpis = D.daily_kpis(load(spark, tables, "feed_actions"), load(spark, tables, "message_actions"),
                         load(spark, tables, "app_users"), load(spark, tables, "shop_orders"), s, e)
     path = f"{out_dir or job_dir(spark, 'dashboard_daily_kpis')}/daily_kpis"
-    # One row per day: the result is kept in memory while it is written and returned
-    # as computed, instead of being listed and read back from the day folders.
-    kpis = kpis.repartition("day").persist()
-    write_partitions(kpis, path, "day")
-    return kpis
+    write_partitions(kpis.repartition("day"), path, "day")
+    back = spark.read.schema(kpis.schema).parquet(path)
+    return back.where((F.col("day") >= F.lit(s)) & (F.col("day") < F.lit(e))).select(*kpis.columns)
 
 
 def _report_day(run_date) -> dt.date:
@@ -117,9 +115,6 @@ def report_outbox_messages(spark: SparkSession, tables: str, run_date: str = RUN
     return msgs.select("message_id", "day", "product", "text")
 
 
-def days_between(start: str, end: str) -> list[dt.date]:
-    return date_range(as_date(start), as_date(end))
-
 
 def messenger_graph_reach(spark: SparkSession, tables: str) -> DataFrame:
     """Per day, distinct receivers per sender and the share of messages to unknown accounts."""

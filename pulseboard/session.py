@@ -8,7 +8,6 @@ cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
 import uuid
@@ -64,12 +63,3 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared checkpoint folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

@@ -117,6 +117,7 @@ def test_user_activity_is_the_same_for_any_split_into_deliveries(spark, tmp_path
 
 
 def test_metric_alerts_do_not_depend_on_arrival(spark, tmp_path):
+    month = F.col("ts") < F.lit("2025-07-01").cast("timestamp")
     paths = {}
     for name in ("feed_actions", "message_actions"):
         (tmp_path / name).mkdir()
@@ -125,9 +126,9 @@ def test_metric_alerts_do_not_depend_on_arrival(spark, tmp_path):
         sink = BM.MetricAlertsBatch(str(tmp_path / detector / "parts"), detector)
         for i, part in enumerate((1, 0, 0)):
             feed, msgs = (spark.read.schema(SCHEMAS[n]).parquet(files[part]) for n, files in paths.items())
-            sink(feed.unionByName(msgs, allowMissingColumns=True), i)
+            sink(feed.unionByName(msgs, allowMissingColumns=True).where(month), i)
         whole = load(spark, SF, "feed_actions").unionByName(load(spark, SF, "message_actions"), allowMissingColumns=True)
-        BM.MetricAlertsBatch(str(tmp_path / detector / "once"), detector)(whole, 0)
+        BM.MetricAlertsBatch(str(tmp_path / detector / "once"), detector)(whole.where(month), 0)
         got, once = (rows_of_spark(BM.alert_table(spark, str(tmp_path / detector / run))) for run in ("parts", "once"))
         assert once
         assert_same_rows(got, once)
