@@ -57,7 +57,9 @@ def funnel(users: DataFrame, steps: list[tuple[str, DataFrame]], start, end, hou
         later = events.where((F.col("ts") > lo) & (F.col("ts") <= hi + window)).select(
             F.col("user_id").alias("e_user"), "ts", F.pmod(F.xxhash64("ts"), F.lit(spread)).alias("e_part"))
         known = reached.columns
-        parts = reached.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+        # Users lost earlier have nothing to look up.
+        last_part = F.when(F.col(f"t{i}").isNull(), 0).otherwise(spread - 1)
+        parts = reached.withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
         cond = ((F.col("user_id") == F.col("e_user")) & (F.col("part") == F.col("e_part"))
                 & (F.col("ts") > F.col(f"t{i}")) & (F.col("ts") <= F.col("deadline")))
         reached = parts.join(later, cond, "left").groupBy(*known).agg(F.min("ts").alias(f"t{i + 1}"))
