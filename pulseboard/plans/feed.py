@@ -73,7 +73,10 @@ def dashboard_daily_kpis(spark: SparkSession, tables: str, start: str = ACTIVITY
     kpis = D.daily_kpis(load(spark, tables, "feed_actions"), load(spark, tables, "message_actions"),
                         load(spark, tables, "app_users"), load(spark, tables, "shop_orders"), s, e)
     path = f"{out_dir or job_dir(spark, 'dashboard_daily_kpis')}/daily_kpis"
-    write_partitions(kpis.repartition("day"), path, "day")
+    # Held while it is written: the few rows would otherwise end up in one task that writes every day's file.
+    kpis = kpis.repartition("day").persist()
+    write_partitions(kpis, path, "day")
+    kpis.unpersist()
     back = spark.read.schema(kpis.schema).parquet(path)
     return back.where((F.col("day") >= F.lit(s)) & (F.col("day") < F.lit(e))).select(*kpis.columns)
 
