@@ -9,7 +9,9 @@ short run of units inside it with the smallest hash. Equal windows have equal an
 3. the text under the other runs, copies combined, is dealt by anchor to indexes that each
    see every place where their windows could occur.
 
-The index is a parameter: it finds the repeated windows among the texts it is given.
+The index is a parameter: it finds the repeated windows among the texts it is given. An
+anchor inside a very common phrase can have more different texts around it than one index
+may hold. Their windows are then counted one by one, by digest, which spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.llm.common import SavedTable, checkpointed
@@ -33,6 +35,8 @@ PLACE = np.uint64((1 << 20) - 1)
 FACTOR, INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 # Bytes of text that one index takes in, and that leave a task at one time.
 INDEX_BYTES = 3 << 19
+# Different texts around one anchor that an index takes in.
+INDEX_PASSAGES = 1 << 12
 SENT_BYTES = 16 << 20
 
 
@@ -44,12 +48,11 @@ class Windows:
     window: int
     anchor: int
 
-    def units(self, text: str) -> tuple[bytes, np.ndarray, np.ndarray]:
-        """The text's bytes, and where each unit starts and ends in them. Words are joined by one space."""
+    def units(self, data: bytes) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """The text, and where each unit starts and ends in it. Words are joined by one space."""
         if not self.words:
-            data = text.encode()
             return data, (places := np.arange(len(data) + 1))[:-1], places[1:]
-        words = text.encode().split()
+        words = data.split()
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
         return b" ".join(words), np.concatenate([[0], ends[:-1] + 1]) if words else ends, ends
 
@@ -84,7 +87,7 @@ def _leftmost_smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 def anchored_runs(text: str, kind: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor: the anchor's hash, the first window and how many there are."""
-    data, starts, ends = kind.units(text)
+    data, starts, ends = kind.units(text.encode())
     keys, firsts, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for at in range(0, len(starts) - kind.window + 1, PIECE):
         stop = min(len(starts), at + PIECE + kind.window - 1)
@@ -118,7 +121,7 @@ def _cut(docs: DataFrame, kind: Windows) -> DataFrame:
         columns = ["key", "doc_id", "first", "digest", "passage"]
         for part in parts:
             for doc_id, text, runs in zip(part["doc_id"], part["text"], part["runs"]):
-                data, starts, ends = kind.units(text)
+                data, starts, ends = kind.units(text.encode())
                 for run in runs:
                     passage = data[starts[run["first"]]:ends[run["first"] + run["count"] + kind.window - 2]]
                     rows.append((run["key"], doc_id, run["first"], xxhash.xxh3_128_digest(passage), passage))
@@ -166,6 +169,32 @@ def _indexed(passages: DataFrame, find: Index) -> DataFrame:
     return passages.mapInPandas(batches, "digest binary, begin int, end int")
 
 
+def _counted(passages: DataFrame, kind: Windows) -> DataFrame:
+    """What ``_indexed`` finds, by counting the digests of all windows of (digest, passage, copies)."""
+    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for at in range(0, len(part), 1000):
+                some = part[at:at + 1000]
+                sizes, digests = [], []
+                for passage in some["passage"]:
+                    data, starts, ends = kind.units(passage)
+                    found = [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(starts.tolist(), ends[kind.window - 1:].tolist())]
+                    sizes.append(len(found))
+                    digests += found
+                w1, w2 = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
+                yield pd.DataFrame({"digest": some["digest"].repeat(sizes).to_numpy(), "copies": some["copies"].repeat(sizes).to_numpy(),
+                                    "at": np.concatenate([np.arange(n) for n in sizes]), "w1": w1, "w2": w2})
+
+    windows = passages.select("digest", "passage", "copies").mapInPandas(batches, "digest binary, copies long, at int, w1 long, w2 long")
+    # Kept apart, so that Spark can split a window with very many places in the join.
+    repeated = checkpointed(windows.groupBy("w1", "w2").agg(F.sum("copies").alias("n")).filter("n > 1").select("w1", "w2"))
+    starts = windows.join(repeated, ["w1", "w2"], "left_semi").select("digest", "at")
+    # Starts in a row, of which a passage has few, make one span.
+    row = F.row_number().over(Window.partitionBy("digest").orderBy("at"))
+    return (starts.withColumn("series", F.col("at") - row).groupBy("digest", "series")
+            .agg(F.min("at").alias("begin"), (F.max("at") + kind.window).alias("end")).drop("series"))
+
+
 def repeated_spans(docs: DataFrame, kind: Windows, find: Index) -> DataFrame:
     """(doc_id, spans): the units covered by windows that also start elsewhere in ``docs`` (doc_id, text).
 
@@ -177,10 +206,15 @@ def repeated_spans(docs: DataFrame, kind: Windows, find: Index) -> DataFrame:
     wanted = runs.df.join(shared, "key", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("key", "first", "count")).alias("runs"))
     passages = SavedTable(_cut(docs.join(wanted, "doc_id"), kind))
     runs.drop()
-    distinct = passages.df.groupBy("key", "digest", "passage").agg(F.count("*").alias("copies"))
+    texts_of = passages.df.select("key", "digest").distinct().groupBy("key").count()
+    crowded = checkpointed(texts_of.filter(F.col("count") > INDEX_PASSAGES).select("key"))
+    combined = lambda how: (passages.df.join(crowded, "key", how).groupBy("key", "digest", "passage")
+                            .agg(F.count("*").alias("copies")))
     total = passages.df.agg(F.sum(F.octet_length("passage"))).first()[0] or 0
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / (8 * INDEX_BYTES)))
-    found = _indexed(distinct.repartition(tasks, "key").sortWithinPartitions("key"), find)
+    found = _indexed(combined("left_anti").repartition(tasks, "key").sortWithinPartitions("key"), find)
+    if not crowded.isEmpty():
+        found = found.unionByName(_counted(combined("left_semi"), kind))
     placed = passages.df.select("digest", "doc_id", "first").join(found, "digest")
     span = F.struct((F.col("first") + F.col("begin")).alias("begin"), (F.col("first") + F.col("end")).alias("end"))
     return placed.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
@@ -195,7 +229,7 @@ def without_spans(docs: DataFrame, spans: DataFrame, kind: Windows) -> DataFrame
         for part in parts:
             rows = []
             for doc_id, text, found in zip(part["doc_id"], part["text"], part["spans"]):
-                data, starts, ends = kind.units(text)
+                data, starts, ends = kind.units(text.encode())
                 if found is None:
                     rows.append((doc_id, data, len(starts), 0, 0))
                     continue
