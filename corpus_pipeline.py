@@ -2,7 +2,8 @@
 
 Each stage works on what its predecessor kept: documents of poor quality go, then exact
 copies, then near copies, then passages that repeat between documents; what is left is
-packed into token sequences.
+packed into token sequences. Rows without an id are dropped, a null text counts as empty, and
+an empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -11,18 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.llm import block_naming, jobs, packing, quality, simhash, suffix_array, tokens
-from pulseboard.llm.common import documents, texts
+from pulseboard.llm.common import documents, one_per_id, texts
 from pulseboard.session import job_dir
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; all of them if no label is there to learn from."""
     model = jobs.quality_model(texts(docs), sf_dir)
+    if not model.trained:
+        return docs
     return quality.scored(docs, model).filter(F.col("score") >= jobs.GOOD).select(*docs.columns)
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of exact copies."""
+    """One document of each group of exact copies; of rows that share an id, one stays."""
+    docs = one_per_id(docs)
     kept = block_naming.exact_duplicates(docs).filter("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 

@@ -19,11 +19,16 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     A null text counts as empty and rows without an id are left out. Where an id is
     repeated, the largest of its texts stands for it.
     """
-    out = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    out = out.filter(F.col("doc_id").isNotNull())
-    if out.groupBy("doc_id").count().filter("count > 1").isEmpty():
-        return out
-    return out.groupBy("doc_id").agg(F.max("text").alias("text"))
+    return one_per_id(docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")))
+
+
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that have a doc_id, one for each: that with the largest text."""
+    docs = docs.filter(F.col("doc_id").isNotNull())
+    if docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return docs
+    largest = F.max_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row")
+    return docs.groupBy("doc_id").agg(largest).select("row.*")
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,6 +107,11 @@ class Model:
     layers: list[np.ndarray]
     temperature: float = 1.0
 
+    @property
+    def trained(self) -> bool:
+        """Whether there were labels to learn from; without, every score is 0.5."""
+        return bool(self.layers)
+
     def pooled(self, places: np.ndarray) -> np.ndarray:
         """Mean vector of a document's words; zero without words."""
         total = sum((self.vectors[places[i:i + CHUNK]].sum(0, dtype=np.float64) for i in range(0, len(places), CHUNK)),
@@ -114,6 +119,8 @@ class Model:
         return total[:SIZE] / max(total[SIZE], 1e-9)
 
     def logits(self, pooled: np.ndarray) -> np.ndarray:
+        if not self.trained:
+            return np.zeros(len(pooled))
         first, bias, second, offset = self.layers
         hidden = np.maximum((pooled - self.centre) / self.scale @ first + bias, 0)
         return (hidden @ second + offset)[:, 0] / self.temperature
@@ -166,6 +173,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, seed: in
 
     Word vectors come from all documents, the network from at most ``max_labelled`` labelled
     ones, picked by a hash of their id. Labels that are null or have no document are ignored.
+    Without any other the model is not ``trained`` and gives every text 0.5.
     """
     vectors = weighted_vectors(word_vectors(docs, seed))
     sample = (labels.filter("label IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -183,7 +191,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, seed: in
     rows = (docs.join(F.broadcast(sample), "doc_id").select("doc_id", "label", "text")
             .mapInPandas(features, f"doc_id {id_type}, label int, x array<double>").orderBy("doc_id").collect())
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        return pool
     return train_network(np.array([r["x"] for r in rows]), np.array([r["label"] for r in rows], float), vectors, seed=seed)
 
 

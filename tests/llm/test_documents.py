@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from pulseboard.llm import block_naming, components, fm_index, packing, quality, shuffling, simhash, suffix_array, tokens
-from pulseboard.llm.common import digest_pair, texts
+from pulseboard.llm.common import digest_pair, one_per_id, texts
 from pulseboard.llm.windows import Windows, anchored_runs
 
 SCHEMA = "doc_id long, text string, keep_id string, score string, shard string"
@@ -50,8 +50,9 @@ def none(spark):
 
 
 def test_repeated_ids_keep_the_largest_text(spark):
-    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, None)], "doc_id long, text string")
+    df = spark.createDataFrame([(1, "a", "x"), (1, "b", "y"), (1, None, "z"), (2, None, "x")], "doc_id long, text string, source string")
     assert sorted(map(tuple, texts(df).collect())) == [(1, "b"), (2, "")]
+    assert sorted(map(tuple, one_per_id(df).collect())) == [(1, "b", "y"), (2, None, "x")]
 
 
 def clashing_digest(column, seed):
@@ -143,11 +144,13 @@ def cut(units, window, places):
     return gone
 
 
+@pytest.mark.parametrize("passages", [1 << 12, 1])
 @pytest.mark.parametrize("operator, split, join, window", [
     (fm_index.without_repeated_words, lambda t: t.encode().split(), b" ".join, 35),
     (suffix_array.without_repeated_bytes, lambda t: list(t.encode()), bytes, 200),
 ])
-def test_repeats_are_removed(docs, rows, operator, split, join, window):
+def test_repeats_are_removed(docs, rows, monkeypatch, operator, split, join, window, passages):
+    monkeypatch.setattr("pulseboard.llm.windows.INDEX_PASSAGES", passages)
     units = {i: split(text or "") for i, text, *_ in rows}
     places = Counter(tuple(u[a:a + window]) for u in units.values() for a in range(len(u) - window + 1))
     got = {r.doc_id: r for r in operator(docs).collect()}
@@ -224,6 +227,12 @@ def test_quality_scores_on_held_out_rows(spark):
     assert scores[900] == scores[901] and 0 <= scores[900] <= 1
 
 
+def test_quality_without_labels_is_undecided(spark, docs, none):
+    model = quality.fit(texts(docs), spark.createDataFrame([(0, None), (-1, 1)], "doc_id long, label int"))
+    assert not model.trained and {r.score for r in quality.scored(docs, model).collect()} == {0.5}
+    assert quality.scored(none, quality.fit(texts(none), none.selectExpr("doc_id", "0 AS label"))).count() == 0
+
+
 def test_empty_tables(none):
     assert block_naming.exact_duplicates(none).count() == 0
     assert simhash.near_duplicates(none).count() == 0
