@@ -1,6 +1,7 @@
 """Token ids written in training order: fixed-stride binary shards in shuffled order.
 
-Documents are cut into sequences, and a keyed Feistel network gives every sequence its slot.
+Documents laid end to end are cut into sequences, and a keyed Feistel network gives every
+sequence its slot.
 The network permutes a power of four; a slot beyond the number of sequences is sent through
 again until it falls inside, which leaves a permutation of exactly the sequences. Each shard
 holds a range of slots at a fixed number of bytes each, so a reader can start or resume at
@@ -46,47 +47,52 @@ def slots(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _tokenised(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
-    """Ids of each document, with a closing end-of-text token, and which sequence of its task it starts with."""
+def _sequences(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
+    """Sequences of ``length`` ids cut from each task's documents laid end to end, and which documents lie in them."""
     def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task, before = TaskContext.get().partitionId(), 0
+        columns = ["task", "number", "ids", "doc_ids", "pieces", "starts"]
+        task, number = TaskContext.get().partitionId(), 0
+        held, inside = array("H"), []
         for part in parts:
-            ids = [array("H", token_ids(text, vocabulary) + [PADDING]) for text in part["text"]]
-            sequences = np.array([-(-len(i) // length) for i in ids], dtype=np.int64)
-            firsts = before + np.cumsum(sequences) - sequences
-            before += int(sequences.sum())
-            yield pd.DataFrame({"doc_id": part["doc_id"], "task": task, "first": firsts, "sequences": sequences,
-                                "ids": [i.tobytes() for i in ids]})
+            rows = []
+            for doc_id, text in zip(part["doc_id"], part["text"]):
+                ids, at, piece = array("H", token_ids(text, vocabulary) + [PADDING]), 0, 0
+                while at < len(ids):
+                    inside.append((doc_id, piece, len(held)))
+                    taken = ids[at:at + length - len(held)]
+                    held, at, piece = held + taken, at + len(taken), piece + 1
+                    if len(held) == length:
+                        rows.append((task, number, held.tobytes(), *map(list, zip(*inside))))
+                        number, held, inside = number + 1, array("H"), []
+            yield pd.DataFrame(rows, columns=columns)
+        if held:
+            yield pd.DataFrame([(task, number, held.tobytes(), *map(list, zip(*inside)))], columns=columns)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInPandas(batches, f"doc_id {id_type}, task int, first long, sequences long, ids binary")
+    return docs.mapInPandas(batches, f"task int, number long, ids binary, doc_ids array<{id_type}>, pieces array<int>, starts array<int>")
 
 
 def write_shards(docs: DataFrame, folder: str, vocabulary: str, length: int = 512, shard_sequences: int = 1 << 14,
                  key: int = 0) -> DataFrame:
-    """Write the tokens of (doc_id, text) to ``folder`` and return where each sequence is.
-
-    A document's ids and a closing end-of-text token are cut into sequences of ``length``,
-    the last one padded with that token. Ids are little-endian unsigned 16-bit numbers.
-    Returns (doc_id, piece, slot, shard, byte_offset, n_tokens, ids_crc32), the CRC-32 being
-    that of the sequence's ids without padding. ``folder`` is a path or URI that all
-    executors share. A file appears under its name only when complete. An empty table
-    writes no file.
+    """Write the tokens of (doc_id, text) to ``folder`` and return where each document is.
+
+    Documents, each closed by an end-of-text token, are laid end to end and cut into sequences
+    of ``length``; only the last sequence of a task is padded, with that token. Ids are
+    little-endian unsigned 16-bit numbers. Returns (doc_id, piece, slot, shard, byte_offset,
+    n_tokens, ids_crc32), one row for each part of a document in a sequence: its pieces in
+    order, from 0, are the whole document. ``folder`` is a path or URI that all executors
+    share. A file appears under its name only when complete. An empty table writes no file.
     """
-    saved = SavedTable(_tokenised(docs, vocabulary, length))
+    saved = SavedTable(_sequences(docs, vocabulary, length))
     # One row per task that wrote a part of the table.
-    tasks = saved.df.groupBy("task").agg(F.sum("sequences").alias("n"))
-    starts = tasks.selectExpr("task", "n", "sum(n) OVER (ORDER BY task) - n AS start")
-    total = saved.df.agg(F.sum("sequences")).first()[0] or 0
+    tasks = saved.df.groupBy("task").agg(F.count("*").alias("n"))
+    starts = tasks.selectExpr("task", "sum(n) OVER (ORDER BY task) - n AS before")
+    total = saved.df.count()
     stride, id_type = 2 * length, docs.schema["doc_id"].dataType.simpleString()
 
-    def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            pieces = np.concatenate([np.arange(n) for n in part["sequences"]]) if len(part) else np.zeros(0, np.int64)
-            slot = slots(part["number"].repeat(part["sequences"]).to_numpy() + pieces, total, key)
-            yield pd.DataFrame({
-                "shard": slot // shard_sequences, "slot": slot, "doc_id": part["doc_id"].repeat(part["sequences"]).to_numpy(),
-                "piece": pieces, "ids": [ids[at:at + stride] for ids in part["ids"] for at in range(0, len(ids), stride)]})
+    @F.pandas_udf("long")
+    def slot_of(numbers: pd.Series) -> pd.Series:
+        return pd.Series(slots(numbers.to_numpy(), total, key))
 
     def write(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
@@ -99,26 +105,28 @@ def write_shards(docs: DataFrame, folder: str, vocabulary: str, length: int = 51
                 files.move(f"{name}.{attempt}", name)
 
         for part in parts:
-            offsets = part["slot"] % shard_sequences * stride
-            for into, ids in zip(part["shard"], part["ids"]):
-                if into != shard:
+            rows = []
+            for slot, ids, doc_ids, pieces, begins in part.itertuples(index=False):
+                if slot // shard_sequences != shard:
                     finish()
-                    shard, name = into, f"{root}/shard-{into:06d}.bin"
+                    shard = slot // shard_sequences
+                    name = f"{root}/shard-{shard:06d}.bin"
                     out = files.open_output_stream(f"{name}.{attempt}")
                 out.write(ids + np.full((stride - len(ids)) // 2, PADDING, "<u2").tobytes())
-            yield pd.DataFrame({"doc_id": part["doc_id"], "piece": part["piece"], "slot": part["slot"], "shard": part["shard"],
-                                "byte_offset": offsets, "n_tokens": part["ids"].str.len() // 2,
-                                "ids_crc32": [zlib.crc32(ids) for ids in part["ids"]]})
+                offset, ends = slot % shard_sequences * stride, [*begins[1:], len(ids) // 2]
+                for doc_id, piece, begin, end in zip(doc_ids, pieces, begins, ends):
+                    rows.append((doc_id, piece, slot, shard, offset + 2 * begin, end - begin, zlib.crc32(ids[2 * begin:2 * end])))
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "slot", "shard", "byte_offset", "n_tokens", "ids_crc32"])
         finish()
 
     if total:
         path = docs.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(docs.sparkSession._jsc.hadoopConfiguration()).mkdirs(path)
-    numbered = saved.df.join(F.broadcast(starts), "task").withColumn("number", F.col("start") + F.col("first"))
     index = SavedTable(
-        numbered.select("doc_id", "number", "sequences", "ids")
-        .mapInPandas(cut, f"shard int, slot long, doc_id {id_type}, piece int, ids binary")
-        .repartitionById(max(1, math.ceil(total / shard_sequences)), F.col("shard")).sortWithinPartitions("slot")
+        saved.df.join(F.broadcast(starts), "task")
+        .select(slot_of(F.col("before") + F.col("number")).alias("slot"), "ids", "doc_ids", "pieces", "starts")
+        .repartitionById(max(1, math.ceil(total / shard_sequences)), F.floor(F.col("slot") / shard_sequences).cast("int"))
+        .sortWithinPartitions("slot")
         .mapInPandas(write, f"doc_id {id_type}, piece int, slot long, shard int, byte_offset long, n_tokens int, ids_crc32 long"))
     saved.drop()
     return index.df

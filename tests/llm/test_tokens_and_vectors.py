@@ -59,12 +59,18 @@ def test_shards_hold_every_token_once(spark, tmp_path):
     made = [(i, text * (1 + i)) for i, text in enumerate([*TEXTS, "some words here "])]
     df = spark.createDataFrame([*made, (99, None)], "doc_id long, text string").repartition(3)
     index = training_order.write_shards(texts(df), str(tmp_path / "out"), tokens.vocabulary(), length=16, shard_sequences=10).collect()
-    assert sorted(r.slot for r in index) == list(range(len(index)))
-    found = {}
+    assert {r.slot for r in index} == set(range(1 + max(r.slot for r in index)))
+    found, tokens_in = {}, {}
     for r in sorted(index, key=lambda r: (r.doc_id, r.piece)):
-        row = training_order.read_slots(str(tmp_path / "out" / f"shard-{r.shard:06d}.bin"), r.byte_offset // 32, 1, length=16)[0]
-        assert zlib.crc32(row[:r.n_tokens].tobytes()) == r.ids_crc32 and (row[r.n_tokens:] == training_order.PADDING).all()
-        found.setdefault(r.doc_id, []).extend(row[:r.n_tokens].tolist())
+        row = training_order.read_slots(str(tmp_path / "out" / f"shard-{r.shard:06d}.bin"), r.slot % 10, 1, length=16)[0]
+        begin = r.byte_offset % 32 // 2
+        assert r.byte_offset // 32 == r.slot % 10 and r.shard == r.slot // 10
+        assert zlib.crc32(row[begin:begin + r.n_tokens].tobytes()) == r.ids_crc32
+        assert r.piece == 0 or begin == 0
+        found.setdefault(r.doc_id, []).extend(row[begin:begin + r.n_tokens].tolist())
+        tokens_in[r.slot] = tokens_in.get(r.slot, 0) + r.n_tokens
+    # Only the last sequence of each of the three tasks can have room left.
+    assert max(tokens_in.values()) == 16 and sum(n < 16 for n in tokens_in.values()) <= 3
     assert found == {i: [*tokens.token_ids(t, tokens.vocabulary()), training_order.PADDING] for i, t in [*made, (99, "")]}
     none = training_order.write_shards(texts(df.limit(0)), str(tmp_path / "none"), tokens.vocabulary())
     assert none.count() == 0
