@@ -143,7 +143,8 @@ def _indexed(passages: DataFrame, find: Index) -> DataFrame:
     """Spans of repeated windows in each distinct passage, by one index for some anchors at a time."""
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         passage, begin, end = find(rows["passage"].tolist(), rows["copies"].to_numpy())
-        return pd.DataFrame({"digest": rows["digest"].to_numpy()[passage], "begin": begin, "end": end})
+        digests = rows["passage"].map(xxhash.xxh3_128_digest).to_numpy()
+        return pd.DataFrame({"digest": digests[passage], "begin": begin, "end": end})
 
     def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -170,7 +171,7 @@ def _indexed(passages: DataFrame, find: Index) -> DataFrame:
 
 
 def _counted(passages: DataFrame, kind: Windows) -> DataFrame:
-    """What ``_indexed`` finds, by counting the digests of all windows of (digest, passage, copies)."""
+    """What ``_indexed`` finds, by counting the digests of all windows of (passage, copies)."""
     def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for at in range(0, len(part), 1000):
@@ -182,12 +183,12 @@ def _counted(passages: DataFrame, kind: Windows) -> DataFrame:
                     sizes.append(len(found))
                     digests += found
                 w1, w2 = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
-                yield pd.DataFrame({"digest": some["digest"].repeat(sizes).to_numpy(), "copies": some["copies"].repeat(sizes).to_numpy(),
+                yield pd.DataFrame({"digest": some["passage"].map(xxhash.xxh3_128_digest).repeat(sizes).to_numpy(), "copies": some["copies"].repeat(sizes).to_numpy(),
                                     "at": np.concatenate([np.arange(n) for n in sizes]), "w1": w1, "w2": w2})
 
-    windows = passages.select("digest", "passage", "copies").mapInPandas(batches, "digest binary, copies long, at int, w1 long, w2 long")
+    windows = passages.select("passage", "copies").mapInPandas(batches, "digest binary, copies long, at int, w1 long, w2 long")
     # Kept apart, so that Spark can split a window with very many places in the join.
-    repeated = checkpointed(windows.groupBy("w1", "w2").agg(F.sum("copies").alias("n")).filter("n > 1").select("w1", "w2"))
+    repeated = SavedTable(windows.groupBy("w1", "w2").agg(F.sum("copies").alias("n")).filter("n > 1").select("w1", "w2")).df
     starts = windows.join(repeated, ["w1", "w2"], "left_semi").select("digest", "at")
     # Starts in a row, of which a passage has few, make one span.
     row = F.row_number().over(Window.partitionBy("digest").orderBy("at"))
@@ -202,13 +203,16 @@ def repeated_spans(docs: DataFrame, kind: Windows, find: Index) -> DataFrame:
     """
     runs = SavedTable(_runs(docs, kind))
     # Kept apart, so that Spark can split an anchor with very many runs in the join.
-    shared = checkpointed(runs.df.groupBy("key").count().filter("count > 1").select("key"))
+    shared = checkpointed(runs.df.groupBy("key").count().filter("count > 1"))
     wanted = runs.df.join(shared, "key", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("key", "first", "count")).alias("runs"))
     passages = SavedTable(_cut(docs.join(wanted, "doc_id"), kind))
     runs.drop()
-    texts_of = passages.df.select("key", "digest").distinct().groupBy("key").count()
-    crowded = checkpointed(texts_of.filter(F.col("count") > INDEX_PASSAGES).select("key"))
-    combined = lambda how: (passages.df.join(crowded, "key", how).groupBy("key", "digest", "passage")
+    # Saved tables have a known size, so Spark sends these few keys to all tasks and leaves the texts in place.
+    common = SavedTable(shared.filter(F.col("count") > INDEX_PASSAGES).select("key"))
+    texts_of = passages.df.join(common.df, "key", "left_semi").select("key", "digest").distinct().groupBy("key").count()
+    crowded = SavedTable(texts_of.filter(F.col("count") > INDEX_PASSAGES).select("key")).df
+    common.drop()
+    combined = lambda how: (passages.df.join(crowded, "key", how).groupBy("key", "passage")
                             .agg(F.count("*").alias("copies")))
     total = passages.df.agg(F.sum(F.octet_length("passage"))).first()[0] or 0
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / (8 * INDEX_BYTES)))
