@@ -2,7 +2,8 @@
 
 A fast pseudo-rotation, random signs and a Hadamard transform three times over, turns a
 vector; its hash is the axis it then lies nearest to, with a sign. Every vector is filed
-once in each of several tables, and a query looks at the axes it lies nearest to in each.
+in each of several tables, and a query looks at the axes it lies nearest to in each. A long
+vector has large inner products with queries at wide angles too, so it is filed at more axes.
 Candidates are ranked by exact inner products in blocks: a place with many vectors or
 queries is split, so no task holds more than a block of each.
 """
@@ -42,24 +43,25 @@ def rotated(vectors: np.ndarray, table: int, tables: int, seed: int) -> np.ndarr
     return out
 
 
-def _filed(vectors: DataFrame, tables: int, probes: int | None, seed: int, longest: float | None) -> DataFrame:
+def _filed(vectors: DataFrame, tables: int, probes: int | None, seed: int, usual: float | None = None) -> DataFrame:
     """Each (id, vector) at the ``probes`` nearest signed axes of every table, or at all.
 
-    With ``longest``, vectors get one more component that makes them all that long, so that
-    the largest inner product with a query is the smallest angle; queries get a zero.
+    With ``usual``, a vector that is n times as long as that is filed at n times as many axes.
     """
     def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             rows = np.stack(part["vector"].to_numpy()).astype(np.float64) if len(part) else np.zeros((0, 1))
-            if longest is not None:
-                rest = np.sqrt(np.maximum(longest ** 2 - (rows ** 2).sum(1, keepdims=True), 0))
-                rows = np.hstack([rows, rest])
+            times = np.ones(len(rows)) if usual is None else np.fmax(1, np.rint(np.linalg.norm(rows, axis=1) / usual))
             for table in range(tables):
                 turned = rotated(rows, table, tables, seed)
                 both = np.hstack([turned, -turned])
-                axes = np.argsort(-both, axis=1, kind="stable")[:, :probes]
-                for axis in axes.T:
-                    yield pd.DataFrame({"place": table * both.shape[1] + axis, "id": part["id"], "vector": part["vector"]})
+                wanted = both.shape[1] if probes is None else probes * times
+                axes = np.argsort(-both, axis=1, kind="stable")
+                for rank, axis in enumerate(axes.T):
+                    near = np.broadcast_to(rank < wanted, len(rows))
+                    if not near.any():
+                        break
+                    yield pd.DataFrame({"place": table * both.shape[1] + axis[near], "id": part["id"][near], "vector": part["vector"][near]})
 
     return vectors.mapInPandas(batches, "place int, id long, vector array<double>")
 
@@ -116,17 +118,17 @@ def nearest(vectors: DataFrame, is_query: Callable[[Column], Column], id_col: st
     finite = "forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
     rows = rows.filter(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x <> 0)").distinct()
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    shortest, longest = rows.agg(F.min(norm), F.max(norm)).first()
-    spread = longest if longest and longest > shortest * 1.001 else None
+    # The mean length without the longest few, so that one huge vector does not make all others seem short.
+    lengths = rows.agg(F.percentile_approx(norm, [(i + 0.5) / 100 for i in range(100)])).first()[0]
+    usual = sum(lengths) / len(lengths) if lengths else None
     queries = rows.filter(is_query(F.col("id")))
-    query_length = None if spread is None else 0.0
     # Of equal vectors only the smallest ids can be among the nearest: one more than k, as a query skips itself.
     same = Window.partitionBy("vector").orderBy("id")
     distinct = rows.withColumn("copy", F.row_number().over(same)).filter(F.col("copy") <= k + 1).select("id", "vector")
-    filed = checkpointed(_filed(distinct, tables, 1, seed, spread))
-    found = checkpointed(_ranked(_filed(queries, tables, probes, seed, query_length), filed, k))
+    filed = checkpointed(_filed(distinct, tables, 1, seed, usual))
+    found = checkpointed(_ranked(_filed(queries, tables, probes, seed), filed, k))
     short = queries.join(found.filter(F.col("rank") == k), F.col("id") == F.col("query_id"), "left_anti")
     if not short.isEmpty():
-        rest = _ranked(_filed(short, 1, None, seed, query_length), filed, k)
+        rest = _ranked(_filed(short, 1, None, seed), filed, k)
         found = found.join(short, F.col("id") == F.col("query_id"), "left_anti").unionByName(rest)
     return found.select("query_id", "rank", "vec_id", "score")

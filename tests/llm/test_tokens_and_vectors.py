@@ -103,6 +103,24 @@ def test_nearest_vectors(spark, lengths):
     assert len(neighbours(found) & neighbours(want)) >= 0.9 * len(want)
 
 
+@pytest.mark.parametrize("lengths", ["one long", "spread", "spread and one long"])
+def test_neighbours_are_found_whatever_the_lengths(spark, lengths):
+    random = np.random.default_rng(3)
+    rows = random.normal(size=(2000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    if lengths != "one long":
+        rows *= random.lognormal(sigma=1, size=(2000, 1))
+    if lengths != "spread":
+        rows[7] *= 3 if lengths == "one long" else 1e4
+    df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest.nearest(df, lambda i: i % 20 == 0).collect()}
+    products = rows[::20] @ rows.T
+    products[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    want = {(20 * q, v) for q, near in enumerate(np.argsort(-products, axis=1)[:, :20].tolist()) for v in near}
+    recall = len(found & want) / len(want)
+    assert len(found) == len(want) and recall >= 0.9, recall
+
+
 def test_few_vectors_are_all_found(spark):
     df = spark.createDataFrame([(i, [1.0, float(i), -float(i % 3)]) for i in range(8)], "vec_id long, embedding array<float>")
     got = nearest.nearest(df, lambda i: i % 5 == 0, tables=1, probes=1).collect()
