@@ -30,11 +30,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document lies in 24 shuffled shards, and where it would with one shard more."""
+    """Write all documents in 24 shuffled shards, and return where each lies and would lie with one shard more."""
     docs = texts(documents(spark, folder)).withColumn("size", F.octet_length("text") + F.lit(8).cast("long"))
     dealt = shuffling.shuffled_shards(docs, "doc_id", F.col("size"), SHARDS)
-    return dealt.select("doc_id", "size", F.crc32("text").alias("text_crc32"), F.lit("key").alias("law"), "shard",
-                        "slot", shuffling.shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
+    written = shuffling.write_shards(dealt, job_dir(spark, "shuffled_shards"))
+    return written.select("doc_id", "size", F.crc32("text").alias("text_crc32"), F.lit("key").alias("law"), "shard",
+                          "slot", shuffling.shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
 
 
 def packed(docs: DataFrame) -> DataFrame:

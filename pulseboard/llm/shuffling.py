@@ -51,7 +51,11 @@ def shuffled_shards(df: DataFrame, key: str, size: Column, shards: int, seed: in
             .select("item.row.*", "shard", "bucket", (F.col("first") + F.col("pos")).alias("slot")))
 
 
-def write_shards(shuffled: DataFrame, path: str) -> None:
-    """Write the result of ``shuffled_shards`` as one folder per shard and bucket, each in slot order."""
+def write_shards(shuffled: DataFrame, path: str) -> DataFrame:
+    """Write the result of ``shuffled_shards`` as one folder per shard and bucket, each in slot order.
+
+    Returns the table as it was written.
+    """
     (shuffled.sortWithinPartitions("shard", "bucket", "slot")
      .write.partitionBy("shard", "bucket").parquet(path))
+    return shuffled.sparkSession.read.schema(shuffled.schema).parquet(path)

@@ -9,11 +9,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from pulseboard.llm import block_naming, components, fm_index, packing, quality, shuffling, simhash, suffix_array, tokens
+from pulseboard.llm import block_naming, components, fm_index, jobs, packing, quality, shuffling, simhash, suffix_array, tokens
 from pulseboard.llm.common import digest_pair, one_per_id, texts
 from pulseboard.llm.windows import Windows, anchored_runs
 
@@ -136,6 +137,20 @@ def test_shuffled_shards(docs, rows):
     assert all(r.grown in (r.shard, 3) for r in grown)
 
 
+def test_shuffled_documents_are_written(spark, docs, rows, tmp_path, monkeypatch):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(jobs, "job_dir", lambda _, job: f"{tmp_path}/{job}")
+    places = {(r.shard, r.slot): r.doc_id for r in jobs.shuffled_document_shards(spark, str(tmp_path)).collect()}
+    found = {}
+    for shard in range(jobs.SHARDS):
+        files = sorted((tmp_path / "shuffled_shards" / f"shard={shard}").glob("bucket=*/*.parquet"))
+        held = [r for file in files for r in pq.ParquetFile(file).read().to_pylist()]
+        assert [r["slot"] for r in held] == list(range(len(held)))
+        assert all(places[shard, r["slot"]] == r["doc_id"] for r in held)
+        found |= {r["doc_id"]: r["text"] for r in held}
+    assert found == {i: text or "" for i, text, *_ in rows} and len(places) == len(rows)
+
+
 def cut(units, window, places):
     gone = np.zeros(len(units), bool)
     for at in range(len(units) - window + 1):
