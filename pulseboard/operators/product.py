@@ -91,6 +91,15 @@ def step_events(name: str, feed: DataFrame, msgs: DataFrame, orders: DataFrame)
     raise ValueError(f"unknown funnel step {name!r}")
 
 
+def first_touch(activity: DataFrame, channel: str = "channel") -> DataFrame:
+    """(user_id, channel): the channel of each user's earliest event, ``unknown`` if that event has none.
+
+    ``activity`` has user_id, ts, event_id and the channel; of events at the same time, the smallest id counts.
+    """
+    timed = activity.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    return timed.groupBy("user_id").agg(F.min_by(norm_or_unknown(channel), F.struct("ts", "event_id")).alias("channel"))
+
+
 def channel_effectiveness(users: DataFrame, orders: DataFrame, lines: DataFrame, costs: DataFrame,
                           start, end) -> DataFrame:
     """Per acquisition channel of users installed in [start, end): conversion to a buying

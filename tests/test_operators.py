@@ -122,3 +122,12 @@ def test_histogram_puts_maximum_in_last_bin(spark):
     lines = spark.createDataFrame([p[1] for p in pairs], SCHEMAS["order_lines"])
     got = {r["bin"]: r["orders"] for r in S.value_histogram(orders, lines, bins=4).collect()}
     assert got == {1: 1, 2: 0, 3: 1, 4: 2}
+
+
+def test_first_touch_is_the_channel_of_the_earliest_event(spark):
+    later = T0 + dt.timedelta(hours=1)
+    rows = [(3, T0, 1, " Ads"), (2, later, 1, "organic"), (5, T0, 2, "organic"), (4, T0, 2, "ads"),
+            (6, T0, 3, None), (7, later, 3, "ads"), (8, None, 4, "ads"), (9, later, 4, "organic"), (10, T0, None, "ads")]
+    activity = spark.createDataFrame(rows, "event_id long, ts timestamp, user_id long, source string")
+    got = dict(map(tuple, P.first_touch(activity, "source").collect()))
+    assert got == {1: "ads", 2: "ads", 3: "unknown", 4: "organic"}
