@@ -40,11 +40,10 @@ def one_of_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without byte strings that occur elsewhere too; a document left empty goes.
 
-    A cut can split a character; its remains, and replacement characters, are dropped.
+    A cut can split a character; its remains are dropped.
     """
-    cut = suffix_array.without_repeated_bytes(docs)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    cut = cut.select("doc_id", text.alias("new_text")).filter("new_text <> ''")
+    cut = suffix_array.without_repeated_bytes(docs, whole_characters=True)
+    cut = cut.select("doc_id", F.col("kept").cast("string").alias("new_text")).filter("new_text <> ''")
     return (docs.drop("text").join(cut, "doc_id").withColumnRenamed("new_text", "text")
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 

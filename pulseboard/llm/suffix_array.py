@@ -97,13 +97,14 @@ def repeated_bytes(window: int):
 
 
 def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 200,
-                           anchor: int = 48) -> DataFrame:
+                           anchor: int = 48, whole_characters: bool = False) -> DataFrame:
     """Every document without the bytes covered by a ``window``-byte string that also starts elsewhere.
 
     Returns (doc_id, kept, n_units, n_removed, n_spans), where ``kept`` is what is left of
     the UTF-8 text and spans are maximal removed runs. All occurrences go, the first too.
     Nulls, repeated ids and empty tables are treated as in ``texts``. ``anchor`` sets the
     length of the strings by which windows are brought together; it does not change the result.
+    With ``whole_characters``, ``kept`` has no remains of characters that a cut split.
     """
     kind, plain = Windows(False, window, min(anchor, window)), texts(docs, id_col, text_col)
-    return without_spans(plain, repeated_spans(plain, kind, repeated_bytes(window)), kind)
+    return without_spans(plain, repeated_spans(plain, kind, repeated_bytes(window)), kind, whole_characters)

@@ -224,10 +224,11 @@ def repeated_spans(docs: DataFrame, kind: Windows, find: Index) -> DataFrame:
     return placed.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
 
 
-def without_spans(docs: DataFrame, spans: DataFrame, kind: Windows) -> DataFrame:
+def without_spans(docs: DataFrame, spans: DataFrame, kind: Windows, whole_characters: bool = False) -> DataFrame:
     """(doc_id, kept, n_units, n_removed, n_spans): every document's text without the units in its spans.
 
     ``kept`` is binary, since cutting bytes can split a character; words are joined by one space.
+    With ``whole_characters``, what is left of a split character goes too; it does not count as removed.
     """
     def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -243,7 +244,11 @@ def without_spans(docs: DataFrame, spans: DataFrame, kind: Windows) -> DataFrame
                 gone = np.cumsum(change)[:-1] > 0
                 edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
                 keeps = zip([0, *edges[:, 1]], [*edges[:, 0], len(starts)])
-                kept = (b" " if kind.words else b"").join(data[starts[a]:ends[b - 1]] for a, b in keeps if a < b)
+                parts_kept = [data[starts[a]:ends[b - 1]] for a, b in keeps if a < b]
+                if whole_characters:
+                    # The text is valid, so only the edges of its parts can be broken.
+                    parts_kept = [p.decode(errors="ignore").encode() for p in parts_kept]
+                kept = (b" " if kind.words else b"").join(parts_kept)
                 rows.append((doc_id, kept, len(starts), int(gone.sum()), len(edges)))
             yield pd.DataFrame(rows, columns=["doc_id", "kept", "n_units", "n_removed", "n_spans"])
 
