@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.llm import (
-    block_naming, fm_index, nearest, packing, pieces, quality, shuffling, simhash, suffix_array, tokens, training_order,
+    block_naming, divergence, fm_index, nearest, packing, pieces, quality, resampling, shuffling, simhash, suffix_array, tokens,
+    training_order,
 )
-from pulseboard.llm.common import checkpointed, documents, texts
+from pulseboard.llm.common import checkpointed, documents, one_per_id, texts
 from pulseboard.session import job_dir
 
 SHARDS = 24
@@ -93,3 +94,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def training_order_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token ids in shuffled training order, and return where each sequence went."""
     return training_order.write_shards(texts(documents(spark, folder)), job_dir(spark, "training_order"), tokens.vocabulary())
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a twentieth of the documents so that they resemble the ``benchmark`` texts."""
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    scores = resampling.scored(texts(documents(spark, folder)), target)
+    return resampling.drawn(scores, share=5, min_words=20).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_vocabulary_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in vocabulary, and by which terms."""
+    return divergence.source_divergence(one_per_id(documents(spark, folder)))
