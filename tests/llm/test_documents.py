@@ -230,6 +230,17 @@ def test_token_ids_equal_the_tokenizers_library(rows):
         assert tokens.token_ids(text, tokens.vocabulary()) == reference.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("space", [" ", "\t", "\n", " \n\u3000"])
+def test_long_white_space_is_encoded(space):
+    """Over a million characters of white space at the start, in the middle and at the end of made-up texts."""
+    from tokenizers import Tokenizer
+
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    run = space * (1_200_000 // len(space))
+    for text in (run, run + "end", f"start {run}", f"a{run}b {run}, c", f"x{run}<|endoftext|>{run}"):
+        assert tokens.token_ids(text, tokens.vocabulary()) == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_quality_scores_on_held_out_rows(spark):
     draw = random.Random(5)
     good, bad = [f"word{i}" for i in range(200)], [f"junk{i}" for i in range(200)]
