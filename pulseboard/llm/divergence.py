@@ -46,16 +46,21 @@ def _packed(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return eight & ~np.uint64(0) << (np.uint64(64) - np.uint64(8) * kept)
 
 
+def located(texts: list[bytes], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts as one array of ``letters``, and the start, size and text of every run without a 0 in it."""
+    data = letters[np.frombuffer(b"\0".join(texts) + bytes(1), np.uint8)]
+    edges = np.flatnonzero(np.diff(data != 0, prepend=False))
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    return data, starts, sizes, np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
+
+
 def term_counts(texts: list[bytes], groups: np.ndarray) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray]:
     """Group, term, occurrences and documents for every term in each group of texts.
 
     ``groups`` has a number for each text, in ascending order.
     """
-    joined = LETTERS[np.frombuffer(b"\0".join(texts) + bytes(1), np.uint8)]
-    edges = np.flatnonzero(np.diff(joined != 0, prepend=False))
-    starts, sizes = edges[::2], edges[1::2] - edges[::2]
-    data = np.concatenate([joined, np.zeros(2 * int(sizes.max(initial=0)) + 16, np.uint8)])
-    owner = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
+    data, starts, sizes, owner = located(texts, LETTERS)
+    data = np.concatenate([data, np.zeros(2 * int(sizes.max(initial=0)) + 16, np.uint8)])
     out = []
     width = 8
     while width // 2 < sizes.max(initial=0):

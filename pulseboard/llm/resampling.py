@@ -10,39 +10,90 @@ proportion to the exponential of the weights.
 from __future__ import annotations
 
 import math
+import zlib
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm.common import SavedTable, checkpointed
+from pulseboard.llm.divergence import LETTERS, located
 
 BUCKETS = 10_000
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# Everything that separates words: ASCII characters but letters and digits, once A-Z are lower-cased.
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Thresholds counted in one pass over the scores: four halvings at once.
+# Bytes of words: as in terms, and digits too.
+WORD_BYTES = LETTERS.copy()
+WORD_BYTES[0x30:0x3A] = np.arange(0x30, 0x3A)
+# The CRC-32 of each single byte without the inversions at the start and the end.
+CRC_STEPS = np.array([zlib.crc32(bytes([b]), 0xFFFFFFFF) ^ 0xFFFFFFFF for b in range(256)], np.uint32)
+# Longer words leave the loop over places, which would run once per byte for them.
+LONG_WORD = 64
+# Bytes of text that are worked on together, and thresholds counted in one pass: four halvings at once.
+CHUNK = 4 << 20
 CUTS = 16
 
 
-def features(df: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep``, ``n_words`` and ``buckets``: the bucket of every run of one to three words in ``df.text``, repeats included."""
-    lowered = F.translate(F.coalesce("text", F.lit("")), UPPER, UPPER.lower())
-    bucket = lambda run: (F.crc32(run) % BUCKETS).cast("int")
-    after = lambda n: F.slice("words", n + 1, F.greatest(F.size("words") - n, F.lit(0)))
-    # The last runs have no word to follow them and come out as null.
-    follow = lambda runs, n: F.zip_with(runs, after(n), lambda run, word: F.concat(run, F.lit(" "), word))
-    return (df.select(*keep, F.array_remove(F.split(lowered, SEPARATORS), "").alias("words"))
-            .select(*keep, "words", follow(F.col("words"), 1).alias("pairs"))
-            .select(*keep, F.size("words").alias("n_words"),
-                    F.array_compact(F.concat(*[F.transform(runs, bucket) for runs in (F.col("words"), F.col("pairs"), follow(F.col("pairs"), 2))])).alias("buckets")))
+def _extended(crcs: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each CRC-32 continued by the bytes from ``starts`` on."""
+    state = ~crcs
+    by_size = np.argsort(-sizes, kind="stable")
+    long = int(np.count_nonzero(sizes > LONG_WORD))
+    for i in by_size[:long]:
+        state[i] = ~np.uint32(zlib.crc32(data[starts[i]:starts[i] + sizes[i]], int(crcs[i])))
+    short = by_size[long:]
+    left, begin = state[short], starts[short]
+    # Of words in order of size, those with a byte at a place come first.
+    reach = np.searchsorted(-sizes[short], -np.arange(LONG_WORD), side="left")
+    for place, count in enumerate(reach):
+        if not count:
+            break
+        left[:count] = CRC_STEPS[(left[:count] ^ data[begin[:count] + place]) & 0xFF] ^ left[:count] >> 8
+    state[short] = left
+    return ~state
+
+
+def run_buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text and bucket of every run of one to three words, and the number of words in each text."""
+    data, starts, sizes, owner = located(texts, WORD_BYTES)
+    crcs = _extended(np.zeros(len(starts), np.uint32), data, starts, sizes)
+    owners, buckets = [owner], [crcs % BUCKETS]
+    for words in (1, 2):
+        # Runs that have another word of their text behind them go on with a space and that word.
+        more = np.flatnonzero(owner[words:] == owner[:-words])
+        state = ~crcs[more]
+        spaced = ~(CRC_STEPS[(state ^ 0x20) & 0xFF] ^ state >> 8)
+        longer = np.zeros(len(starts), np.uint32)
+        longer[more] = _extended(spaced, data, starts[more + words], sizes[more + words])
+        crcs = longer
+        owners.append(owner[more])
+        buckets.append(crcs[more] % BUCKETS)
+    return np.concatenate(owners), np.concatenate(buckets), np.bincount(owner, minlength=len(texts))
+
+
+def _chunks(part: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
+    """Rows with their texts in UTF-8, some megabytes at a time; one text is never split."""
+    texts = [(text or "").encode() for text in part["text"]]
+    chunk = np.cumsum([len(text) for text in texts]) // CHUNK
+    cuts = [0, *np.flatnonzero(np.diff(chunk)) + 1, len(texts)]
+    for start, stop in zip(cuts, cuts[1:]):
+        if stop > start:
+            yield part[start:stop], texts[start:stop]
 
 
 def bucket_counts(df: DataFrame) -> list[int]:
     """How many runs of words in all of ``df.text`` fall into each bucket."""
-    counts = [0] * BUCKETS
-    for bucket, count in features(df, []).select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().collect():
-        counts[bucket] = count
-    return counts
+    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for part in parts:
+            for _, texts in _chunks(part):
+                counts += np.bincount(run_buckets(texts)[1], minlength=BUCKETS)
+        yield pd.DataFrame({"bucket": np.arange(BUCKETS, dtype=np.int32), "n": counts})
+
+    totals = [0] * BUCKETS
+    for bucket, n in df.select("text").mapInPandas(batches, "bucket int, n long").groupBy("bucket").agg(F.sum("n")).collect():
+        totals[bucket] = n
+    return totals
 
 
 def gains(source: list[int], target: list[int]) -> list[int]:
@@ -57,13 +108,20 @@ def scored(docs: DataFrame, target: DataFrame, seed: int = 42) -> DataFrame:
     ``target`` has a column ``text``. Null texts have no words, and a document without words
     has weight 0. An empty target only favours buckets that are rare in the documents.
     """
-    # A text makes this list of numbers a constant that Spark parses once.
-    table = F.split(F.lit(",".join(map(str, gains(bucket_counts(docs), bucket_counts(target))))), ",").cast("array<bigint>")
-    weight = F.aggregate("buckets", F.lit(0).cast("long"), lambda total, bucket: total + F.get(table, bucket))
+    table = np.array(gains(bucket_counts(docs), bucket_counts(target)))
+
+    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for rows, texts in _chunks(part):
+                owner, bucket, words = run_buckets(texts)
+                # Sums of whole numbers below 2^53 are exact in doubles.
+                weight = np.bincount(owner, table[bucket], len(texts)).astype(np.int64)
+                yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "n_words": words, "n_features": np.bincount(owner, minlength=len(texts)), "weight": weight})
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     drawn = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256), 1, 8), 16, 10).cast("double")
     noise = F.floor(-1000 * F.log(-F.log((drawn + 0.5) / 2.0**32)))
-    return (features(docs, ["doc_id"])
-            .select("doc_id", "n_words", F.size("buckets").cast("long").alias("n_features"), weight.alias("weight"))
+    return (docs.select("doc_id", "text").mapInPandas(batches, f"doc_id {id_type}, n_words int, n_features long, weight long")
             .withColumn("score", F.col("weight") + noise))
 
 

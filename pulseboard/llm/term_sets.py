@@ -22,15 +22,19 @@ SUBSETS = 64
 # One subset in eight keeps a quarter of the lexicon, one an eighth of it, and so on.
 SHARES = [2.0 ** -(2 + k % 8) for k in range(SUBSETS)]
 LOW_BITS = (1 << 32) - 1
+# Terms of a lexicon that are sent to every task; a larger one is joined by term.
+MOST_SENT = 2_000_000
+# Everything in ASCII that separates terms, once they are lower-cased.
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def terms(text: Column) -> Column:
-    """The distinct terms of a text: lower-cased runs of letters and digits."""
-    return F.array_remove(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+")), "")
+    """The distinct terms of a text: lower-cased runs of letters and digits; all but ASCII counts as letters."""
+    return F.array_remove(F.array_distinct(F.split(F.lower(text), SEPARATORS)), "")
 
 
 def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
-    """(term, code, subsets): the terms of ``docs.text`` in the band; bit k of ``subsets`` is set if subset k has the term.
+    """(term, code, subsets): the terms of ``docs.text`` in the band, and the subsets that each belongs to.
 
     A term in the band is in at least one of e^7 documents, so the lexicon holds at most
     e^7 times the mean number of terms in a document, however many documents there are.
@@ -39,45 +43,35 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
     counts = docs.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
     kept = counts.filter(F.col("count").between(total * math.exp(-band[1]), total * math.exp(-band[0])))
     draw = lambda k: F.shiftrightunsigned(F.xxhash64(F.lit(k), "term"), 32)
-    masks = [F.when(draw(k) < int(share * 2**32), F.lit(1 << k if k < 63 else -1 << 63)).otherwise(F.lit(0))
-             for k, share in enumerate(SHARES)]
-    subsets = masks[0].cast("long")
-    for mask in masks[1:]:
-        subsets = subsets.bitwiseOR(mask.cast("long"))
-    # A saved table has a known size, by which Spark decides whether to send it to all tasks.
+    subsets = F.array_compact(F.array(*[F.when(draw(k) < int(share * 2**32), k) for k, share in enumerate(SHARES)]))
     return SavedTable(kept.select("term", F.xxhash64("term").alias("code"), subsets.alias("subsets"))).df
 
 
 def fingerprints(docs: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` and ``fingerprint``, an array with a 32-bit hash for each subset of the lexicon.
+    """``keys`` and ``fingerprint``, the hashes of a document's terms in each subset of the lexicon.
 
     ``keys`` are the columns that tell the rows of ``docs`` apart; its text column is ``text``
-    and null counts as empty. Where a document has no term in a subset its hash is null. A
-    document without any term in the lexicon is hashed by all its terms together instead.
+    and null counts as empty. A hash has 32 bits and the number of its subset above them;
+    subsets without a term of the document are left out, so a document without any term in
+    the lexicon has an empty fingerprint.
     """
-    split = docs.select(*keys, terms(F.coalesce("text", F.lit(""))).alias("terms"))
-    found = (split.select(*keys, F.xxhash64(F.array_sort("terms")).alias("whole"), F.explode_outer("terms").alias("term"))
-             .join(lexicon, "term", "left"))
-    known = F.when(F.col("code").isNotNull(), F.struct("code", "subsets"))
-    grouped = found.groupBy(*keys).agg(F.first("whole").alias("whole"), F.array_sort(F.collect_list(known)).alias("known"))
-
-    def subset_hash(k: Column) -> Column:
-        inside = F.filter("known", lambda term: F.getbit(term["subsets"], k) == 1)
-        return F.when(F.size(inside) > 0, F.xxhash64(inside).bitwiseAND(LOW_BITS))
-
-    every = F.array(*[F.lit(k) for k in range(SUBSETS)])
-    prints = F.when(F.size("known") > 0, F.transform(every, subset_hash)).otherwise(
-        F.transform(every, lambda k: F.xxhash64(k, "whole").bitwiseAND(LOW_BITS)))
-    return grouped.select(*keys, prints.alias("fingerprint"))
+    # The empty term is in every document and in a subset of its own, which keeps a row for each.
+    known = lexicon.unionByName(lexicon.sparkSession.createDataFrame([("", 0, [-1])], lexicon.schema))
+    sent = F.broadcast(known) if lexicon.count() <= MOST_SENT else known
+    found = (docs.select(*keys, F.explode(F.array_append(terms(F.coalesce("text", F.lit(""))), F.lit(""))).alias("term"))
+             .join(sent, "term").select(*keys, "code", F.explode("subsets").alias("subset")))
+    hashed = found.groupBy(*keys, "subset").agg(F.xxhash64(F.sort_array(F.collect_list("code"))).alias("hash"))
+    numbered = F.when(F.col("subset") >= 0, F.shiftleft(F.col("subset").cast("long"), 32).bitwiseOR(F.col("hash").bitwiseAND(LOW_BITS)))
+    return hashed.groupBy(*keys).agg(F.sort_array(F.collect_list(numbered)).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """The share of equal hashes among the subsets in which either of two fingerprints has terms, from 0 to 1."""
-    equal = F.filter(F.zip_with(a, b, lambda x, y: F.when(x.isNotNull() | y.isNotNull(), x.eqNullSafe(y))), lambda e: e.isNotNull())
-    return F.when(F.size(equal) == 0, 1.0).otherwise(F.size(F.filter(equal, lambda e: e)) / F.size(equal))
+    subsets = lambda hashes: F.transform(hashes, lambda h: F.shiftright(h, 32))
+    either = F.size(F.array_union(subsets(a), subsets(b)))
+    return F.when(either == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / either)
 
 
 def as_text(fingerprint: Column) -> Column:
-    """A fingerprint as eight hexadecimal digits for each subset, or dashes where it has no terms."""
-    digits = F.transform(fingerprint, lambda h: F.coalesce(F.lower(F.lpad(F.hex(h), 8, "0")), F.lit("-" * 8)))
-    return F.array_join(digits, "")
+    """A fingerprint as ten hexadecimal digits for each hash."""
+    return F.array_join(F.transform(fingerprint, lambda h: F.lower(F.lpad(F.hex(h), 10, "0"))), "")

@@ -46,8 +46,8 @@ def test_lexicon_keeps_the_band_and_deals_subsets(docs, rows):
     counts = Counter(t for r in rows for t in set(re.findall(r"[^\W_]+", (r[1] or "").lower())))
     found = term_sets.lexicon(docs, band=(1.0, 3.0)).collect()
     assert {r.term for r in found} == {t for t, n in counts.items() if 1.0 <= math.log(len(rows) / n) <= 3.0}
-    sizes = [sum(r.subsets >> k & 1 for r in found) for k in range(term_sets.SUBSETS)]
-    assert sum(sizes[0::8]) > 2 * sum(sizes[2::8]) > 0
+    sizes = Counter(k for r in found for k in r.subsets)
+    assert sum(sizes[k] for k in range(0, 64, 8)) > 2 * sum(sizes[k] for k in range(2, 64, 8)) > 0
 
 
 def test_fingerprints_depend_on_the_lexicon_terms_in_each_subset(docs, rows, none):
@@ -55,29 +55,23 @@ def test_fingerprints_depend_on_the_lexicon_terms_in_each_subset(docs, rows, non
     subsets = {r.term: r.subsets for r in lexicon.collect()}
     prints = {r.doc_id: r.fingerprint for r in term_sets.fingerprints(docs, lexicon, ["doc_id"]).collect()}
     assert len(prints) == len(rows)
-    known = {r[0]: set(re.findall(r"[^\W_]+", (r[1] or "").lower())) for r in rows}
-    for k in range(0, term_sets.SUBSETS, 5):
-        seen = {}
-        for doc_id, terms in known.items():
-            if not terms & subsets.keys():
-                continue
-            inside = frozenset(t for t in terms if subsets.get(t, 0) >> k & 1)
-            assert (prints[doc_id][k] is None) == (not inside)
-            assert seen.setdefault(inside, prints[doc_id][k]) == prints[doc_id][k]
-        assert len(set(seen.values())) == len(seen)
-    # Without terms of the lexicon, all terms count together.
-    by_text = defaultdict(set)
-    for doc_id, terms in known.items():
-        if not terms & subsets.keys():
-            by_text[frozenset(terms)].add(tuple(prints[doc_id]))
-    assert all(len(p) == 1 for p in by_text.values()) and len(set.union(*by_text.values())) == len(by_text)
+    seen = {}
+    for doc_id, text, *_ in rows:
+        inside = defaultdict(set)
+        for term in set(re.findall(r"[^\W_]+", (text or "").lower())):
+            for k in subsets.get(term, []):
+                inside[k].add(term)
+        assert [h >> 32 for h in prints[doc_id]] == sorted(inside)
+        for h in prints[doc_id]:
+            assert seen.setdefault(frozenset(inside[h >> 32]), h & 0xFFFFFFFF) == h & 0xFFFFFFFF
+    assert len(set(seen.values())) == len(seen) > 100
     assert term_sets.fingerprints(none, term_sets.lexicon(none), ["doc_id"]).count() == 0
 
 
 def test_likeness(spark):
-    df = spark.createDataFrame([([1, 2, None, None], [1, 3, None, 4]), ([None], [None])], "a array<long>, b array<long>")
+    df = spark.createDataFrame([([1 << 32 | 7, 2 << 32 | 5], [1 << 32 | 7, 2 << 32 | 4, 3 << 32 | 5]), ([], [])], "a array<long>, b array<long>")
     assert [r[0] for r in df.select(term_sets.likeness(df.a, df.b)).collect()] == [1 / 3, 1.0]
-    assert df.select(term_sets.as_text(df.a)).first()[0] == "0000000100000002" + "-" * 16
+    assert df.select(term_sets.as_text(df.a)).first()[0] == "01000000070200000005"
 
 
 def runs(text):
