@@ -60,7 +60,8 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFr
     sent = F.broadcast(known) if lexicon.count() <= MOST_SENT else known
     found = (docs.select(*keys, F.explode(F.array_append(terms(F.coalesce("text", F.lit(""))), F.lit(""))).alias("term"))
              .join(sent, "term").select(*keys, "code", F.explode("subsets").alias("subset")))
-    hashed = found.groupBy(*keys, "subset").agg(F.xxhash64(F.sort_array(F.collect_list("code"))).alias("hash"))
+    # Distinct terms combined without regard to order stand for the sorted list, and need no list for each subset.
+    hashed = found.groupBy(*keys, "subset").agg(F.xxhash64(F.bit_xor("code"), F.count("*")).alias("hash"))
     numbered = F.when(F.col("subset") >= 0, F.shiftleft(F.col("subset").cast("long"), 32).bitwiseOR(F.col("hash").bitwiseAND(LOW_BITS)))
     return hashed.groupBy(*keys).agg(F.sort_array(F.collect_list(numbered)).alias("fingerprint"))
 
