@@ -67,8 +67,8 @@ def test_replayed_batch_changes_nothing(spark):
     first = rows_of_spark(BM.bucket_table(spark, base, BM.MESSENGER))
     sink(raw, 0)
     assert_same_rows(rows_of_spark(BM.bucket_table(spark, base, BM.MESSENGER)), first)
-    history = spark.read.parquet(os.path.join(base, "history"))
-    assert history.count() == history.select("msg_id").distinct().count()
+    ids = sink.ids.read(spark)
+    assert ids.count() == ids.select("id").distinct().count() == raw.select("msg_id").distinct().count()
 
 
 def test_alert_stream_matches_batch_after_late_rows(spark):
@@ -132,3 +132,33 @@ def test_metric_alerts_do_not_depend_on_arrival(spark, tmp_path):
         got, once = (rows_of_spark(BM.alert_table(spark, str(tmp_path / detector / run))) for run in ("parts", "once"))
         assert once
         assert_same_rows(got, once)
+
+
+def test_pieces_merge_by_sixteen_and_survive_a_stop(spark, tmp_path):
+    from pulseboard.streaming.pieces import Pieces
+
+    table = Pieces(str(tmp_path / "t"), "k int, n bigint", lambda df: df.groupBy("k").agg(F.sum("n").alias("n")), by_day=False)
+    total = lambda: sum(r.n for r in table.read(spark).collect())
+    for batch in range(33):
+        table.merge(spark, batch)
+        if batch != 5:
+            table.write(spark.createDataFrame([(batch % 3, 1)], "k int, n long").coalesce(1), batch, batch + 1)
+    assert table.names(spark) == ["0-16", "16-32", "32-33"] and total() == 32
+    assert not (tmp_path / "t" / "3-4").exists()
+    # A merge that did not finish is ignored, and the pieces it was to replace are read.
+    (tmp_path / "t" / "16-32" / "_SUCCESS").unlink()
+    assert table.names(spark)[:3] == ["0-16", "16-17", "17-18"] and total() == 32
+
+
+def test_new_rows_rescore_only_the_days_they_can_change():
+    import datetime as dt
+
+    day = lambda n: dt.date(2026, 1, n)
+    first, last = dt.datetime(2026, 1, 1, 8), dt.datetime(2026, 1, 30, 9)
+    found = BM.affected_days([day(5), day(30)], (first, last), first, last, dt.timedelta(hours=6))
+    assert found == [day(5), day(6), day(30)]
+    found = BM.affected_days([day(12)], (first, last), first, last, dt.timedelta(days=7))
+    assert found == [day(n) for n in (*range(12, 20), 30)]
+    # The log was known from the 10th to the 12th: the days before and after come into being.
+    known = (dt.datetime(2026, 1, 10), dt.datetime(2026, 1, 12))
+    assert BM.affected_days([day(1), day(30)], known, first, last, dt.timedelta(hours=6)) == [day(n) for n in range(1, 31)]
