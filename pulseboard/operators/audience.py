@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import day_of, norm, norm_or_unknown, period_of, ratio, week_of
-from pulseboard.operators.events import feed_activity, user_days
+from pulseboard.operators.events import feed_activity, feed_events, messages, user_days
 
 
 def active_users_by_channel(feed: DataFrame, msgs: DataFrame, users: DataFrame, grain: str = "month",
@@ -170,3 +170,78 @@ def dau_comparison(feed: DataFrame, start, end) -> DataFrame:
         "day", "dau", "dau_1d", "dau_7d",
         (ratio("dau", "dau_1d") - 1).alias("change_1d"),
         (ratio("dau", "dau_7d") - 1).alias("change_7d"))
+
+
+def activity_cohorts(activity: DataFrame, grain: str = "week", by: tuple[str, ...] = ()) -> DataFrame:
+    """Cohorts of any activity log: who comes back after their first period, and what they bring.
+
+    ``activity`` has user_id, ts, value and the columns of ``by``, each group of which is a log
+    of its own. A user's cohort is the day, week or month of their first activity. There is a
+    row for every cohort and age up to the log's latest period, with 0 where nobody was
+    active; ``value_per_user`` adds up the values of this and all younger ages.
+    """
+    per_user = (activity.groupBy(*by, "user_id", period_of("ts", grain).alias("period")).agg(F.sum("value").alias("value"))
+                .withColumn("cohort", F.min("period").over(Window.partitionBy(*by, "user_id"))))
+    cells = per_user.groupBy(*by, "cohort", "period").agg(F.count(F.lit(1)).alias("active_users"), F.sum("value").alias("value"))
+    last = F.max("period").over(Window.partitionBy(*by))
+    step = F.expr({"day": "INTERVAL 1 DAY", "week": "INTERVAL 7 DAYS", "month": "INTERVAL 1 MONTH"}[grain])
+    spine = (cells.withColumn("last", last).where(F.col("period") == F.col("cohort"))
+             .select(*by, "cohort", F.col("active_users").alias("cohort_size"),
+                     F.posexplode(F.sequence("cohort", "last", step)).alias("age", "period")))
+    younger = Window.partitionBy(*by, "cohort").orderBy("age").rowsBetween(Window.unboundedPreceding, 0)
+    return (spine.join(cells, [*by, "cohort", "period"], "left").fillna(0, ["active_users"])
+            .withColumn("value", F.coalesce("value", F.lit(0)).cast("decimal(18,2)"))
+            .select(*by, "cohort", "age", "cohort_size", "active_users", ratio("active_users", "cohort_size").alias("retention"), "value",
+                    ratio(F.sum("value").over(younger), F.col("cohort_size")).alias("value_per_user")))
+
+
+def sessions(feed: DataFrame, msgs: DataFrame, gap_minutes: float = 30) -> DataFrame:
+    """Visits: longest runs of a user's views, likes and sent messages at most ``gap_minutes`` apart.
+
+    Runs are found within each user's days first and then joined where they meet across
+    midnight, so even an account with a large part of the log is spread over its days.
+    """
+    gap = F.lit(int(gap_minutes * 60_000_000))
+    f = feed_events(feed, cols=("post_id",)).select("user_id", "ts", "action", "post_id")
+    m = messages(msgs, cols=()).select("user_id", "ts", F.lit("message").alias("action"), F.lit(None).cast("bigint").alias("post_id"))
+    events = f.unionByName(m).withColumn("day", day_of("ts"))
+
+    def numbered(df: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+        """``df`` with the number of the run that each row belongs to, in order of ``start``."""
+        order = Window.partitionBy(*keys).orderBy(start)
+        apart = F.unix_micros(start) - F.unix_micros(F.lag(end).over(order)) > gap
+        return df.withColumn("new", F.coalesce(apart.cast("int"), F.lit(0))).withColumn(
+            "run", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("new")
+
+    keys = ["user_id", "day", "run"]
+    posts = numbered(events, ["user_id", "day"], "ts", "ts").groupBy(*keys, "post_id").agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
+        *[F.count_if(F.col("action") == a).alias(c) for a, c in (("view", "views"), ("like", "likes"), ("message", "messages"))])
+    counts = ("views", "likes", "messages")
+    parts = posts.groupBy(*keys).agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *[F.sum(c).alias(c) for c in counts])
+    joined = numbered(parts.withColumnRenamed("run", "part"), ["user_id"], "started_at", "ended_at")
+    seen = (posts.where(F.col("post_id").isNotNull()).select("user_id", "day", F.col("run").alias("part"), "post_id")
+            .join(joined.select("user_id", "day", "part", "run"), ["user_id", "day", "part"]).select("user_id", "run", "post_id").distinct()
+            .groupBy("user_id", "run").agg(F.count(F.lit(1)).alias("posts")))
+    whole = joined.groupBy("user_id", "run").agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *[F.sum(c).alias(c) for c in counts])
+    seconds = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1_000_000
+    return whole.join(seen, ["user_id", "run"], "left").select(
+        "user_id", "started_at", "ended_at", seconds.alias("seconds"), *counts, F.coalesce("posts", F.lit(0)).alias("posts"))
+
+
+def entry_posts(feed: DataFrame) -> DataFrame:
+    """Per post: users whose first view it was, and how many came back to the feed one to eight days later.
+
+    The log is reduced to each user's first and last event of a day. The days looked at are
+    longer than one, so that is enough to tell whether an event lies among them.
+    """
+    days = feed_activity(feed).groupBy("user_id", day_of("ts").alias("day")).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    views = feed.where(norm("action") == "view")
+    entries = views.groupBy("user_id").agg(F.min_by(F.struct("post_id", "ts"), F.struct("ts", "event_id")).alias("e")).select("user_id", "e.*")
+    start, stop = F.col("ts") + F.expr("INTERVAL 24 HOURS"), F.col("ts") + F.expr("INTERVAL 192 HOURS")
+    end = F.broadcast(days.agg(F.max("last").alias("log_end")))
+    users = entries.join(days, "user_id").groupBy("user_id", "post_id", "ts").agg(F.max((F.col("last") >= start) & (F.col("first") < stop)).alias("back"))
+    observed = stop <= F.col("log_end")
+    return (users.crossJoin(end).groupBy("post_id")
+            .agg(F.count(F.lit(1)).alias("new_readers"), F.count_if(observed).alias("observed"), F.count_if(observed & F.col("back")).alias("returned"))
+            .withColumn("return_rate", ratio("returned", "observed")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import ratio
 from pulseboard.operators import audience as A
+from pulseboard.operators.events import completed_orders, feed_events, messages, with_values
 from pulseboard.plans.defaults import ACTIVITY_END, ACTIVITY_START
 from pulseboard.sources.tables import load
 
@@ -66,3 +67,23 @@ def metric_period_comparison(spark: SparkSession, tables: str, start: str = ACTI
                              end: str = ACTIVITY_END) -> DataFrame:
     """Daily feed active users next to the values one and seven days earlier."""
     return A.dau_comparison(load(spark, tables, "feed_actions"), start, end)
+
+
+def cohort_analysis(spark: SparkSession, tables: str, grain: str = "week") -> DataFrame:
+    """Who comes back after their first purchase, feed event or message, and what they bring; by day, week or month."""
+    feed, msgs, orders, lines = (load(spark, tables, t) for t in ("feed_actions", "message_actions", "shop_orders", "order_lines"))
+    bought = with_values(completed_orders(orders), lines).select("user_id", F.col("purchased_at").alias("ts"), "value")
+    one = F.lit(1).cast("decimal(18,2)").alias("value")
+    logs = {"orders": bought, "feed": feed_events(feed).select("user_id", "ts", one), "messages": messages(msgs, cols=()).select("user_id", "ts", one)}
+    parts = [df.withColumn("log", F.lit(name)) for name, df in logs.items()]
+    return A.activity_cohorts(parts[0].unionByName(parts[1]).unionByName(parts[2]), grain, by=("log",))
+
+
+def app_sessions(spark: SparkSession, tables: str, gap_minutes: float = 30) -> DataFrame:
+    """Every user's visits to the app with their length and content."""
+    return A.sessions(load(spark, tables, "feed_actions"), load(spark, tables, "message_actions"), gap_minutes)
+
+
+def entry_post_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Which posts bring new readers back within a week of their first view."""
+    return A.entry_posts(load(spark, tables, "feed_actions"))

@@ -11,6 +11,9 @@ JOBS = {
     "weekly_user_status": audience.weekly_user_status,
     "install_cohort_retention": audience.install_cohort_retention,
     "audience_overlap": audience.audience_overlap,
+    "cohort_analysis": audience.cohort_analysis,
+    "app_sessions": audience.app_sessions,
+    "entry_post_retention": audience.entry_post_retention,
     "metric_period_comparison": audience.metric_period_comparison,
     "feed_metrics_daily": feed.feed_metrics_daily,
     "messenger_metrics_daily": feed.messenger_metrics_daily,
