@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Order statuses that mean the purchase did not go through.
@@ -79,3 +79,12 @@ def is_completed(status: str | Column = "status", approved_at: str | Column = "a
     """A paid order: approved and not canceled or unavailable."""
     a = F.col(approved_at) if isinstance(approved_at, str) else approved_at
     return a.isNotNull() & is_buying(status)
+
+
+def join_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL as a group like any other; the keys are those of ``left``."""
+    other = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return left.join(other, same, how).drop(*[f"_{k}" for k in keys])

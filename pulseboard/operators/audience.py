@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.functions.columns import day_of, norm, norm_or_unknown, period_of, ratio, week_of
+from pulseboard.functions.columns import day_of, join_groups, norm, norm_or_unknown, period_of, ratio, week_of
 from pulseboard.operators.events import feed_activity, feed_events, messages, user_days
 
 
@@ -122,7 +122,7 @@ def weekly_retention(cohorts: DataFrame, weeks: DataFrame, by: tuple[str, ...] =
              .select(*keys, "cohort_size", "first_week", F.explode(ages).alias("age")))
     if logged_only:
         spine = spine.where(F.date_add("cohort_week", F.col("age") * 7) >= F.col("first_week"))
-    return (spine.join(active, [*keys, "age"], "left")
+    return (join_groups(spine, active, [*keys, "age"], "left")
             .select(*keys, "age", "cohort_size",
                     F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"))
             .withColumn("retention", ratio("active_users", "cohort_size")))

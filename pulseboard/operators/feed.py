@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import day_of, norm, norm_or_unknown, ratio
-from pulseboard.operators.events import feed_events, messages
+from pulseboard.operators.events import feed_activity, feed_events, messages
 
 
 def feed_metrics(feed: DataFrame, period=day_of, by_os: bool = True) -> DataFrame:
@@ -132,8 +132,7 @@ def user_day_facts(feed: DataFrame, msgs: DataFrame, users: DataFrame) -> DataFr
 
 def new_user_activity(users: DataFrame, feed: DataFrame) -> DataFrame:
     """Daily new users per channel and how many used the feed on their install day."""
-    ev = feed_events(feed)
-    last_seen = ev.groupBy("user_id", day_of("ts").alias("day")).agg(F.max("ts").alias("last_ts"))
+    last_seen = feed_activity(feed).groupBy("user_id", day_of("ts").alias("day")).agg(F.max("ts").alias("last_ts"))
     nu = users.select("user_id", "registered_at", day_of("registered_at").alias("day"),
                       norm_or_unknown("channel").alias("channel"))
     j = nu.join(last_seen, ["user_id", "day"], "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.functions.columns import month_of, norm, norm_or_unknown, ratio
+from pulseboard.functions.columns import day_of, month_of, norm, norm_or_unknown, ratio
 from pulseboard.operators.events import buying_orders, feed_activity, order_values, with_values
 from pulseboard.operators.quantiles import grouped_exact_quantiles
 
@@ -35,8 +35,7 @@ def install_cohort_conversion(users: DataFrame, orders: DataFrame, as_of, days:
                       open_.alias("open"))
 
 
-def funnel(users: DataFrame, steps: list[tuple[str, DataFrame]], start, end, hours: int, by: str | None = None,
-           spread: int = 8) -> DataFrame:
+def funnel(users: DataFrame, steps: list[tuple[str, DataFrame]], start, end, hours: int, by: str | None = None) -> DataFrame:
     """How many users installing in [start, end) reach each of ``steps``, per value of ``by``.
 
     ``steps`` names each step in order with its events (user_id, ts). A step is the user's
@@ -44,8 +43,8 @@ def funnel(users: DataFrame, steps: list[tuple[str, DataFrame]], start, end, hou
     install, so users never rise from step to step. ``largest_drop`` marks the step that
     loses most users. Events may repeat.
 
-    The events of one user are spread over ``spread`` tasks and combined by their earliest
-    time, so an account with a large part of the log does not hold up one task.
+    Users meet their events day by day, for the days of their window only, so an account with
+    a large part of the log is spread over its days and does not hold up one task.
     """
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     window = F.make_interval(hours=F.lit(hours))
@@ -55,12 +54,12 @@ def funnel(users: DataFrame, steps: list[tuple[str, DataFrame]], start, end, hou
         (F.col("registered_at") + window).alias("deadline"))
     for i, (_, events) in enumerate(steps):
         later = events.where((F.col("ts") > lo) & (F.col("ts") <= hi + window)).select(
-            F.col("user_id").alias("e_user"), "ts", F.pmod(F.xxhash64("ts"), F.lit(spread)).alias("e_part"))
+            F.col("user_id").alias("e_user"), "ts", day_of("ts").alias("e_day"))
         known = reached.columns
-        # Users lost earlier have nothing to look up.
-        last_part = F.when(F.col(f"t{i}").isNull(), 0).otherwise(spread - 1)
-        parts = reached.withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
-        cond = ((F.col("user_id") == F.col("e_user")) & (F.col("part") == F.col("e_part"))
+        # Users lost earlier have nothing to look up and keep one row.
+        since = F.coalesce(f"t{i}", "deadline")
+        parts = reached.withColumn("day", F.explode(F.sequence(day_of(since), day_of("deadline"))))
+        cond = ((F.col("user_id") == F.col("e_user")) & (F.col("day") == F.col("e_day"))
                 & (F.col("ts") > F.col(f"t{i}")) & (F.col("ts") <= F.col("deadline")))
         reached = parts.join(later, cond, "left").groupBy(*known).agg(F.min("ts").alias(f"t{i + 1}"))
     names = ["install", *[name for name, _ in steps]]

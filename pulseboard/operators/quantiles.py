@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseboard.functions.columns import join_groups
+
 
 def grouped_exact_quantiles(df: DataFrame, keys: list[str], col: str, probs: list[float],
                             ranges: int = 256) -> DataFrame:
@@ -28,7 +30,7 @@ def grouped_exact_quantiles(df: DataFrame, keys: list[str], col: str, probs: lis
     cuts = [i / ranges for i in range(1, ranges)]
     edges = rows.groupBy(*keys).agg(F.percentile_approx("x", cuts, 10 * ranges).alias("edges"))
     above = F.size(F.filter("edges", lambda e: e < F.col("x")))
-    placed = counts.join(edges, keys).select(
+    placed = join_groups(counts, edges, keys).select(
         *keys, "x", "c", F.when(F.col("edges").isNotNull(), above).otherwise(0).alias("range"))
     upto = F.sum("size").over(Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, 0))
     sizes = (placed.groupBy(*keys, "range").agg(F.sum("c").alias("size"))
@@ -39,7 +41,7 @@ def grouped_exact_quantiles(df: DataFrame, keys: list[str], col: str, probs: lis
     wanted = F.exists(F.array(*ranks), lambda r: (r >= F.col("first")) & (r < F.col("past")))
     end = F.col("first") + F.sum("c").over(
         Window.partitionBy(*keys, "range").orderBy("x").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = placed.join(sizes.where(wanted | (F.col("n") == 0)), [*keys, "range"]).withColumn("end", end)
+    ranked = join_groups(placed, sizes.where(wanted | (F.col("n") == 0)), [*keys, "range"]).withColumn("end", end)
     at = [F.max(F.when((r >= F.col("end") - F.col("c")) & (r < F.col("end")), F.col("x"))).alias(f"x{i}")
           for i, r in enumerate(ranks)]
     found = ranked.groupBy(*keys, "n").agg(*at)

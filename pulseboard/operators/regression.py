@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.functions.columns import norm, ratio
+from pulseboard.functions.columns import join_groups, norm, ratio
 from pulseboard.functions.stats import f_upper_p, t_two_sided_p
 from pulseboard.operators.quantiles import grouped_exact_quantiles
 
@@ -107,10 +107,11 @@ def one_way_anova(df: DataFrame, target: str, factors) -> DataFrame:
     per = g.groupBy("factor").agg(
         F.count(F.lit(1)).alias("levels"), F.sum("n").alias("n"),
         (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("grand"),
-        F.sum((F.col("n") - 1) * F.col("var")).alias("ssw"),
-        F.collect_list(F.struct("n", "mean")).alias("groups"))
-    ssb = F.aggregate("groups", F.lit(0.0), lambda acc, s: acc + s["n"] * (s["mean"] - F.col("grand")) ** 2)
-    per = per.withColumn("ssb", ssb)
+        F.sum((F.col("n") - 1) * F.col("var")).alias("ssw"))
+    # One row per factor goes back to its levels, of which there can be any number.
+    between = (g.join(F.broadcast(per.select("factor", "grand")), "factor").groupBy("factor")
+               .agg(F.sum(F.col("n") * (F.col("mean") - F.col("grand")) ** 2).alias("ssb")))
+    per = per.join(between, "factor")
     dfb, dfw = F.col("levels") - 1, F.col("n") - F.col("levels")
     ok = (F.col("levels") >= 2) & (dfw >= 1) & (F.col("ssw") > 0)
     fstat = F.when(ok, (F.col("ssb") / dfb) / (F.col("ssw") / dfw))
@@ -253,9 +254,9 @@ def make_price_summary(cars: DataFrame) -> DataFrame:
     """Listings, priced listings, mean and quartiles of price per normalised make, ranked by median."""
     c = cars.select(norm("make").alias("make"), F.col("price"))
     quartiles = grouped_exact_quantiles(c, ["make"], "price", [0.25, 0.5, 0.75])
-    per = c.groupBy("make").agg(
+    per = join_groups(c.groupBy("make").agg(
         F.count(F.lit(1)).alias("listings"), F.count("price").alias("priced"),
-        F.avg("price").alias("mean_price")).join(quartiles, "make", "left")
+        F.avg("price").alias("mean_price")), quartiles, ["make"], "left")
     rank = F.row_number().over(Window.orderBy(F.col("q")[1].desc_nulls_last(), "make"))
     return per.select("make", "listings", "priced", "mean_price", F.col("q")[0].alias("q1"),
                       F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), rank.alias("rank"))

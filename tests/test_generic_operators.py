@@ -44,3 +44,25 @@ def test_distribution_by_group(spark):
     assert [out[("a", b)]["count"] for b in range(1, 6)] == [2, 2, 2, 2, 2]
     assert out[("b", 1)]["count"] == 1 and out[("b", 5)]["count"] == 0
     assert out[("a", 1)]["n"] == 10 and out[("a", 1)]["mean"] == pytest.approx(4.5)
+
+
+def test_missing_group_values_are_a_group(spark):
+    """Made-up rows without an OS or make count like those of any other group."""
+    import datetime as dt
+
+    from pulseboard.operators.audience import weekly_retention
+    from pulseboard.operators.regression import make_price_summary, one_way_anova
+
+    monday = dt.date(2026, 1, 5)
+    cohorts = spark.createDataFrame([(1, monday, None), (2, monday, None), (3, monday, "ios")], "user_id long, cohort_week date, os string")
+    weeks = spark.createDataFrame([(1, monday), (3, monday)], "user_id long, week date")
+    got = weekly_retention(cohorts, weeks, by=("os",)).collect()
+    assert {(r.os, r.cohort_size, r.active_users) for r in got} == {(None, 2, 1), ("ios", 1, 1)}
+    cars = spark.createDataFrame([(None, 1.0), (None, 3.0), ("kia", 5.0), ("kia", None)], "make string, price double")
+    assert {(r.make, r.priced, r.median) for r in make_price_summary(cars).collect()} == {(None, 2, 2.0), ("kia", 1, 5.0)}
+    # Twenty thousand levels of two cars each, one unit below and above the level's own price.
+    many = spark.range(40_000).selectExpr("cast(id div 2 AS string) AS make", "cast(id div 2 % 7 + 2 * (id % 2) - 1 AS double) AS price")
+    row = one_way_anova(many, "price", ["make"]).first()
+    means = [i % 7 for i in range(20_000)]
+    between = 2 * sum((m - sum(means) / 20_000) ** 2 for m in means)
+    assert row.levels == 20_000 and abs(row.eta_squared - between / (between + 40_000)) < 1e-9
