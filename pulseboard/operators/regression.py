@@ -1,22 +1,17 @@
-"""Car price drivers: design tables, correlations, ANOVA, least squares and a price model.
+"""Car price drivers: design tables, correlations, ANOVA, least squares and price summaries.
 
-Least squares runs on sufficient statistics. One distributed pass computes the
-cross-product matrix X'X, X'y and y'y of the design (a p x p matrix, p = number of
-terms): each task multiplies its rows with numpy and the per-task blocks are summed
-by a Spark aggregate; the driver only solves that small system with numpy. Sub-models for the
-driver ranking reuse the same matrix, so ranking k characteristics costs no extra
-pass over the data. Numeric columns are shifted by their means before the products
-are summed, which keeps the sums well conditioned.
+Least squares (``least_squares.py``) takes any number of makes. The sub-models of the driver
+ranking reuse the products of the full model, so they cost no extra pass over the data.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import join_groups, norm, ratio
 from pulseboard.functions.stats import f_upper_p, t_two_sided_p
+from pulseboard.operators.least_squares import LeastSquares
 from pulseboard.operators.quantiles import grouped_exact_quantiles
 
 TEXT_COLUMNS = ("make", "fuel_type", "aspiration", "door_number", "body_style", "drive_wheel", "engine_location",
@@ -40,24 +35,6 @@ def complete_rows(cars: DataFrame, target: str, numeric, categorical) -> DataFra
     return normalise_text(cars, categorical).where(cond)
 
 
-def category_levels(df: DataFrame, categorical) -> dict[str, list[str]]:
-    """Sorted levels of each categorical column for a model whose matrix the driver solves."""
-    if not categorical:
-        return {}
-    levels = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in categorical]).first()
-    return {c: list(levels[c]) for c in categorical}
-
-
-def design_terms(numeric, levels: dict[str, list[str]]) -> list[tuple[str, str, F.Column]]:
-    """(term, characteristic, expression) for numeric columns and indicators of every level
-    except the alphabetically first of each category."""
-    terms = [(c, c, F.col(c).cast("double")) for c in numeric]
-    for c, lv in levels.items():
-        for level in lv[1:]:
-            terms.append((f"{c}={level}", c, F.when(F.col(c) == F.lit(level), 1.0).otherwise(0.0)))
-    return terms
-
-
 def encode_long(cars: DataFrame, target: str = "price", numeric=MODEL_NUMERIC, categorical=MODEL_CATEGORICAL,
                 key: str = "listing_id") -> DataFrame:
     """Long design table (key, feature, value): the target, numeric values and 0/1 indicators."""
@@ -126,125 +103,39 @@ def one_way_anova(df: DataFrame, target: str, factors) -> DataFrame:
                       f_upper_p("f_stat", "df_between", "df_within").alias("p_value"), "eta_squared")
 
 
-class MomentMatrix:
-    """Cross products of [1, terms..., y] summed over rows, with numeric terms mean-shifted."""
-
-    def __init__(self, names: list[str], groups: list[str], xtx: np.ndarray, xty: np.ndarray, yty: float,
-                 n: int, shift: np.ndarray, y_shift: float):
-        self.names, self.groups, self.xtx, self.xty, self.yty, self.n = names, groups, xtx, xty, yty, n
-        self.shift, self.y_shift = shift, y_shift
-
-    @classmethod
-    def compute(cls, rows: DataFrame, target: str, terms: list[tuple[str, str, F.Column]]) -> "MomentMatrix":
-        exprs = [e for _, _, e in terms]
-        means = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(target).cast("double")).alias("ym"),
-                         *[F.avg(e).alias(f"m{i}") for i, e in enumerate(exprs)]).first()
-        n = int(means["n"])
-        shift = np.array([means[f"m{i}"] or 0.0 for i in range(len(exprs))], dtype=float)
-        ym = means["ym"] or 0.0
-        z = [F.lit(1.0)] + [e - F.lit(float(s)) for e, s in zip(exprs, shift)] + [F.col(target).cast("double") - ym]
-        k = len(z)
-        cols = rows.select(*[c.alias(f"z{i}") for i, c in enumerate(z)])
-        # Each task multiplies its own rows into a k x k block with numpy (one BLAS call
-        # per Arrow batch) and emits the upper triangle; the blocks are summed by a
-        # grouped aggregate that combines map-side, so only k * k partial sums per task
-        # cross the shuffle.
-        names = [f"z{i}" for i in range(k)]
-        iu, ju = np.triu_indices(k)
-
-        def blocks(batches):
-            import pandas as pd
-
-            acc = np.zeros((k, k))
-            for pdf in batches:
-                a = pdf[names].to_numpy(dtype=float)
-                acc += a.T @ a
-            yield pd.DataFrame({"i": iu.astype("int32"), "j": ju.astype("int32"), "s": acc[iu, ju]})
-
-        sums = (cols.mapInPandas(blocks, "i int, j int, s double")
-                .groupBy("i", "j").agg(F.sum("s").alias("s")).collect())
-        m = np.zeros((k, k))
-        for r in sums:
-            m[r["i"], r["j"]] = m[r["j"], r["i"]] = r["s"] or 0.0
-        return cls(["intercept"] + [t for t, _, _ in terms], ["intercept"] + [g for _, g, _ in terms],
-                   m[:-1, :-1], m[:-1, -1], float(m[-1, -1]), n, np.concatenate([[0.0], shift]), float(ym))
-
-    def full_rank(self, cols: list[int] | None = None) -> bool:
-        idx = cols if cols is not None else list(range(len(self.names)))
-        a = self.xtx[np.ix_(idx, idx)]
-        d = np.sqrt(np.clip(np.diag(a), 1e-300, None))
-        scaled = a / np.outer(d, d)
-        return np.linalg.matrix_rank(scaled, tol=1e-10) == len(idx) and np.all(np.diag(a) > 0)
-
-    def sst(self) -> float:
-        return self.yty - self.xty[0] ** 2 / self.n
-
-    def sse(self, cols: list[int]) -> float:
-        a = self.xtx[np.ix_(cols, cols)]
-        b = np.linalg.solve(a, self.xty[cols])
-        return float(self.yty - b @ self.xty[cols])
-
-    def fit(self):
-        """Coefficients on the original scale, their covariance factor (X'X)^-1, SSE."""
-        inv = np.linalg.inv(self.xtx)
-        b_shifted = inv @ self.xty
-        sse = float(self.yty - b_shifted @ self.xty)
-        t = np.eye(len(self.names))
-        t[0, 1:] = -self.shift[1:]
-        b = t @ b_shifted
-        b[0] += self.y_shift
-        cov = t @ inv @ t.T
-        return b, cov, sse
-
-
 def ols_table(spark, cars: DataFrame, target: str = "price", numeric=MODEL_NUMERIC,
               categorical=MODEL_CATEGORICAL) -> DataFrame:
     """Coefficients, standard errors, t, p, n, R² and adjusted R²; no rows without full rank."""
-    rows = complete_rows(cars, target, numeric, categorical)
-    terms = design_terms(numeric, category_levels(rows, categorical))
-    mm = MomentMatrix.compute(rows, target, terms)
-    schema = "term string, estimate double, std_error double, n bigint, r2 double, adj_r2 double, df double"
-    p = len(mm.names)
-    if mm.n <= p or not mm.full_rank():
-        return spark.createDataFrame([], schema).select("term", "estimate", "std_error", F.lit(None).cast("double")
-                                                         .alias("t"), F.lit(None).cast("double").alias("p_value"),
-                                                         "n", "r2", "adj_r2")
-    b, cov, sse = mm.fit()
-    sst = mm.sst()
-    r2 = float(1 - sse / sst) if sst > 0 else None
-    dof = mm.n - p
-    adj = float(1 - (1 - r2) * (mm.n - 1) / dof) if r2 is not None else None
-    sigma2 = float(sse) / dof
-    se = np.sqrt(np.clip(np.diag(cov) * sigma2, 0, None))
-    data = [(mm.names[i], float(b[i]), float(se[i]), mm.n, r2, adj, float(dof)) for i in range(p)]
-    df = spark.createDataFrame(data, schema)
+    model = LeastSquares(complete_rows(cars, target, numeric, categorical), target, numeric, categorical)
+    r2 = adjusted = None
+    dof = model.n - model.n_terms
+    if model.solvable:
+        terms = model.coefficients()
+        if model.total_squares > 0:
+            r2 = 1 - model.residual_squares() / model.total_squares
+            adjusted = 1 - (1 - r2) * (model.n - 1) / dof
+    else:
+        terms = spark.createDataFrame([], "term string, estimate double, std_error double")
     t = F.try_divide(F.col("estimate"), F.col("std_error"))
-    return df.select("term", "estimate", "std_error", t.alias("t"), t_two_sided_p(t, F.col("df")).alias("p_value"),
-                     "n", "r2", "adj_r2")
+    return terms.select("term", "estimate", "std_error", t.alias("t"),
+                        t_two_sided_p(t, F.lit(float(dof))).alias("p_value"), F.lit(model.n).cast("bigint").alias("n"),
+                        F.lit(r2).cast("double").alias("r2"), F.lit(adjusted).cast("double").alias("adj_r2"))
 
 
 def driver_ranking(spark, cars: DataFrame, target: str = "price", numeric=MODEL_NUMERIC,
                    categorical=MODEL_CATEGORICAL) -> DataFrame:
     """R² lost when each characteristic (all its indicators) is removed, with a partial F test."""
-    rows = complete_rows(cars, target, numeric, categorical)
-    terms = design_terms(numeric, category_levels(rows, categorical))
-    mm = MomentMatrix.compute(rows, target, terms)
-    schema = "characteristic string, r2_full double, r2_drop double, df_num int, df_den int"
-    p = len(mm.names)
+    model = LeastSquares(complete_rows(cars, target, numeric, categorical), target, numeric, categorical)
     data = []
-    if mm.n > p and mm.full_rank():
-        sst = mm.sst()
-        all_cols = list(range(p))
-        sse_full = mm.sse(all_cols)
-        r2_full = 1 - sse_full / sst
-        for ch in [*numeric, *categorical]:
-            keep = [i for i in all_cols if mm.groups[i] != ch]
-            k = p - len(keep)
-            r2_sub = 1 - mm.sse(keep) / sst
-            data.append((ch, float(r2_full), float(r2_full - r2_sub), k, int(mm.n - p)))
-    df = spark.createDataFrame(data, schema)
-    f = F.when(F.col("df_num") > 0, (F.col("r2_drop") / F.col("df_num"))
-               / ((1 - F.col("r2_full")) / F.col("df_den")))
+    if model.solvable and model.total_squares > 0:
+        full = model.residual_squares()
+        for characteristic in [*numeric, *categorical]:
+            lost = (model.residual_squares(without=characteristic) - full) / model.total_squares
+            data.append((characteristic, 1 - full / model.total_squares, lost, model.parameters(characteristic),
+                         model.n - model.n_terms))
+    df = spark.createDataFrame(data, "characteristic string, r2_full double, r2_drop double, df_num int, df_den int")
+    f = F.when(F.col("df_num") > 0, F.try_divide(F.col("r2_drop") / F.col("df_num"),
+                                                 (1 - F.col("r2_full")) / F.col("df_den")))
     rank = F.row_number().over(Window.orderBy(F.col("r2_drop").desc(), "characteristic"))
     return df.select("characteristic", "r2_full", "r2_drop", "df_num", "df_den", f.alias("f_stat"),
                      f_upper_p(f, F.col("df_num"), F.col("df_den")).alias("p_value"), rank.alias("rank"))

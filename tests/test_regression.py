@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pulseboard.operators import least_squares as LS
 from pulseboard.operators import pricing as PR
 from pulseboard.operators import regression as RG
 from pulseboard.plans import cars as C
@@ -34,8 +35,8 @@ def test_ols_collinear_gives_no_rows(spark):
 def _design(spark):
     cars = load(spark, SF, "car_listings")
     rows = RG.complete_rows(cars, "price", RG.MODEL_NUMERIC, RG.MODEL_CATEGORICAL)
-    levels = RG.category_levels(rows, RG.MODEL_CATEGORICAL)
-    terms = RG.design_terms(RG.MODEL_NUMERIC, levels)
+    levels = {c: sorted(r[0] for r in rows.select(c).distinct().collect()) for c in RG.MODEL_CATEGORICAL}
+    terms = LS.design_terms(RG.MODEL_NUMERIC, levels)
     pdf = rows.select("price", *[e.alias(t) for t, _, e in terms]).toPandas()
     x = np.column_stack([np.ones(len(pdf))] + [pdf[t].to_numpy(float) for t, _, _ in terms])
     return terms, x, pdf["price"].to_numpy(float)
@@ -59,8 +60,61 @@ def test_ols_matches_numpy_on_cars(spark):
     n, p = x.shape
     resid = y - x @ b
     se = np.sqrt(np.diag(np.linalg.inv(x.T @ x)) * (resid @ resid) / (n - p))
-    assert got["curb_weight"]["std_error"] == pytest.approx(se[list(t for t, _, _ in terms).index("curb_weight") + 1],
-                                                           rel=1e-6)
+    for t, error in zip(["intercept", *[t for t, _, _ in terms]], se):
+        assert got[t]["std_error"] == pytest.approx(error, rel=1e-6)
+
+
+@pytest.fixture(scope="module")
+def many_makes(spark):
+    """20,000 makes with three cars each; the price is a plain function of the columns, plus or minus one."""
+    i = F.col("id")
+    return spark.range(60000).select(
+        i.alias("listing_id"), F.format_string("m%05d", i % 20000).alias("make"),
+        F.when(i % 7 < 3, "gas").otherwise("diesel").alias("fuel"), (F.xxhash64("id") % 100).cast("double").alias("power"),
+        (i % 20000).cast("double").alias("effect"), (F.floor(i / 20000) - 1).cast("double").alias("off"))
+
+
+def test_ols_with_20000_levels_finds_planted_effects(spark, many_makes):
+    price = 500 + F.col("effect") + 3 * F.col("power") + F.when(F.col("fuel") == "gas", 40).otherwise(0)
+    out = RG.ols_table(spark, many_makes.withColumn("price", price), "price", ("power",), ("make", "fuel"))
+    got = {r["term"]: r["estimate"] for r in out.collect()}
+    assert len(got) == 20002
+    assert got["intercept"] == pytest.approx(500, abs=1e-5)
+    assert got["power"] == pytest.approx(3, abs=1e-6)
+    assert got["fuel=gas"] == pytest.approx(40, abs=1e-5)
+    assert all(got[f"make=m{m:05d}"] == pytest.approx(m, abs=1e-4) for m in range(1, 20000))
+
+
+def test_ols_with_20000_levels_gives_textbook_errors(spark, many_makes):
+    """With makes alone, a coefficient is a difference of two means of three prices."""
+    df = many_makes.withColumn("price", F.col("effect") + F.col("off"))
+    rows = RG.ols_table(spark, df, "price", (), ("make",)).collect()
+    variance = 20000 * 2 / (60000 - 20000)
+    assert len(rows) == 20000
+    for r in rows:
+        assert r["std_error"] == pytest.approx(np.sqrt(variance * (1 if r["term"] == "intercept" else 2) / 3), rel=1e-6)
+
+
+def test_drivers_with_20000_levels(spark, many_makes):
+    df = many_makes.withColumn("price", F.col("effect") + 3 * F.col("power") + F.col("off"))
+    got = {r["characteristic"]: r for r in RG.driver_ranking(spark, df, "price", ("power",), ("make", "fuel")).collect()}
+    assert got["make"]["rank"] == 1 and got["make"]["df_num"] == 19999 and got["fuel"]["df_num"] == 1
+    assert got["fuel"]["r2_drop"] == pytest.approx(0, abs=1e-6)
+    assert got["make"]["df_den"] == 60000 - 20002
+
+
+def test_too_many_terms_beside_the_largest_characteristic(spark, many_makes, monkeypatch):
+    monkeypatch.setattr(LS, "MAX_TERMS", 2)
+    df = many_makes.withColumn("price", F.col("off"))
+    with pytest.raises(ValueError, match="3 terms beside the levels of make"):
+        RG.ols_table(spark, df, "price", ("power",), ("make", "fuel"))
+
+
+def test_constant_column_and_empty_table_give_no_rows(spark, many_makes):
+    df = many_makes.withColumn("price", F.col("off")).withColumn("same", F.lit(1.0))
+    assert RG.ols_table(spark, df, "price", ("same",), ("fuel",)).count() == 0
+    assert RG.ols_table(spark, df.limit(0), "price", ("power",), ("make", "fuel")).count() == 0
+    assert RG.driver_ranking(spark, df.limit(0), "price", ("power",), ("make", "fuel")).count() == 0
 
 
 def test_drivers_match_numpy_submodels(spark):
