@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.operators import anomaly as AN
 from pulseboard.plans.defaults import ACTIVITY_END, ACTIVITY_START
-from pulseboard.session import job_dir
+from pulseboard.session import output_dir
 from pulseboard.sources.sinks import append_new
 from pulseboard.sources.tables import load
 
@@ -60,7 +60,7 @@ def alert_episodes(spark: SparkSession, tables: str, start: str = ACTIVITY_START
                            F.when(F.col("direction") == "up", F.lit("spiked")).otherwise(F.lit("dropped")),
                            F.col("hours"), F.date_format("episode_start", "yyyy-MM-dd HH:mm"),
                            F.date_format("episode_end", "yyyy-MM-dd HH:mm"), F.col("peak_distance"))
-    base = out_dir or job_dir(spark, "alert_episodes")
+    base = out_dir or output_dir(spark, "alert_episodes", tables)
     ep.write.mode("overwrite").parquet(f"{base}/episodes")
     back = spark.read.parquet(f"{base}/episodes")
     append_new(AN.render_alerts(back, ["episode_start", "direction"], text), f"{base}/outbox", "message_id")
@@ -78,7 +78,7 @@ def feed_anomaly_alerts(spark: SparkSession, tables: str, start: str = ACTIVITY_
                               start, end, QUARTER_HOUR)
     flagged = AN.direction(AN.iqr_band(series, lookback=24, k=1.5)).where(F.col("is_anomaly"))
     flagged = flagged.select("bucket_start", "metric", "value", "lower", "upper", "direction")
-    base = out_dir or job_dir(spark, "feed_anomaly_alerts")
+    base = out_dir or output_dir(spark, "feed_anomaly_alerts", tables)
     flagged.write.mode("overwrite").parquet(f"{base}/alerts")
     back = spark.read.parquet(f"{base}/alerts")
     text = F.format_string("%s at %s UTC is %s: %.4f outside [%.4f, %.4f]", F.col("metric"),

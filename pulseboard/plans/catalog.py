@@ -24,6 +24,7 @@ JOBS = {
     "new_user_activity_by_source": feed.new_user_activity_by_source,
     "installs_by_month": feed.installs_by_month,
     "dashboard_daily_kpis": feed.dashboard_daily_kpis,
+    "dashboard_period_kpis": feed.dashboard_period_kpis,
     "daily_feed_messenger_report": feed.daily_feed_messenger_report,
     "report_outbox_messages": feed.report_outbox_messages,
     "ingest_shop_orders": shop.ingest_shop_orders,

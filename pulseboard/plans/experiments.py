@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.operators import experiment as X
 from pulseboard.plans.defaults import ACTIVITY_END, ACTIVITY_START
-from pulseboard.session import job_dir
+from pulseboard.session import output_dir
 from pulseboard.sources.tables import load
 
 # Comparisons of the price experiment: (a, b), reported as a minus b.
@@ -60,7 +60,7 @@ def aa_resplit_check(spark: SparkSession, tables: str, start: str = ACTIVITY_STA
     the tests reject and the p-values are spread evenly (Kolmogorov-Smirnov test at 1%).
     """
     units = X.ctr_units(load(spark, tables, "app_users"), load(spark, tables, "feed_actions"), start, end)
-    path = f"{out_dir or job_dir(spark, 'aa_resplit_check')}/replicates"
+    path = f"{out_dir or output_dir(spark, 'aa_resplit_check', tables)}/replicates"
     X.aa_resplits(units.where(F.col("views") > 0), "ctr", replicates).write.mode("overwrite").parquet(path)
     even = F.col("ks_distance") < 1.63 / F.sqrt(F.col("tested"))
     return X.aa_verdict(spark.read.parquet(path)).withColumn("passes", F.col("passes") & even)
@@ -179,7 +179,7 @@ def premium_experiment_report(spark: SparkSession, tables: str, out_dir: str | N
     table = table.select("comparison", "metric", F.col("n_a").cast("bigint"), F.col("n_b").cast("bigint"),
                          F.col("value_a").cast("double"), F.col("value_b").cast("double"),
                          F.col("diff").cast("double"), "p_value", (F.col("p_value") < 0.05).alias("significant"))
-    path = f"{out_dir or job_dir(spark, 'premium_experiment_report')}/comparisons"
+    path = f"{out_dir or output_dir(spark, 'premium_experiment_report', tables)}/comparisons"
     table.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

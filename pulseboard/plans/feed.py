@@ -11,9 +11,10 @@ from pulseboard.operators import dashboard as D
 from pulseboard.operators import feed as FM
 from pulseboard.operators import reporting as R
 from pulseboard.plans.defaults import ACTIVITY_END, ACTIVITY_START, RUN_DATE
-from pulseboard.session import job_dir
+from pulseboard.session import output_dir
 from pulseboard.sources.sinks import append_new, as_date, write_partitions
 from pulseboard.sources.tables import load
+from pulseboard.streaming.deliveries import update_user_days
 
 
 def feed_metrics_daily(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,7 +73,7 @@ def dashboard_daily_kpis(spark: SparkSession, tables: str, start: str = ACTIVITY
     s, e = as_date(start), as_date(end)
     kpis = D.daily_kpis(load(spark, tables, "feed_actions"), load(spark, tables, "message_actions"),
                         load(spark, tables, "app_users"), load(spark, tables, "shop_orders"), s, e)
-    path = f"{out_dir or job_dir(spark, 'dashboard_daily_kpis')}/daily_kpis"
+    path = f"{out_dir or output_dir(spark, 'dashboard_daily_kpis', tables)}/daily_kpis"
     # Held while it is written: the few rows would otherwise end up in one task that writes every day's file.
     kpis = kpis.repartition("day").persist()
     write_partitions(kpis, path, "day")
@@ -81,6 +82,15 @@ def dashboard_daily_kpis(spark: SparkSession, tables: str, start: str = ACTIVITY
     return back.where((F.col("day") >= F.lit(s)) & (F.col("day") < F.lit(e))).select(*kpis.columns)
 
 
+def dashboard_period_kpis(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Key metrics per week and month for every filter combination, from a lasting table of user days.
+
+    Each run adds only new files of the logs to that table, late rows included.
+    """
+    base = out_dir or output_dir(spark, "dashboard_period_kpis", tables)
+    return D.period_kpis(update_user_days(spark, tables, base), load(spark, tables, "app_users"))
+
+
 def _report_day(run_date) -> dt.date:
     return as_date(run_date) - dt.timedelta(days=1)
 
@@ -94,7 +104,7 @@ def daily_feed_messenger_report(spark: SparkSession, tables: str, run_date: str
     the same id is already there. Returns the day's report rows.
     """
     day = _report_day(run_date)
-    base = out_dir or job_dir(spark, "daily_report")
+    base = out_dir or output_dir(spark, "daily_report", tables)
     feed = load(spark, tables, "feed_actions")
     msgs = load(spark, tables, "message_actions")
     report = R.daily_report(feed, msgs, day)
@@ -111,7 +121,7 @@ def report_outbox_messages(spark: SparkSession, tables: str, run_date: str = RUN
                            out_dir: str | None = None) -> DataFrame:
     """Render the day's report as one message per product and append new ids to the outbox."""
     day = _report_day(run_date)
-    base = out_dir or job_dir(spark, "report_outbox")
+    base = out_dir or output_dir(spark, "report_outbox", tables)
     report = R.daily_report(load(spark, tables, "feed_actions"), load(spark, tables, "message_actions"), day)
     msgs = R.render_report_messages(report)
     append_new(msgs, f"{base}/outbox", "message_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulseboard.operators import rfm as RFM
 from pulseboard.operators import shop as S
 from pulseboard.plans.defaults import AS_OF
-from pulseboard.session import job_dir, shared_dir
+from pulseboard.session import output_dir, shared_dir
 from pulseboard.sources.sinks import append_new, write_partitions
 from pulseboard.sources.tables import load
 
@@ -27,7 +27,7 @@ def ingest_shop_orders(spark: SparkSession, tables: str, out_dir: str | None = N
     Lines whose order is missing go to a quarantine table; the order table is
     partitioned by purchase month and a rerun replaces the months it touches.
     """
-    base = out_dir or job_dir(spark, "ingest_shop_orders")
+    base = out_dir or output_dir(spark, "ingest_shop_orders", tables)
     orders, lines = _orders(spark, tables), _lines(spark, tables)
     append_new(S.orphan_lines(orders, lines).dropDuplicates(["order_id", "line_no"]), f"{base}/quarantine_lines",
                ["order_id", "line_no"])
@@ -115,7 +115,7 @@ def purchase_rfm_job(spark: SparkSession, tables: str, as_of: str = AS_OF, out_d
 
     Writes the per-buyer segment table and the segment profile; returns the buyers.
     """
-    base = out_dir or job_dir(spark, "purchase_rfm")
+    base = out_dir or output_dir(spark, "purchase_rfm", tables)
     scored = _scored(spark, tables, as_of)
     scored.write.mode("overwrite").parquet(f"{base}/segments")
     back = spark.read.parquet(f"{base}/segments")

@@ -8,6 +8,7 @@ cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -63,3 +64,15 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared checkpoint folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def output_dir(spark: SparkSession, job: str, tables: str) -> str:
+    """Where ``job`` keeps its tables for the input folder ``tables`` when its caller names no place.
+
+    With ``spark.pulseboard.outputDir`` set, every run of a job on the same input uses the same
+    folder there, so it continues where the last one ended. Otherwise each run gets a fresh folder.
+    """
+    lasting = spark.conf.get("spark.pulseboard.outputDir", None)
+    if not lasting:
+        return job_dir(spark, job)
+    return f"{lasting.rstrip('/')}/{job}/{hashlib.sha256(tables.rstrip('/').encode()).hexdigest()[:16]}"

@@ -64,27 +64,6 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, replace: list
         df.unpersist()
 
 
-def merge_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Add the rows of ``df`` to a partitioned table that holds each distinct row once.
-
-    Only partitions that ``df`` has rows for are read and swapped, so a late row joins its
-    day and a repeated delivery changes nothing. The new files are written aside and
-    moved in when complete.
-    """
-    spark, df = df.sparkSession, df.persist()
-    touched = [r[0] for r in df.select(partition_col).distinct().collect()]
-    names = {"__HIVE_DEFAULT_PARTITION__" if v is None else _fmt(v) for v in touched}
-    old = sorted(names & existing_partitions(spark, path, partition_col))
-    merged = df
-    if old:
-        schema = df.schema
-        before = spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{partition_col}={v}" for v in old])
-        merged = df.unionByName(before)
-    key = next(c for c in df.columns if c != partition_col)
-    write_partitions(merged.distinct().repartitionByRange(partition_col, key), path, partition_col)
-    df.unpersist()
-
-
 def existing_partitions(spark, path: str, partition_col: str) -> set[str]:
     """Values of ``partition_col`` that have a folder under ``path`` (a listing, no data read)."""
     jvm = spark.sparkContext._jvm
@@ -101,12 +80,14 @@ def existing_partitions(spark, path: str, partition_col: str) -> set[str]:
     return out
 
 
-def read_partitions(spark, path: str, partition_col: str, values) -> DataFrame | None:
+def read_partitions(spark, path: str, partition_col: str, values, schema=None) -> DataFrame | None:
     """The named partitions of the table at ``path`` that exist, or None; no other folder is listed or read."""
-    have = sorted(existing_partitions(spark, path, partition_col) & {_fmt(v) for v in values})
+    names = {"__HIVE_DEFAULT_PARTITION__" if v is None else _fmt(v) for v in values}
+    have = sorted(existing_partitions(spark, path, partition_col) & names)
     if not have:
         return None
-    return spark.read.option("basePath", path).parquet(*[f"{path}/{partition_col}={v}" for v in have])
+    reader = spark.read.option("basePath", path)
+    return (reader.schema(schema) if schema else reader).parquet(*[f"{path}/{partition_col}={v}" for v in have])
 
 
 def append_new(df: DataFrame, path: str, key: str | list[str]) -> None:

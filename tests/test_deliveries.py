@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseboard.operators import experiment as X
-from pulseboard.plans import etl, shop
+from pulseboard.operators.etl import split_feed_log
+from pulseboard.plans import etl, feed, shop
 from pulseboard.sources.tables import load
+from pulseboard.streaming import deliveries
 
 from conftest import SF, assert_same_rows, rows_of_spark
 
@@ -30,11 +32,68 @@ def test_two_deliveries_equal_one(spark, tmp_path, job, table, required, key):
     for name, part in (("first", log.where(~late)), ("second", log.where(late)), ("all", log)):
         part.write.parquet(str(tmp_path / name / f"{table}.parquet"))
     whole = rows_of_spark(job(spark, str(tmp_path / "all"), out_dir=str(tmp_path / "once")))
-    bad = rows_of_spark(spark.read.parquet(str(tmp_path / "once" / "quarantine")))
+    bad = rows_of_spark(spark.read.parquet(str(tmp_path / "once" / "quarantine")).drop("delivery"))
     for delivery in ("first", "second", "second"):
         got = job(spark, str(tmp_path / delivery), out_dir=str(tmp_path / "parts"))
     assert_same_rows(rows_of_spark(got), whole)
-    assert_same_rows(rows_of_spark(spark.read.parquet(str(tmp_path / "parts" / "quarantine"))), bad)
+    assert_same_rows(rows_of_spark(spark.read.parquet(str(tmp_path / "parts" / "quarantine")).drop("delivery")), bad)
+
+
+def _deliver(rows, folder):
+    """Add the rows to a log folder as one more delivery."""
+    rows.coalesce(1).write.mode("append").parquet(str(folder))
+
+
+def test_ingest_stopped_while_days_are_written_loses_nothing(spark, tmp_path, monkeypatch):
+    log = load(spark, SF, "feed_actions").where("ts < '2025-06-08'")
+    late = F.pmod("event_id", F.lit(10)) == 0
+    out = tmp_path / "out"
+    _deliver(log.where(~late), tmp_path / "feed_actions.parquet")
+    etl.ingest_feed_actions(spark, str(tmp_path), out_dir=str(out))
+    _deliver(log.where(late), tmp_path / "feed_actions.parquet")
+    write = deliveries.DeliveredTable.write
+
+    def stopped(self, rows, delivery):
+        # As if the job ended after the first two days had been moved to their place.
+        write(self, rows.where("day < '2025-06-03'"), delivery)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(deliveries.DeliveredTable, "write", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        etl.ingest_feed_actions(spark, str(tmp_path), out_dir=str(out))
+    monkeypatch.undo()
+    got = etl.ingest_feed_actions(spark, str(tmp_path), out_dir=str(out))
+    whole = split_feed_log(log)[0].select(got.columns)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(whole))
+
+
+def test_lasting_output_folder_loads_only_new_files(spark, tmp_path):
+    log = load(spark, SF, "feed_actions").where("ts < '2025-06-04'")
+    _deliver(log, tmp_path / "in" / "feed_actions.parquet")
+    spark.conf.set("spark.pulseboard.outputDir", str(tmp_path / "out"))
+    try:
+        first = rows_of_spark(etl.ingest_feed_actions(spark, str(tmp_path / "in")))
+        files = {p: p.stat().st_mtime_ns for p in (tmp_path / "out").rglob("*.parquet")}
+        again = rows_of_spark(etl.ingest_feed_actions(spark, str(tmp_path / "in")))
+    finally:
+        spark.conf.unset("spark.pulseboard.outputDir")
+    assert files and {p: p.stat().st_mtime_ns for p in (tmp_path / "out").rglob("*.parquet")} == files
+    assert_same_rows(again, first)
+
+
+def test_period_metrics_do_not_depend_on_deliveries(spark, tmp_path):
+    logs = {"feed_actions": "event_id", "message_actions": "msg_id"}
+    load(spark, SF, "app_users").write.parquet(str(tmp_path / "app_users.parquet"))
+    for part in (1, 0, 2):
+        for log, key in logs.items():
+            rows = load(spark, SF, log).where("ts >= '2025-06-25' and ts < '2025-07-08'")
+            # The last delivery repeats half of each of the others.
+            share = F.pmod(F.xxhash64(key), F.lit(4)) % 2 == part if part < 2 else F.pmod(F.xxhash64(key), F.lit(4)) < 2
+            _deliver(rows.where(share), tmp_path / f"{log}.parquet")
+        got = feed.dashboard_period_kpis(spark, str(tmp_path), out_dir=str(tmp_path / "parts"))
+    whole = feed.dashboard_period_kpis(spark, str(tmp_path), out_dir=str(tmp_path / "once"))
+    assert_same_rows(rows_of_spark(got), rows_of_spark(whole))
+    assert {r["grain"] for r in whole.select("grain").distinct().collect()} == {"week", "month"}
 
 
 def test_order_ingest_rerun_keeps_quarantine(spark, tmp_path):
@@ -56,8 +115,6 @@ def test_empty_arm_keeps_its_row(spark):
 
 
 def test_report_is_the_same_outside_utc(spark):
-    from pulseboard.plans import feed
-
     code = ("import sys; from pulseboard.session import build_session; from pulseboard.plans import feed; "
             "s = build_session(master='local[2]'); "
             "print('ROWS', sorted((r['product'], r['metric'], r['value'], r['value_7d']) for r in feed.daily_feed_messenger_report(s, sys.argv[1]).collect()))")
