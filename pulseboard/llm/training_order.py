@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,8 @@ from pulseboard.llm.common import SavedTable
 from pulseboard.llm.tokens import END_OF_TEXT, token_ids
 
 ROUNDS = 4
+# Sequences that a task packs at a time, 64 MB of ids at the usual length.
+PACKED = 1 << 16
 PADDING = END_OF_TEXT["<|endoftext|>"]
 
 
@@ -72,6 +74,36 @@ def _sequences(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
     return docs.mapInPandas(batches, f"task int, number long, ids binary, doc_ids array<{id_type}>, pieces array<int>, starts array<int>")
 
 
+def _by_shard(sequences: DataFrame, slots_of: Callable[[np.ndarray], np.ndarray], shard_sequences: int) -> DataFrame:
+    """The sequences of each shard packed and compressed together, with their slots and documents.
+
+    Together they take a fifth less room in the shuffle than one by one. A task packs
+    PACKED sequences at a time.
+    """
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.assign(slot=slots_of(rows["number"].to_numpy()))
+        out = []
+        for shard, group in rows.groupby(rows["slot"] // shard_sequences):
+            flat = [np.concatenate(group[c].to_list()) for c in ("doc_ids", "pieces", "starts")]
+            out.append((shard, group["slot"].to_list(), group["ids"].map(len).to_list(), group["starts"].map(len).to_list(),
+                        zlib.compress(b"".join(group["ids"])), *flat))
+        return pd.DataFrame(out, columns=["shard", "slots", "sizes", "parts", "ids", "doc_ids", "pieces", "starts"])
+
+    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for part in parts:
+            held.append(part)
+            if sum(map(len, held)) >= PACKED:
+                yield pack(pd.concat(held))
+                held = []
+        if held:
+            yield pack(pd.concat(held))
+
+    ids = sequences.schema["doc_ids"].dataType.simpleString()
+    return sequences.mapInPandas(batches, "shard long, slots array<long>, sizes array<int>, parts array<int>, ids binary, "
+                                          f"doc_ids {ids}, pieces array<int>, starts array<int>")
+
+
 def write_shards(docs: DataFrame, folder: str, vocabulary: str, length: int = 512, shard_sequences: int = 1 << 14,
                  key: int = 0) -> DataFrame:
     """Write the tokens of (doc_id, text) to ``folder`` and return where each document is.
@@ -81,53 +113,47 @@ def write_shards(docs: DataFrame, folder: str, vocabulary: str, length: int = 51
     little-endian unsigned 16-bit numbers. Returns (doc_id, piece, slot, shard, byte_offset,
     n_tokens, ids_crc32), one row for each part of a document in a sequence: its pieces in
     order, from 0, are the whole document. ``folder`` is a path or URI that all executors
-    share. A file appears under its name only when complete. An empty table writes no file.
+    share; a task holds one shard in memory. A file appears under its name only when complete.
+    An empty table writes no file.
     """
     saved = SavedTable(_sequences(docs, vocabulary, length))
     # One row per task that wrote a part of the table.
     tasks = saved.df.groupBy("task").agg(F.count("*").alias("n"))
     starts = tasks.selectExpr("task", "sum(n) OVER (ORDER BY task) - n AS before")
     total = saved.df.count()
-    stride, id_type = 2 * length, docs.schema["doc_id"].dataType.simpleString()
-
-    @F.pandas_udf("long")
-    def slot_of(numbers: pd.Series) -> pd.Series:
-        return pd.Series(slots(numbers.to_numpy(), total, key))
-
-    def write(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        files, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
-        out, name, shard = None, "", -1
-        attempt = TaskContext.get().taskAttemptId()
-
-        def finish() -> None:
-            if out is not None:
-                out.close()
-                files.move(f"{name}.{attempt}", name)
-
-        for part in parts:
-            rows = []
-            for slot, ids, doc_ids, pieces, begins in part.itertuples(index=False):
-                if slot // shard_sequences != shard:
-                    finish()
-                    shard = slot // shard_sequences
-                    name = f"{root}/shard-{shard:06d}.bin"
-                    out = files.open_output_stream(f"{name}.{attempt}")
-                out.write(ids + np.full((stride - len(ids)) // 2, PADDING, "<u2").tobytes())
-                offset, ends = slot % shard_sequences * stride, [*begins[1:], len(ids) // 2]
-                for doc_id, piece, begin, end in zip(doc_ids, pieces, begins, ends):
-                    rows.append((doc_id, piece, slot, shard, offset + 2 * begin, end - begin, zlib.crc32(ids[2 * begin:2 * end])))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "slot", "shard", "byte_offset", "n_tokens", "ids_crc32"])
-        finish()
-
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    # Spark's default file system, not each executor's own disk, is meant by a path without a scheme.
+    path = docs.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+    shared = path.getFileSystem(docs.sparkSession._jsc.hadoopConfiguration())
+    uri = shared.makeQualified(path).toString()
     if total:
-        path = docs.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(docs.sparkSession._jsc.hadoopConfiguration()).mkdirs(path)
+        shared.mkdirs(path)
+
+    def write(packed: pd.DataFrame) -> pd.DataFrame:
+        shard, rows = int(packed["shard"].iloc[0]), []
+        content = np.full((min(shard_sequences, total - shard * shard_sequences), length), PADDING, "<u2")
+        for _, slots, sizes, parts, ids, doc_ids, pieces, starts in packed.itertuples(index=False):
+            ids, at, part = zlib.decompress(ids), 0, 0
+            for slot, size, n in zip(slots, sizes, parts):
+                place, sequence, inside = slot - shard * shard_sequences, ids[at:at + size], slice(part, part + n)
+                content[place, :size // 2] = np.frombuffer(sequence, "<u2")
+                for doc_id, piece, begin, end in zip(doc_ids[inside], pieces[inside], starts[inside], [*starts[inside][1:], size // 2]):
+                    rows.append((doc_id, piece, slot, shard, 2 * (place * length + begin), end - begin, zlib.crc32(sequence[2 * begin:2 * end])))
+                at, part = at + size, part + n
+        files, root = fs.FileSystem.from_uri(uri)
+        name = f"{root}/shard-{shard:06d}.bin"
+        unfinished = f"{name}.{TaskContext.get().taskAttemptId()}"
+        with files.open_output_stream(unfinished) as out:
+            out.write(content.tobytes())
+        files.move(unfinished, name)
+        return pd.DataFrame(rows, columns=["doc_id", "piece", "slot", "shard", "byte_offset", "n_tokens", "ids_crc32"])
+
+    numbered = saved.df.join(F.broadcast(starts), "task").select((F.col("before") + F.col("number")).alias("number"), "ids", "doc_ids",
+                                                                 "pieces", "starts")
     index = SavedTable(
-        saved.df.join(F.broadcast(starts), "task")
-        .select(slot_of(F.col("before") + F.col("number")).alias("slot"), "ids", "doc_ids", "pieces", "starts")
-        .repartitionById(max(1, math.ceil(total / shard_sequences)), F.floor(F.col("slot") / shard_sequences).cast("int"))
-        .sortWithinPartitions("slot")
-        .mapInPandas(write, f"doc_id {id_type}, piece int, slot long, shard int, byte_offset long, n_tokens int, ids_crc32 long"))
+        _by_shard(numbered, lambda numbers: slots(numbers, total, key), shard_sequences)
+        .repartition(max(1, math.ceil(total / shard_sequences)), "shard").groupBy("shard")
+        .applyInPandas(write, f"doc_id {id_type}, piece int, slot long, shard int, byte_offset long, n_tokens int, ids_crc32 long"))
     saved.drop()
     return index.df
 
