@@ -11,7 +11,9 @@ short run of units inside it with the smallest hash. Equal windows have equal an
 
 The index is a parameter: it finds the repeated windows among the texts it is given. An
 anchor inside a very common phrase can have more different texts around it than one index
-may hold. Their windows are then counted one by one, by digest, which spreads over all tasks.
+may hold. Its windows are then dealt again, by where the anchor lies in them: windows with the
+anchor at nearly the same place share nearly all their units, which name a second, longer
+anchor. This repeats with ever longer anchors, up to whole windows, until every group fits.
 """
 
 from __future__ import annotations
@@ -19,12 +21,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm.common import SavedTable, checkpointed
@@ -37,6 +39,8 @@ FACTOR, INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 INDEX_BYTES = 3 << 19
 # Different texts around one anchor that an index takes in.
 INDEX_PASSAGES = 1 << 12
+# Into how many ranges the places of an anchor in its windows are split at a time.
+RANGES = 4
 SENT_BYTES = 16 << 20
 
 
@@ -85,16 +89,20 @@ def _leftmost_smallest(values: np.ndarray, width: int) -> np.ndarray:
     return (np.minimum(to_end[:windows], from_start[width - 1:width - 1 + windows]) & PLACE).astype(np.int64)
 
 
+def _anchors(data: bytes, starts: np.ndarray, ends: np.ndarray, kind: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all runs of ``kind.anchor`` of these units, and which of them each window has as its anchor."""
+    low, grams = starts[0], len(starts) - kind.anchor + 1
+    values = _hashes(np.frombuffer(data, np.uint8)[low:ends[-1]].astype(np.uint64), starts[:grams] - low, ends[kind.anchor - 1:] - low)
+    return values, _leftmost_smallest(values, kind.window - kind.anchor + 1)
+
+
 def anchored_runs(text: str, kind: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor: the anchor's hash, the first window and how many there are."""
     data, starts, ends = kind.units(text.encode())
     keys, firsts, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for at in range(0, len(starts) - kind.window + 1, PIECE):
         stop = min(len(starts), at + PIECE + kind.window - 1)
-        low, grams = starts[at], stop - at - kind.anchor + 1
-        values = _hashes(np.frombuffer(data, np.uint8)[low:ends[stop - 1]].astype(np.uint64),
-                         starts[at:at + grams] - low, ends[at + kind.anchor - 1:stop] - low)
-        places = _leftmost_smallest(values, kind.window - kind.anchor + 1)
+        values, places = _anchors(data, starts[at:stop], ends[at:stop], kind)
         first = np.flatnonzero(np.diff(places, prepend=-1))
         keys.append(values[places[first]].view(np.int64))
         firsts.append(first + at)
@@ -114,26 +122,69 @@ def _runs(docs: DataFrame, kind: Windows) -> DataFrame:
     return docs.mapInPandas(batches, f"key long, doc_id {id_type}, first int, count int")
 
 
+def _passages(rows: Iterator[tuple]) -> Iterator[pd.DataFrame]:
+    """(key, doc_id, first, passage) with a 128-bit digest of the passage, a bounded size at a time."""
+    held, size = [], 0
+    frame = lambda: pd.DataFrame(held, columns=["key", "doc_id", "first", "digest", "passage"])
+    for *place, passage in rows:
+        held.append((*place, xxhash.xxh3_128_digest(passage), passage))
+        size += len(passage)
+        if size >= SENT_BYTES:
+            yield frame()
+            held, size = [], 0
+    if held:
+        yield frame()
+
+
 def _cut(docs: DataFrame, kind: Windows) -> DataFrame:
-    """The text under each run of (doc_id, text, runs), with a 128-bit digest of it."""
-    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, size = [], 0
-        columns = ["key", "doc_id", "first", "digest", "passage"]
+    """The text under each run of (doc_id, text, runs)."""
+    def rows(parts: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for part in parts:
             for doc_id, text, runs in zip(part["doc_id"], part["text"], part["runs"]):
                 data, starts, ends = kind.units(text.encode())
                 for run in runs:
-                    passage = data[starts[run["first"]]:ends[run["first"] + run["count"] + kind.window - 2]]
-                    rows.append((run["key"], doc_id, run["first"], xxhash.xxh3_128_digest(passage), passage))
-                    size += len(passage)
-                    if size >= SENT_BYTES:
-                        yield pd.DataFrame(rows, columns=columns)
-                        rows, size = [], 0
-        if rows:
-            yield pd.DataFrame(rows, columns=columns)
+                    yield run["key"], doc_id, run["first"], data[starts[run["first"]]:ends[run["first"] + run["count"] + kind.window - 2]]
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInPandas(batches, f"key long, doc_id {id_type}, first int, digest binary, passage binary")
+    return docs.mapInPandas(lambda parts: _passages(rows(parts)), f"key long, doc_id {id_type}, first int, digest binary, passage binary")
+
+
+def _crowded(passages: DataFrame) -> DataFrame:
+    """The keys with more different passages than an index takes in."""
+    # Saved tables have a known size, so Spark sends these few keys to all tasks and leaves the texts in place.
+    common = SavedTable(passages.groupBy("key").count().filter(F.col("count") > INDEX_PASSAGES).select("key"))
+    different = passages.join(common.df, "key", "left_semi").select("key", "digest").distinct().groupBy("key").count()
+    crowded = SavedTable(different.filter(F.col("count") > INDEX_PASSAGES).select("key")).df
+    common.drop()
+    return crowded
+
+
+def narrowed(passage: bytes, kind: Windows, width: int) -> Iterator[tuple[int, int, bytes]]:
+    """A passage cut by where its anchor lies in each window, in ranges of ``width`` places: new key, first window, text.
+
+    All windows of a range share ``window - width + 1`` units around the anchor. Their hash is
+    the new key, so equal windows still have equal keys.
+    """
+    data, starts, ends = kind.units(passage)
+    anchor = int(_anchors(data, starts[:kind.window], ends[:kind.window], kind)[1][0])
+    ranges = (anchor - np.arange(len(starts) - kind.window + 1)) // width
+    firsts = np.flatnonzero(np.diff(ranges, prepend=-1)).tolist()
+    for first, stop in zip(firsts, [*firsts[1:], len(ranges)]):
+        number = int(ranges[first])
+        begin = anchor - number * width
+        shared = data[starts[begin]:ends[begin + kind.window - width]]
+        key = int.from_bytes(xxhash.xxh3_64_digest(shared, number), "big", signed=True)
+        yield key, first, data[starts[first]:ends[stop + kind.window - 2]]
+
+
+def _narrowed(passages: DataFrame, kind: Windows, width: int) -> DataFrame:
+    def rows(parts: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        for part in parts:
+            for doc_id, first, passage in zip(part["doc_id"], part["first"], part["passage"]):
+                for key, at, text in narrowed(passage, kind, width):
+                    yield key, doc_id, first + at, text
+
+    return passages.mapInPandas(lambda parts: _passages(rows(parts)), passages.schema)
 
 
 Index = Callable[[list[bytes], np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -170,32 +221,6 @@ def _indexed(passages: DataFrame, find: Index) -> DataFrame:
     return passages.mapInPandas(batches, "digest binary, begin int, end int")
 
 
-def _counted(passages: DataFrame, kind: Windows) -> DataFrame:
-    """What ``_indexed`` finds, by counting the digests of all windows of (passage, copies)."""
-    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            for at in range(0, len(part), 1000):
-                some = part[at:at + 1000]
-                sizes, digests = [], []
-                for passage in some["passage"]:
-                    data, starts, ends = kind.units(passage)
-                    found = [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(starts.tolist(), ends[kind.window - 1:].tolist())]
-                    sizes.append(len(found))
-                    digests += found
-                w1, w2 = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
-                yield pd.DataFrame({"digest": some["passage"].map(xxhash.xxh3_128_digest).repeat(sizes).to_numpy(), "copies": some["copies"].repeat(sizes).to_numpy(),
-                                    "at": np.concatenate([np.arange(n) for n in sizes]), "w1": w1, "w2": w2})
-
-    windows = passages.select("passage", "copies").mapInPandas(batches, "digest binary, copies long, at int, w1 long, w2 long")
-    # Kept apart, so that Spark can split a window with very many places in the join.
-    repeated = SavedTable(windows.groupBy("w1", "w2").agg(F.sum("copies").alias("n")).filter("n > 1").select("w1", "w2")).df
-    starts = windows.join(repeated, ["w1", "w2"], "left_semi").select("digest", "at")
-    # Starts in a row, of which a passage has few, make one span.
-    row = F.row_number().over(Window.partitionBy("digest").orderBy("at"))
-    return (starts.withColumn("series", F.col("at") - row).groupBy("digest", "series")
-            .agg(F.min("at").alias("begin"), (F.max("at") + kind.window).alias("end")).drop("series"))
-
-
 def repeated_spans(docs: DataFrame, kind: Windows, find: Index) -> DataFrame:
     """(doc_id, spans): the units covered by windows that also start elsewhere in ``docs`` (doc_id, text).
 
@@ -205,21 +230,19 @@ def repeated_spans(docs: DataFrame, kind: Windows, find: Index) -> DataFrame:
     # Kept apart, so that Spark can split an anchor with very many runs in the join.
     shared = checkpointed(runs.df.groupBy("key").count().filter("count > 1"))
     wanted = runs.df.join(shared, "key", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("key", "first", "count")).alias("runs"))
-    passages = SavedTable(_cut(docs.join(wanted, "doc_id"), kind))
+    passages, fitting, width = SavedTable(_cut(docs.join(wanted, "doc_id"), kind)).df, [], kind.window - kind.anchor + 1
     runs.drop()
-    # Saved tables have a known size, so Spark sends these few keys to all tasks and leaves the texts in place.
-    common = SavedTable(shared.filter(F.col("count") > INDEX_PASSAGES).select("key"))
-    texts_of = passages.df.join(common.df, "key", "left_semi").select("key", "digest").distinct().groupBy("key").count()
-    crowded = SavedTable(texts_of.filter(F.col("count") > INDEX_PASSAGES).select("key")).df
-    common.drop()
-    combined = lambda how: (passages.df.join(crowded, "key", how).groupBy("key", "passage")
-                            .agg(F.count("*").alias("copies")))
-    total = passages.df.agg(F.sum(F.octet_length("passage"))).first()[0] or 0
+    # With a width of 1 all windows of a key are equal.
+    while width > 1 and not (crowded := _crowded(passages)).isEmpty():
+        fitting.append(passages.join(crowded, "key", "left_anti"))
+        width = math.ceil(width / RANGES)
+        passages = SavedTable(_narrowed(passages.join(crowded, "key", "left_semi"), kind, width)).df
+    passages = reduce(DataFrame.unionByName, fitting, passages)
+    total = passages.agg(F.sum(F.octet_length("passage"))).first()[0] or 0
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / (8 * INDEX_BYTES)))
-    found = _indexed(combined("left_anti").repartition(tasks, "key").sortWithinPartitions("key"), find)
-    if not crowded.isEmpty():
-        found = found.unionByName(_counted(combined("left_semi"), kind))
-    placed = passages.df.select("digest", "doc_id", "first").join(found, "digest")
+    combined = passages.groupBy("key", "passage").agg(F.count("*").alias("copies"))
+    found = _indexed(combined.repartition(tasks, "key").sortWithinPartitions("key"), find)
+    placed = passages.select("digest", "doc_id", "first").join(found, "digest")
     span = F.struct((F.col("first") + F.col("begin")).alias("begin"), (F.col("first") + F.col("end")).alias("end"))
     return placed.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
 

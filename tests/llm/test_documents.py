@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.llm import block_naming, components, fm_index, jobs, packing, quality, shuffling, simhash, suffix_array, tokens
 from pulseboard.llm.common import digest_pair, one_per_id, texts
-from pulseboard.llm.windows import Windows, anchored_runs
+from pulseboard.llm.windows import Windows, anchored_runs, narrowed
 
 SCHEMA = "doc_id long, text string, keep_id string, score string, shard string"
 
@@ -189,6 +189,24 @@ def test_equal_windows_have_equal_anchors_across_pieces(monkeypatch):
     assert all(len(found) == 1 for found in by_window.values())
 
 
+@pytest.mark.parametrize("width", [4, 1])
+def test_narrowed_passages_keep_equal_windows_together(width):
+    kind, keys, texts_of = Windows(False, 20, 5), defaultdict(set), defaultdict(set)
+    draw = random.Random(3)
+    phrase = "".join(draw.choices("abcdefgh", k=40))
+    for text in ("".join(draw.choices("xyz", k=15)) + phrase + "".join(draw.choices("xyz", k=15)) for _ in range(50)):
+        for _, first, count in zip(*anchored_runs(text, kind)):
+            found = list(narrowed(text[first:first + count + 19].encode(), kind, width))
+            assert [at for _, at, _ in found] == np.cumsum([0, *(len(t) - 19 for _, _, t in found)])[:-1].tolist()
+            assert sum(len(t) - 19 for *_, t in found) == count
+            for key, _, part in found:
+                texts_of[key].add(part)
+                for at in range(len(part) - 19):
+                    keys[part[at:at + 20]].add(key)
+    assert all(len(found) == 1 for found in keys.values())
+    assert width > 1 or all(len(found) == 1 for found in texts_of.values())
+
+
 def test_packing(docs, rows):
     path = tokens.vocabulary()
     counted = packing.token_counts(texts(docs), path)
