@@ -121,6 +121,16 @@ def test_neighbours_are_found_whatever_the_lengths(spark, lengths):
     assert len(found) == len(want) and recall >= 0.9, recall
 
 
+def test_places_grow_with_the_table():
+    counts = [nearest.places_for(n, 64).count for n in (100, 2_000, 50_000, 10**7, 10**10)]
+    assert counts == [128, 128 * 4, 128 * 16, 128 * 128 * 2, 128 * 128 * 64]
+    turned = list(np.random.default_rng(1).normal(size=(3, 5, 4)))
+    near = [np.hstack([t, -t])[:, :n] for t, n in zip(turned, (8, 8, 2))]
+    sums = (near[0][:, :, None, None] + near[1][:, None, :, None] + near[2][:, None, None, :]).reshape(5, -1)
+    found = nearest.nearest_places(turned, (8, 8, 2), 10)
+    assert [set(row) for row in found.tolist()] == [set(row) for row in np.argsort(-sums, axis=1)[:, :10].tolist()]
+
+
 def test_few_vectors_are_all_found(spark):
     df = spark.createDataFrame([(i, [1.0, float(i), -float(i % 3)]) for i in range(8)], "vec_id long, embedding array<float>")
     got = nearest.nearest(df, lambda i: i % 5 == 0, tables=1, probes=1).collect()
