@@ -62,13 +62,16 @@ class Places:
 
 
 def places_for(vectors: int, components: int) -> Places:
-    """All signed axes of one rotation, times a number that grows with the square root of the table."""
+    """All signed axes of one rotation, times a number that grows with the square root of the table.
+
+    A block holds the places that share their first axis, or fewer where those have too many vectors.
+    """
     every = 2 << (components - 1).bit_length()
     axes, times = [every], math.sqrt(vectors) / 10
     while times >= 2:
         axes.append(min(every, 1 << int(math.log2(times))))
         times /= every
-    return Places(tuple(axes), min(math.prod(axes), max(1, math.prod(axes) * BLOCK // max(1, vectors))))
+    return Places(tuple(axes), min(math.prod(axes[1:]), max(1, math.prod(axes) * BLOCK // max(1, vectors))))
 
 
 def nearest_places(turned: list[np.ndarray], axes: tuple[int, ...], wanted: int) -> np.ndarray:
