@@ -63,7 +63,7 @@ def links(values: DataFrame, max_distance: int = 2) -> DataFrame:
     flips = F.explode(F.sequence(F.lit(-1), F.lit(63))).alias("bit")
     # The values are few bytes each, which would go to few tasks, but every one becomes 65 rows.
     tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    near = values.repartition(tasks, "fingerprint").select("fingerprint", flips).select(
+    near = values.repartition(tasks, F.xxhash64("fingerprint")).select("fingerprint", flips).select(
         F.expr("CASE WHEN bit < 0 THEN fingerprint ELSE fingerprint ^ shiftleft(1L, bit) END").alias("variant"), "bit")
     balls = near.groupBy("variant").agg(
         F.expr("bit_or(CASE WHEN bit < 0 THEN 0L ELSE shiftleft(1L, bit) END)").alias("flipped"),
