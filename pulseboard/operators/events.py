@@ -3,9 +3,10 @@
 The raw feed and messenger logs are delivered at least once: a retry repeats an
 identical row under the same id. Every metric therefore counts one row per id.
 Because copies are identical, deduplication is a ``distinct`` over the few columns a
-metric needs: a hash aggregate keyed by those columns that combines copies map-side
-before the shuffle (no sort, no per-column ``first``), and the hot user or post of
-the log never lands in a single task.
+metric needs (no sort, no per-column ``first``). Rows are dealt by id first: nearly
+every id is its own group, so combining copies before the shuffle would only keep a
+whole input split in memory, and the hot user or post of the log never lands in a
+single task.
 """
 
 from __future__ import annotations
@@ -16,21 +17,28 @@ from pyspark.sql import functions as F
 from pulseboard.functions.columns import day_of, is_buying, is_completed, norm
 
 
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with equal ``keys`` in one task, over all ``spark.sql.shuffle.partitions``.
+
+    For steps that hold a task's rows in memory. Adaptive execution would merge their
+    partitions by compressed size, and log rows take thirty times as much when grouped or sorted.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def feed_events(feed: DataFrame, actions: tuple[str, ...] = ("view", "like"), cols: tuple[str, ...] = ()) -> DataFrame:
     """One row per event_id with ``action`` trimmed and lower-cased, limited to ``actions``.
 
     ``cols`` names extra raw columns to keep besides event_id, ts, user_id, action.
     """
     keep = ["event_id", "ts", "user_id", *cols]
-    return (feed
-            .select(*keep, norm("action").alias("action"))
-            .where(F.col("action").isin(*actions))
-            .distinct())
+    events = feed.select(*keep, norm("action").alias("action")).where(F.col("action").isin(*actions))
+    return dealt(events, "event_id").distinct()
 
 
 def messages(msgs: DataFrame, cols: tuple[str, ...] = ("receiver_id",)) -> DataFrame:
     """One row per msg_id."""
-    return msgs.select("msg_id", "ts", "user_id", *cols).distinct()
+    return dealt(msgs.select("msg_id", "ts", "user_id", *cols), "msg_id").distinct()
 
 
 def feed_activity(feed: DataFrame) -> DataFrame:

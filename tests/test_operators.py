@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pulseboard.operators import feed as FM
 from pulseboard.operators import product as P
 from pulseboard.operators import rfm as RFM
 from pulseboard.operators import shop as S
+from pulseboard.operators.events import feed_events
 from pulseboard.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2025, 6, 1)
@@ -131,3 +133,16 @@ def test_first_touch_is_the_channel_of_the_earliest_event(spark):
     activity = spark.createDataFrame(rows, "event_id long, ts timestamp, user_id long, source string")
     got = dict(map(tuple, P.first_touch(activity, "source").collect()))
     assert got == {1: "ads", 2: "ads", 3: "unknown", 4: "organic"}
+
+
+def _exchanges(df):
+    """(keys, origin) of each shuffle by keys that the plan of ``df`` names."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [(re.sub(r"#\d+L?", "", keys), origin)
+            for keys, origin in re.findall(r"Exchange hashpartitioning\((.*?), \d+\), (\w+)", plan)]
+
+
+def test_feed_metrics_spread_events_over_all_tasks(spark):
+    feed = _feed(spark, [(i, T0, i, 7, "view", "ios") for i in range(100)])
+    assert feed_events(feed).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [origin for keys, origin in _exchanges(FM.feed_metrics(feed)) if "event_id" in keys] == ["REPARTITION_BY_NUM"]
