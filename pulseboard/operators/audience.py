@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import day_of, join_groups, norm, norm_or_unknown, period_of, ratio, week_of
-from pulseboard.operators.events import feed_activity, feed_events, messages, user_days
+from pulseboard.operators.events import dealt, feed_activity, feed_events, messages, user_days
 
 
 def active_users_by_channel(feed: DataFrame, msgs: DataFrame, users: DataFrame, grain: str = "month",
@@ -200,11 +200,12 @@ def sessions(feed: DataFrame, msgs: DataFrame, gap_minutes: float = 30) -> DataF
 
     Runs are found within each user's days first and then joined where they meet across
     midnight, so even an account with a large part of the log is spread over its days.
+    Only the posts of joined runs are looked at again, as they may recur on the next day.
     """
     gap = F.lit(int(gap_minutes * 60_000_000))
     f = feed_events(feed, cols=("post_id",)).select("user_id", "ts", "action", "post_id")
     m = messages(msgs, cols=()).select("user_id", "ts", F.lit("message").alias("action"), F.lit(None).cast("bigint").alias("post_id"))
-    events = f.unionByName(m).withColumn("day", day_of("ts"))
+    events = dealt(f.unionByName(m).withColumn("day", day_of("ts")), "user_id", "day")
 
     def numbered(df: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
         """``df`` with the number of the run that each row belongs to, in order of ``start``."""
@@ -213,20 +214,25 @@ def sessions(feed: DataFrame, msgs: DataFrame, gap_minutes: float = 30) -> DataF
         return df.withColumn("new", F.coalesce(apart.cast("int"), F.lit(0))).withColumn(
             "run", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("new")
 
-    keys = ["user_id", "day", "run"]
-    posts = numbered(events, ["user_id", "day"], "ts", "ts").groupBy(*keys, "post_id").agg(
+    keys = ["user_id", "day", "part"]
+    posts = numbered(events, ["user_id", "day"], "ts", "ts").withColumnRenamed("run", "part").groupBy(*keys, "post_id").agg(
         F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
         *[F.count_if(F.col("action") == a).alias(c) for a, c in (("view", "views"), ("like", "likes"), ("message", "messages"))])
     counts = ("views", "likes", "messages")
-    parts = posts.groupBy(*keys).agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *[F.sum(c).alias(c) for c in counts])
-    joined = numbered(parts.withColumnRenamed("run", "part"), ["user_id"], "started_at", "ended_at")
-    seen = (posts.where(F.col("post_id").isNotNull()).select("user_id", "day", F.col("run").alias("part"), "post_id")
-            .join(joined.select("user_id", "day", "part", "run"), ["user_id", "day", "part"]).select("user_id", "run", "post_id").distinct()
-            .groupBy("user_id", "run").agg(F.count(F.lit(1)).alias("posts")))
-    whole = joined.groupBy("user_id", "run").agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *[F.sum(c).alias(c) for c in counts])
+    sums = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *[F.sum(c).alias(c) for c in counts]]
+    parts = posts.groupBy(*keys).agg(*sums, F.expr("count(user_id, day, post_id)").alias("posts"))
+    runs = numbered(dealt(parts, "user_id"), ["user_id"], "started_at", "ended_at")
+    order = Window.partitionBy("user_id").orderBy("started_at")
+    joined = (runs.withColumn("joined", F.coalesce(F.lag("run").over(order) == F.col("run"), F.lit(False))
+                              | F.coalesce(F.lead("run").over(order) == F.col("run"), F.lit(False)))
+              .where("joined").select(*keys, "run"))
+    again = dealt(posts.where(F.col("post_id").isNotNull()).select(*keys, "post_id"), *keys).join(joined, keys)
+    seen = (again.select("user_id", "run", "post_id").distinct()
+            .groupBy("user_id", "run").agg(F.count(F.lit(1)).alias("distinct_posts")))
+    whole = runs.groupBy("user_id", "run").agg(*sums, F.sum("posts").alias("posts"))
     seconds = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1_000_000
-    return whole.join(seen, ["user_id", "run"], "left").select(
-        "user_id", "started_at", "ended_at", seconds.alias("seconds"), *counts, F.coalesce("posts", F.lit(0)).alias("posts"))
+    return dealt(whole, "user_id", "run").join(seen, ["user_id", "run"], "left").select(
+        "user_id", "started_at", "ended_at", seconds.alias("seconds"), *counts, F.coalesce("distinct_posts", "posts").alias("posts"))
 
 
 def entry_posts(feed: DataFrame) -> DataFrame:

@@ -146,3 +146,18 @@ def test_feed_metrics_spread_events_over_all_tasks(spark):
     feed = _feed(spark, [(i, T0, i, 7, "view", "ios") for i in range(100)])
     assert feed_events(feed).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert [origin for keys, origin in _exchanges(FM.feed_metrics(feed)) if "event_id" in keys] == ["REPARTITION_BY_NUM"]
+
+
+def test_sessions_across_midnight_count_a_post_once(spark):
+    at = lambda day, hour, minute: dt.datetime(2026, 1, day, hour, minute, tzinfo=dt.timezone.utc)
+    feed = _feed(spark, [
+        (1, at(1, 23, 50), 1, 7, "view", "ios"), (2, at(1, 23, 55), 1, 8, "view", "ios"),
+        (3, at(2, 0, 10), 1, 7, "like", "ios"), (3, at(2, 0, 10), 1, 7, "like", "ios"),
+        (4, at(2, 12, 0), 1, 7, "view", "ios"), (5, at(2, 12, 30), 1, 7, "like", "ios"), (6, at(2, 13, 1), 1, 9, "view", "ios")])
+    msgs = spark.createDataFrame([(1, at(2, 0, 40), 1, 2, "ios"), (2, at(3, 5, 0), 2, 1, "ios")], SCHEMAS["message_actions"])
+    out = A.sessions(feed, msgs)
+    got = sorted((r.user_id, r.started_at, r.seconds, r.views, r.likes, r.messages, r.posts) for r in out.collect())
+    assert [(u, *rest) for u, _, *rest in got] == [
+        (1, 3000.0, 2, 1, 1, 2), (1, 1800.0, 1, 1, 0, 1), (1, 0.0, 1, 0, 0, 1), (2, 0.0, 0, 0, 1, 0)]
+    # Every step that sorts or groups the whole log has its rows dealt over all tasks.
+    assert {"event_id", "user_id, day", "user_id"} <= {keys for keys, origin in _exchanges(out) if origin == "REPARTITION_BY_NUM"}
