@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import day_of, norm, norm_or_unknown, ratio
-from pulseboard.operators.events import feed_activity, feed_events, messages
+from pulseboard.operators.events import dealt, feed_activity, feed_events, messages
 
 
 def feed_metrics(feed: DataFrame, period=day_of, by_os: bool = True) -> DataFrame:
@@ -62,13 +62,14 @@ def top_posts(feed: DataFrame, k: int = 10) -> DataFrame:
 def feed_log_quality(feed: DataFrame, users: DataFrame) -> DataFrame:
     """Daily quality report of the raw feed log.
 
-    Copies share event_id, ts and user_id, so grouping by (day, user, event) and then
-    by (day, user) counts rows and distinct events in two map-side-combined steps;
-    only the (day, user) table meets the user list.
+    Copies share event_id, ts and user_id, so with the rows dealt by (day, user), grouping
+    by (day, user, event) and then by (day, user) counts rows and distinct events without
+    another shuffle; only the (day, user) table meets the user list.
     """
     a = F.col("action")
     valid = norm(a).isin("view", "like")
-    per_event = feed.groupBy(day_of("ts").alias("day"), "user_id", "event_id").agg(
+    rows = dealt(feed.select(day_of("ts").alias("day"), "user_id", "event_id", "action", "os"), "day", "user_id")
+    per_event = rows.groupBy("day", "user_id", "event_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(valid & ~a.isin("view", "like")).alias("nonstandard_action"),
         F.count_if(a.isNull() | ~valid).alias("invalid_action"),

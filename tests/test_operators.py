@@ -148,6 +148,14 @@ def test_feed_metrics_spread_events_over_all_tasks(spark):
     assert [origin for keys, origin in _exchanges(FM.feed_metrics(feed)) if "event_id" in keys] == ["REPARTITION_BY_NUM"]
 
 
+def test_log_quality_groups_events_where_their_user_and_day_were_dealt(spark):
+    feed = _feed(spark, [(1, T0, 1, 7, "view", "ios")])
+    users = spark.createDataFrame([(1,)], "user_id bigint")
+    found = _exchanges(FM.feed_log_quality(feed, users))
+    assert ("day, user_id", "REPARTITION_BY_NUM") in found
+    assert not [keys for keys, _ in found if "event_id" in keys]
+
+
 def test_sessions_across_midnight_count_a_post_once(spark):
     at = lambda day, hour, minute: dt.datetime(2026, 1, day, hour, minute, tzinfo=dt.timezone.utc)
     feed = _feed(spark, [
