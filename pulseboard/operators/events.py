@@ -21,7 +21,7 @@ def dealt(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` with equal ``keys`` in one task, over all ``spark.sql.shuffle.partitions``.
 
     For steps that hold a task's rows in memory. Adaptive execution would merge their
-    partitions by compressed size, and log rows take thirty times as much when grouped or sorted.
+    partitions by compressed size, and log rows take many times that when grouped or sorted.
     """
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
